@@ -35,13 +35,14 @@ def split_landing(landing: DataFrame, key: str = "id") -> tuple[DataFrame, DataF
     return quarantine_rows(landing, key), bronze_rows(landing, key)
 
 
-def normalize_silver(bronze: DataFrame) -> DataFrame:
+def normalize_silver(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Silver normalisation, one output row per input row.
 
     ``name`` is upper-cased then trimmed, ``city`` trimmed, ``state``
     upper-cased with the empty string turned into NULL (a partitioned store
     cannot tell the two apart). Only spaces are trimmed; ``state`` keeps its
-    outer spaces and ``city`` its case. The result is idempotent.
+    outer spaces and ``city`` its case. The result is idempotent. Columns
+    named in ``keep`` (such as a run id) are carried along in front.
     """
     return bronze.withColumns(
         {
@@ -49,7 +50,7 @@ def normalize_silver(bronze: DataFrame) -> DataFrame:
             "city": F.trim(F.col("city")),
             "state": empty_to_null(F.upper(F.col("state"))),
         }
-    ).select(*LISTING_COLUMNS)
+    ).select(*keep, *LISTING_COLUMNS)
 
 
 def gold_counts(silver: DataFrame, keys=("state", "brewery_type")) -> DataFrame:
