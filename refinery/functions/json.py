@@ -29,7 +29,7 @@ def variant_type(v: str | Column) -> Column:
 
 def field(v: str | Column, key: str) -> Column:
     """The value under a top-level key as a variant; NULL when missing or when ``v`` is not an object."""
-    return F.try_variant_get(col(v), f"$['{key}']")
+    return F.try_variant_get(col(v), f"$['{key}']", "variant")
 
 
 def as_array(v: str | Column) -> Column:
