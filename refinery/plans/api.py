@@ -156,3 +156,20 @@ SELECT page_id, record_no, """ + ", ".join(_typed_field_sql(c) for c in (
     "country", "longitude", "latitude", "phone", "website_url", "state", "street")) + """
 FROM e
 """
+
+
+def live_endpoint_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fetch the recorded crawls again from their live endpoints, on the executors.
+
+    The plan repeats every crawl of the page log up to one page past its last
+    recorded page. Fetched pages are landed once and returned as stored.
+    Unreachable endpoints give rows with an ``error`` and no status.
+    """
+    from refinery.session import new_work_dir
+    from refinery.sources import rest
+
+    plan = rest.crawl_plan(tables.api_pages(spark, base_dir))
+    policy = rest.FetchPolicy(timeout=5.0, retries=2, backoff=0.2, requests_per_second=20.0)
+    path = new_work_dir(spark, "live_fetch") + "/pages"
+    rest.fetch_requests(plan, policy).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

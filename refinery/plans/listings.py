@@ -277,3 +277,10 @@ def approx_coordinate_medians(spark: SparkSession, base_dir: str) -> DataFrame:
             F.percentile_approx("longitude", 0.5, 10000).alias("median_longitude"),
         )
     )
+
+
+def listing_duplicate_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver ids linked transitively by a shared phone number or website host."""
+    from refinery.operators import clusters
+
+    return clusters.duplicate_clusters(silver(spark, base_dir))
