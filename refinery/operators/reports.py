@@ -197,20 +197,54 @@ def daily_trend(summaries: DataFrame) -> DataFrame:
     )
 
 
+def sequence_within(df: DataFrame, group: str, order: list[str], bucket: Column) -> DataFrame:
+    """Adds ``idx``, the 1-based position of each row within its group in ``order``.
+
+    ``bucket`` must be monotone in ``order`` (such as the day of a time).
+    Offsets come from a running sum over per-bucket counts (one row per
+    bucket), and positions within a bucket from a window over that bucket
+    only, so a large group is spread over many tasks.
+    """
+    with_bucket = df.withColumn("_bucket", bucket)
+    counts = with_bucket.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(group, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(group, "_bucket").orderBy(*order)
+    return (
+        with_bucket.withColumn("_rn", F.row_number().over(within))
+        .join(offsets, [group, "_bucket"])
+        .withColumn("idx", F.col("_offset") + F.col("_rn"))
+        .drop("_bucket", "_rn", "_offset")
+    )
+
+
 def url_validity_anomalies(summaries: DataFrame, history: int = 7, threshold: float = 3.0) -> DataFrame:
-    """Summaries whose URL validity is more than ``threshold`` sample deviations from the previous ``history``."""
+    """Summaries whose URL validity is more than ``threshold`` sample deviations from the previous ``history``.
+
+    Each summary is numbered within its deployment, then sent to the
+    ``history`` positions after it (a fixed fan-out); grouping by target
+    position gives each summary's baseline. No deployment is gathered into
+    one task.
+    """
     value = _get("doc", "$.layer_results.silver.checks.website_url_format.valid_percentage", "double")
     points = summaries.select("deployment", "path", "execution_date", value.alias("value")).where(
         F.col("value").isNotNull()
     )
-    before = Window.partitionBy("deployment").orderBy("execution_date", "path").rowsBetween(-history, -1)
-    stats = points.select(
-        "*",
-        F.count("value").over(before).alias("_n"),
-        F.avg("value").over(before).alias("baseline_mean"),
-        F.stddev_samp("value").over(before).alias("baseline_std"),
+    indexed = sequence_within(points, "deployment", ["execution_date", "path"], F.to_date("execution_date"))
+    baseline = (
+        indexed.select(
+            "deployment",
+            F.explode(F.sequence(F.col("idx") + 1, F.col("idx") + history)).alias("idx"),
+            F.col("value").alias("_v"),
+        )
+        .groupBy("deployment", "idx")
+        .agg(
+            F.count("_v").alias("_n"),
+            F.avg("_v").alias("baseline_mean"),
+            F.stddev_samp("_v").alias("baseline_std"),
+        )
     )
-    return stats.where(
+    return indexed.join(baseline, ["deployment", "idx"]).where(
         (F.col("_n") == history)
         & (F.col("baseline_std") > 0)
         & (F.abs(F.col("value") - F.col("baseline_mean")) > threshold * F.col("baseline_std"))

@@ -15,17 +15,17 @@ def payload_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # A body's element count when it parses as a JSON array.
-_ELEMENTS = "CASE WHEN try(json_valid(body)) AND json_type(body) = 'ARRAY' THEN CAST(json_array_length(body) AS INTEGER) END"
+ELEMENTS_SQL = "CASE WHEN try(json_valid(body)) AND json_type(body) = 'ARRAY' THEN CAST(json_array_length(body) AS INTEGER) END"
 
 PAYLOAD_VALIDATION_SQL = f"""
 SELECT page_id, coalesce(n > 0, false) AS valid, n AS element_count
-FROM (SELECT page_id, {_ELEMENTS} AS n FROM api_pages)
+FROM (SELECT page_id, {ELEMENTS_SQL} AS n FROM api_pages)
 """
 
-_CRAWL_CTE = f"""
+CRAWL_CTE = f"""
 WITH latest AS (
   SELECT * FROM (
-    SELECT fetch_id, page, page_id, run_id, requested_at, http_status, {_ELEMENTS} AS n,
+    SELECT fetch_id, page, page_id, run_id, requested_at, http_status, {ELEMENTS_SQL} AS n,
            count(*) OVER (PARTITION BY fetch_id, page) AS attempts,
            row_number() OVER (PARTITION BY fetch_id, page ORDER BY requested_at DESC, page_id DESC) AS rn
     FROM api_pages
@@ -65,7 +65,7 @@ def paged_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
     return api.paged_fetch(tables.api_pages(spark, base_dir))
 
 
-PAGED_FETCH_SQL = _CRAWL_CTE + """
+PAGED_FETCH_SQL = CRAWL_CTE + """
 SELECT fetch_id, run_id, CAST(page AS INTEGER) AS page, requested_at, n AS record_count
 FROM read WHERE outcome IN ('empty_page', 'no_more_pages')
 """
@@ -76,7 +76,7 @@ def fetch_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return api.fetch_run_summary(tables.api_pages(spark, base_dir))
 
 
-FETCH_RUN_SUMMARY_SQL = _CRAWL_CTE + """
+FETCH_RUN_SUMMARY_SQL = CRAWL_CTE + """
 SELECT c.fetch_id, c.run_id, c.requests, c.retried_pages,
        CASE WHEN c.outcome IN ('empty_page', 'no_more_pages')
             THEN CAST(coalesce((SELECT sum(n) FROM read r WHERE r.fetch_id = c.fetch_id), 0) AS BIGINT) END AS records,
@@ -97,7 +97,7 @@ def head_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 HEAD_RECORDS_SQL = f"""
-WITH p AS (SELECT page_id, body FROM api_pages WHERE coalesce(({_ELEMENTS}) > 0, false)),
+WITH p AS (SELECT page_id, body FROM api_pages WHERE coalesce(({ELEMENTS_SQL}) > 0, false)),
 e AS (SELECT page_id, CAST(i AS INTEGER) AS position, json_extract(body, '$[' || (i - 1) || ']') AS r FROM p, range(1, 6) t(i)
       WHERE i <= json_array_length(body))
 SELECT page_id, position,
@@ -112,7 +112,7 @@ def required_keys_sample(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 REQUIRED_KEYS_SAMPLE_SQL = f"""
-WITH p AS (SELECT page_id, body FROM api_pages WHERE coalesce(({_ELEMENTS}) > 0, false)),
+WITH p AS (SELECT page_id, body FROM api_pages WHERE coalesce(({ELEMENTS_SQL}) > 0, false)),
 e AS (SELECT page_id, CAST(i AS INTEGER) AS position, json_extract(body, '$[' || (i - 1) || ']') AS r FROM p, range(1, 6) t(i)
       WHERE i <= json_array_length(body)),
 k AS (SELECT unnest(['id', 'name', 'brewery_type']) AS missing_key)
@@ -137,7 +137,7 @@ def accepted_records(pages: DataFrame) -> DataFrame:
 
 
 
-def _typed_field_sql(c: str) -> str:
+def typed_field_sql(c: str) -> str:
     t = f"json_type(r, '$.\"{c}\"')"
     if c in ("longitude", "latitude"):
         return f"CASE WHEN {t} IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract(r, '$.\"{c}\"') AS DOUBLE) END AS {c}"
@@ -148,10 +148,10 @@ def _typed_field_sql(c: str) -> str:
 
 
 PAYLOAD_RECORDS_TYPED_SQL = f"""
-WITH p AS (SELECT page_id, body FROM api_pages WHERE coalesce(({_ELEMENTS}) > 0, false)),
+WITH p AS (SELECT page_id, body FROM api_pages WHERE coalesce(({ELEMENTS_SQL}) > 0, false)),
 e AS (SELECT page_id, CAST(i AS INTEGER) AS record_no, json_extract(body, '$[' || (i - 1) || ']') AS r
       FROM p, range(1, CAST((SELECT max(json_array_length(body)) FROM p) AS BIGINT) + 1) t(i) WHERE i <= json_array_length(body))
-SELECT page_id, record_no, """ + ", ".join(_typed_field_sql(c) for c in (
+SELECT page_id, record_no, """ + ", ".join(typed_field_sql(c) for c in (
     "id", "name", "brewery_type", "address_1", "address_2", "address_3", "city", "state_province", "postal_code",
     "country", "longitude", "latitude", "phone", "website_url", "state", "street")) + """
 FROM e
