@@ -89,3 +89,24 @@ def test_snapshot_versions_only_count_complete_writes(spark, scratch):
     os.remove(snapshots.version_path(scratch + "/t", 2) + "/_SUCCESS")
     assert snapshots.published_versions(spark, scratch + "/t") == [1]
     assert snapshots.latest(spark, scratch + "/t").endswith("v=000000001")
+
+
+def test_large_state_is_written_by_several_tasks(spark, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    big = spark.range(20000).select(
+        F.col("id").cast("string").alias("id"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in LISTING_SCHEMA.fields[1:14]],
+        F.when(F.col("id") < 18000, F.lit("BIG")).otherwise(F.concat(F.lit("S"), (F.col("id") % 5).cast("string"))).alias("state"),
+        F.lit("street").alias("street"),
+    ).repartition(8)
+    previous = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    try:
+        files.write_partitioned(big, scratch + "/s", "state")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", previous)
+    parts = [f for f in os.listdir(scratch + "/s/state=BIG") if f.endswith(".parquet")]
+    assert len(parts) > 1
+    assert files.read_partitioned(spark, scratch + "/s", LISTING_SCHEMA).count() == 20000
