@@ -46,9 +46,9 @@ GROUP BY file_name
 REQUIRED_COLUMNS_SQL = f"""
 WITH k AS (SELECT file_name, line, {_KIND} AS kind FROM landing_lines),
 objs AS (
-  SELECT file_name, CAST(line AS JSON) AS o FROM k WHERE kind = 'object'
+  SELECT file_name, try_cast(line AS JSON) AS o FROM k WHERE kind = 'object'
   UNION ALL
-  SELECT file_name, unnest(CAST(line AS JSON[])) AS o FROM k WHERE kind = 'array'
+  SELECT file_name, unnest(try_cast(line AS JSON[])) AS o FROM k WHERE kind = 'array'
 ),
 keys AS (SELECT DISTINCT file_name, unnest(json_keys(o)) AS key FROM objs WHERE json_type(o) = 'OBJECT'),
 req AS (SELECT unnest(['id', 'name', 'brewery_type', 'latitude', 'longitude']) AS missing_column)
@@ -56,3 +56,44 @@ SELECT f.file_name, r.missing_column
 FROM (SELECT DISTINCT file_name FROM landing_lines) f, req r
 WHERE NOT EXISTS (SELECT 1 FROM keys WHERE keys.file_name = f.file_name AND keys.key = r.missing_column)
 """
+
+
+def _scan_field_sql(c: str) -> str:
+    t = f"json_type(r, '$.\"{c}\"')"
+    v = f"json_extract(r, '$.\"{c}\"')"
+    if c in ("longitude", "latitude"):
+        return (
+            f"CASE WHEN {t} IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST({v} AS DOUBLE) "
+            f"WHEN {t} = 'VARCHAR' AND json_extract_string(r, '$.\"{c}\"') = 'NaN' THEN CAST('NaN' AS DOUBLE) END AS {c}"
+        )
+    return (
+        f"CASE WHEN {t} = 'VARCHAR' THEN json_extract_string(r, '$.\"{c}\"') "
+        f"WHEN {t} IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'BOOLEAN') THEN CAST({v} AS VARCHAR) END AS {c}"
+    )
+
+
+_LISTING_NAMES = (
+    "id", "name", "brewery_type", "address_1", "address_2", "address_3", "city", "state_province", "postal_code",
+    "country", "longitude", "latitude", "phone", "website_url", "state", "street",
+)
+
+LANDING_JSON_SCAN_SQL = f"""
+WITH k AS (SELECT line_id, line, {_KIND} AS kind FROM landing_lines),
+arrays AS (
+  SELECT line_id, line, len(list_filter(try_cast(line AS JSON[]), lambda x: json_type(x) <> 'OBJECT')) = 0 AS all_objects
+  FROM k WHERE kind = 'array'
+),
+recs AS (
+  SELECT line_id, 1 AS element_no, false AS malformed, try_cast(line AS JSON) AS r FROM k WHERE kind = 'object'
+  UNION ALL
+  SELECT line_id, CAST(i AS INTEGER), false, json_extract(line, '$[' || (i - 1) || ']')
+  FROM arrays, range(1, CAST((SELECT coalesce(max(json_array_length(line)), 0) FROM arrays) AS BIGINT) + 1) t(i)
+  WHERE all_objects AND i <= json_array_length(line)
+  UNION ALL
+  SELECT line_id, 1, true, NULL FROM arrays WHERE NOT all_objects
+  UNION ALL
+  SELECT line_id, 1, true, NULL FROM k WHERE kind = 'broken'
+)
+SELECT line_id, CAST(element_no AS INTEGER) AS element_no, malformed, """ + ", ".join(_scan_field_sql(c) for c in _LISTING_NAMES) + """
+FROM recs
+"""

@@ -201,3 +201,76 @@ SELECT CAST(run_timestamp AS DATE) AS day, CAST(count(DISTINCT path) AS BIGINT)
        CAST(count(*) FILTER (WHERE passed) AS DOUBLE) / count(*) * 100 AS pass_rate
 FROM rows WHERE run_timestamp IS NOT NULL GROUP BY 1
 """
+
+
+_LATEST_LAYERS_CTE = _DOCS_CTE + """
+, latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY deployment ORDER BY execution_date DESC, path DESC) AS rn FROM summaries
+  ) WHERE rn = 1
+),
+layers AS (
+  SELECT deployment, k AS layer, json_extract(doc, '$.layer_results."' || k || '"') AS l
+  FROM latest, unnest(CASE WHEN json_type(doc, '$.layer_results') = 'OBJECT' THEN json_keys(json_extract(doc, '$.layer_results')) ELSE [] END) t(k)
+),
+checks AS (
+  SELECT deployment, layer, l, c AS check_name, json_extract(l, '$.checks."' || c || '"') AS cv
+  FROM layers, unnest(CASE WHEN json_type(l, '$.checks') = 'OBJECT' THEN json_keys(json_extract(l, '$.checks')) ELSE [] END) t(c)
+)
+"""
+
+LAYER_STATUS_SQL = _LATEST_LAYERS_CTE + """
+SELECT ly.deployment, ly.layer, try_cast(json_extract(ly.l, '$.total_records') AS BIGINT) AS total_records,
+       CASE WHEN ly.layer = 'bronze'
+            THEN coalesce(try_cast(json_extract(ly.l, '$.checks.null_checks.id.null_count') AS DOUBLE), 0) = 0
+            ELSE coalesce((SELECT bool_and(coalesce(try_cast(json_extract(c.cv, '$.valid_percentage') AS DOUBLE), 0) = 100)
+                           FROM checks c WHERE c.deployment = ly.deployment AND c.layer = ly.layer), true)
+       END AS passed
+FROM layers ly
+"""
+
+QUALITY_METRIC_LISTING_SQL = _LATEST_LAYERS_CTE + """
+, entries AS (
+  SELECT deployment, layer, l, check_name, cv, k1, json_extract(cv, '$."' || k1 || '"') AS v1
+  FROM checks, unnest(CASE WHEN json_type(cv) = 'OBJECT' THEN json_keys(cv) ELSE [] END) t(k1)
+),
+leaves AS (
+  SELECT deployment, layer, l, check_name, cv, k1 AS metric, CAST(v1 AS DOUBLE) AS value
+  FROM entries WHERE json_type(v1) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+  UNION ALL
+  SELECT deployment, layer, l, check_name || '.' || k1, cv, k2, CAST(json_extract(v1, '$."' || k2 || '"') AS DOUBLE)
+  FROM entries, unnest(CASE WHEN json_type(v1) = 'OBJECT' THEN json_keys(v1) ELSE [] END) t(k2)
+  WHERE json_type(v1, '$."' || k2 || '"') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+)
+SELECT deployment, layer, check_name, metric,
+       CASE WHEN layer = 'silver' AND check_name = 'duplicates' AND metric = 'percentage'
+            THEN coalesce(coalesce(try_cast(json_extract(cv, '$.count') AS DOUBLE), 0)
+                          / nullif(try_cast(json_extract(l, '$.total_records') AS DOUBLE), 0) * 100, 0)
+            ELSE value END AS value
+FROM leaves
+"""
+
+OVERALL_VERDICT_SQL = _DOCS_CTE + """
+, layers AS (
+  SELECT path, json_extract(doc, '$.layer_results."' || k || '"') AS l
+  FROM summaries, unnest(CASE WHEN json_type(doc, '$.layer_results') = 'OBJECT' THEN json_keys(json_extract(doc, '$.layer_results')) ELSE [] END) t(k)
+),
+checks AS (
+  SELECT path, c AS check_name, json_extract(l, '$.checks."' || c || '"') AS cv
+  FROM layers, unnest(CASE WHEN json_type(l, '$.checks') = 'OBJECT' THEN json_keys(json_extract(l, '$.checks')) ELSE [] END) t(c)
+),
+flags AS (
+  SELECT path,
+         coalesce(try_cast(json_extract(cv, '$.valid_percentage') AS DOUBLE), 0) = 100 AS source_ok,
+         CASE WHEN check_name = 'null_checks'
+              THEN coalesce((SELECT bool_and(coalesce(try_cast(json_extract(cv, '$."' || col || '".null_count') AS DOUBLE), 0) = 0)
+                             FROM unnest(CASE WHEN json_type(cv) = 'OBJECT' THEN json_keys(cv) ELSE [] END) u(col)), true)
+              WHEN check_name = 'duplicates' THEN coalesce(try_cast(json_extract(cv, '$.count') AS DOUBLE), 0) = 0
+              ELSE coalesce(try_cast(json_extract(cv, '$.invalid_count') AS DOUBLE), 0) = 0 END AS fixed_ok
+  FROM checks
+)
+SELECT s.path, coalesce(bool_and(f.source_ok), true) AS source_verdict, coalesce(bool_and(f.fixed_ok), true) AS all_checks_passed,
+       coalesce(coalesce(bool_and(f.source_ok), true) = any_value(s.overall_success), false) AS stored_matches
+FROM summaries s LEFT JOIN flags f USING (path)
+GROUP BY s.path
+"""
