@@ -240,15 +240,43 @@ def _null_safe_anti(new: DataFrame, old: DataFrame) -> DataFrame:
     return new.join(old, cond, "left_anti")
 
 
+def rewrite_touched_partitions(spark: SparkSession, paths: LayerPaths, new_silver: DataFrame, stage: str) -> None:
+    """Rewrite only the silver state partitions that receive new rows.
+
+    The touched partitions' current rows (read with partition pruning) and
+    the new rows are staged, then written back with dynamic partition
+    overwrite, which replaces exactly those partition folders and compacts
+    them; every other partition is left untouched.
+    """
+    if not snapshots.exists(spark, paths.silver):
+        files.write_partitioned(new_silver, paths.silver, "state")
+        return
+    # One value per state: a short list used as a partition filter.
+    touched = [r[0] for r in new_silver.select("state").distinct().collect()]
+    named = [t for t in touched if t is not None]
+    keep = F.col("state").isin(*named) if named else F.lit(False)
+    if len(named) < len(touched):
+        keep = keep | F.col("state").isNull()
+    current = read_silver(spark, paths).where(keep)
+    files.write_partitioned(current.unionByName(new_silver), stage, "state")
+    (
+        files.read_partitioned(spark, stage, LISTING_SCHEMA)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("state")
+        .parquet(paths.silver)
+    )
+
+
 def refresh_increment(
     spark: SparkSession, landing: DataFrame, paths: LayerPaths, max_runs: int = 50
 ) -> list[int]:
     """Process the next group of unprocessed runs (at most ``max_runs``, lowest run ids first).
 
-    New distinct listing rows are appended to bronze, their silver rows are
-    appended to the state partitions they touch (other partitions are left
-    alone), and gold is republished as the previous gold plus the new counts.
-    The processed runs are recorded last; a call with nothing pending writes
+    New distinct listing rows are appended to bronze, the silver partitions
+    of the states they touch are rewritten, and gold is republished as the
+    previous gold plus the new counts. The processed runs are recorded last,
+    so a failed group is redone whole; a call with nothing pending writes
     nothing and returns an empty list.
     """
     log = f"{paths.root}/processed_runs"
@@ -262,12 +290,13 @@ def refresh_increment(
     rows = layers.bronze_rows(landing.where(F.col("run_id").isin(group)))
     if snapshots.exists(spark, paths.bronze):
         rows = _null_safe_anti(rows, spark.read.schema(LISTING_SCHEMA).parquet(paths.bronze))
-    stage = f"{paths.root}/_staging/runs_{group[0]}_{group[-1]}"
-    files.write_parquet(rows, stage)
-    new_rows = spark.read.schema(LISTING_SCHEMA).parquet(stage)
-    new_rows.write.mode("append").parquet(paths.bronze)
+    tag = f"runs_{group[0]}_{group[-1]}"
+    stage = f"{paths.root}/_staging/{tag}"
+    files.write_parquet(rows, stage + "/bronze")
+    new_rows = spark.read.schema(LISTING_SCHEMA).parquet(stage + "/bronze")
     new_silver = layers.normalize_silver(new_rows)
-    new_silver.hint("rebalance", "state").write.mode("append").partitionBy("state").parquet(paths.silver)
+    rewrite_touched_partitions(spark, paths, new_silver, stage + "/silver")
+    new_rows.write.mode("append").parquet(paths.bronze)
     delta = layers.gold_counts(new_silver)
     previous = snapshots.latest(spark, paths.gold)
     gold = delta

@@ -110,3 +110,25 @@ def test_large_state_is_written_by_several_tasks(spark, scratch):
     parts = [f for f in os.listdir(scratch + "/s/state=BIG") if f.endswith(".parquet")]
     assert len(parts) > 1
     assert files.read_partitioned(spark, scratch + "/s", LISTING_SCHEMA).count() == 20000
+
+
+def test_incremental_refresh_rewrites_only_touched_partitions(spark, scratch):
+    import os
+
+    from refinery.plans.refresh import read_silver, refresh_increment
+
+    def row(id_, run, state):
+        return listing(id=id_, state=state, brewery_type="micro", run_id=run, landed_at=dt.datetime(2025, 1, run))
+
+    landing = frame(spark, [row("a", 1, "ohio"), row("b", 1, "utah"), row("a", 2, "ohio"), row("c", 2, "ohio"), row("d", 2, None)])
+    paths = LayerPaths(scratch)
+    assert refresh_increment(spark, landing, paths, max_runs=1) == [1]
+    utah = os.path.join(scratch, "silver", "state=UTAH")
+    before = sorted(os.listdir(utah))
+    assert refresh_increment(spark, landing, paths, max_runs=1) == [2]
+    assert sorted(os.listdir(utah)) == before
+    assert refresh_increment(spark, landing, paths, max_runs=1) == []
+    got = sorted((r["id"], r["state"]) for r in read_silver(spark, paths).collect())
+    assert got == [("a", "OHIO"), ("b", "UTAH"), ("c", "OHIO"), ("d", None)]
+    gold = {(r["state"]): r["count"] for r in spark.read.parquet(snapshots.latest(spark, paths.gold)).collect()}
+    assert gold == {"OHIO": 2, "UTAH": 1, None: 1}
