@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from refinery.functions.columns import (
     count_where,
+    safe_percentage,
     has_web_scheme,
     is_unknown_type,
     latitude_out_of_range,
@@ -43,6 +44,20 @@ def run_reconciliation(landing: DataFrame, run: str = "run_id") -> DataFrame:
     return out.withColumn("repeated_rows", F.col("valid_rows") - F.col("distinct_valid_rows"))
 
 
+def quarantine_by_run(landing: DataFrame, run: str = "run_id") -> DataFrame:
+    """Per run: landed rows, quarantined rows and why: broken lines (every listing field NULL) or a missing id."""
+    missing_id = F.col("id").isNull()
+    blank = F.lit(True)
+    for c in LISTING_COLUMNS:
+        blank = blank & F.col(c).isNull()
+    return landing.groupBy(run).agg(
+        F.count(F.lit(1)).cast("long").alias("landing_rows"),
+        count_where(missing_id).alias("quarantined_rows"),
+        count_where(blank).alias("broken_rows"),
+        count_where(missing_id & ~blank).alias("missing_id_rows"),
+    ).withColumn("quarantined_percentage", safe_percentage("quarantined_rows", "landing_rows"))
+
+
 def run_quality_profile(landing: DataFrame, run: str = "run_id") -> DataFrame:
     """Per run, over rows with an id: invalid URLs and types, NULL names, bad coordinates, repeated ids."""
     flags = {

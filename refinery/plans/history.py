@@ -41,6 +41,21 @@ GROUP BY l.run_id
 """
 
 
+def quarantine_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landing run: quarantined rows split into broken lines and listings without an id."""
+    return history.quarantine_by_run(tables.landing_table(spark, base_dir))
+
+
+QUARANTINE_BY_RUN_SQL = f"""
+SELECT run_id, CAST(count(*) AS BIGINT) AS landing_rows,
+       CAST(count(*) FILTER (WHERE id IS NULL) AS BIGINT) AS quarantined_rows,
+       CAST(count(*) FILTER (WHERE {" AND ".join(f"{c} IS NULL" for c in LISTING_COLUMNS)}) AS BIGINT) AS broken_rows,
+       CAST(count(*) FILTER (WHERE id IS NULL AND NOT ({" AND ".join(f"{c} IS NULL" for c in LISTING_COLUMNS)})) AS BIGINT) AS missing_id_rows,
+       CAST(count(*) FILTER (WHERE id IS NULL) AS DOUBLE) / count(*) * 100 AS quarantined_percentage
+FROM brewery_landing GROUP BY run_id
+"""
+
+
 def run_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per landing run: the row-level defects the layer checks look for."""
     return history.run_quality_profile(tables.landing_table(spark, base_dir))
