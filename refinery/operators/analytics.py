@@ -18,13 +18,14 @@ def state_totals(gold: DataFrame, measure: str = "count") -> DataFrame:
 
 
 def type_share(gold: DataFrame, measure: str = "count") -> DataFrame:
-    """Listings per type and their share of all listings (NULL is a type)."""
-    grand_total = gold.select(F.sum(measure).cast("double")).scalar()
-    return (
-        gold.groupBy("brewery_type")
-        .agg(F.sum(measure).cast("long").alias("listings"))
-        .withColumn("share_percent", safe_percentage("listings", grand_total))
-    )
+    """Listings per type and their share of all listings (NULL is a type).
+
+    The grand total is a window over the per-type aggregate (one row per
+    type), so the input is read once.
+    """
+    per_type = gold.groupBy("brewery_type").agg(F.sum(measure).cast("long").alias("listings"))
+    grand_total = F.sum("listings").over(Window.partitionBy())
+    return per_type.withColumn("share_percent", safe_percentage("listings", grand_total))
 
 
 def state_type_breakdown(gold: DataFrame, measure: str = "count") -> DataFrame:

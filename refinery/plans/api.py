@@ -173,3 +173,27 @@ def live_endpoint_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
     path = new_work_dir(spark, "live_fetch") + "/pages"
     rest.fetch_requests(plan, policy).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+_LISTING_KEYS = ", ".join(f"'{c}'" for c in (
+    "id", "name", "brewery_type", "address_1", "address_2", "address_3", "city", "state_province", "postal_code",
+    "country", "longitude", "latitude", "phone", "website_url", "state", "street"))
+
+RECORD_KEY_PROFILE_SQL = f"""
+WITH p AS (SELECT page_id, body FROM api_pages WHERE coalesce(({ELEMENTS_SQL}) > 0, false)),
+e AS (SELECT json_extract(body, '$[' || (i - 1) || ']') AS r
+      FROM p, range(1, CAST((SELECT max(json_array_length(body)) FROM p) AS BIGINT) + 1) t(i) WHERE i <= json_array_length(body)),
+recs AS (SELECT r FROM e WHERE json_type(r) = 'OBJECT'),
+kv AS (SELECT k, json_type(r, '$."' || k || '"') AS t FROM recs, unnest(json_keys(r)) u(k)),
+counted AS (
+  SELECT k AS key_name, count(*) AS w, count(*) FILTER (WHERE t = 'NULL') AS n,
+         count(*) FILTER (WHERE t = 'VARCHAR') AS s, count(*) FILTER (WHERE t IN ('BIGINT', 'UBIGINT', 'DOUBLE')) AS num
+  FROM kv GROUP BY k
+),
+names AS (SELECT DISTINCT key_name FROM (SELECT key_name FROM counted UNION ALL SELECT unnest([{_LISTING_KEYS}])))
+SELECT names.key_name, CAST((SELECT count(*) FROM recs) AS BIGINT) AS total_records,
+       CAST(coalesce(w, 0) AS BIGINT) AS records_with_key, CAST(coalesce(n, 0) AS BIGINT) AS null_values,
+       CAST(coalesce(s, 0) AS BIGINT) AS string_values, CAST(coalesce(num, 0) AS BIGINT) AS number_values,
+       CAST(coalesce(w, 0) - coalesce(n, 0) - coalesce(s, 0) - coalesce(num, 0) AS BIGINT) AS other_values
+FROM names LEFT JOIN counted USING (key_name)
+"""
