@@ -132,3 +132,32 @@ def test_incremental_refresh_rewrites_only_touched_partitions(spark, scratch):
     assert got == [("a", "OHIO"), ("b", "UTAH"), ("c", "OHIO"), ("d", None)]
     gold = {(r["state"]): r["count"] for r in spark.read.parquet(snapshots.latest(spark, paths.gold)).collect()}
     assert gold == {"OHIO": 2, "UTAH": 1, None: 1}
+
+
+def test_all_null_ids_give_empty_readable_layers(spark, scratch):
+    from refinery.plans.refresh import read_gold, read_silver, refresh_gold, refresh_silver
+
+    paths = LayerPaths(scratch)
+    landing = scratch + "/incoming"
+    rows = frame(spark, [listing(id=None, name="x"), listing(id=None, name="y")]).select(*LISTING_SCHEMA.names)
+    files.write_json_lines(rows, landing + "/run=1")
+    consume_landing(spark, landing, paths, "json", LISTING_SCHEMA)
+    refresh_silver(spark, paths)
+    refresh_gold(spark, paths)
+    assert read_silver(spark, paths).count() == 0
+    assert read_gold(spark, paths).count() == 0
+    assert files.read_csv(spark, paths.quarantine, LISTING_SCHEMA).count() == 2
+
+
+def test_torn_json_line_is_quarantined_as_an_empty_row(spark, scratch):
+    import os
+
+    paths = LayerPaths(scratch)
+    os.makedirs(scratch + "/incoming/run=1")
+    with open(scratch + "/incoming/run=1/part-0.json", "w") as f:
+        # Made-up landed lines: one good record and one cut off mid-way.
+        f.write('{"id":"a","name":"A","latitude":1.5}\n{"id":"b","name":"B\n')
+    consume_landing(spark, scratch + "/incoming", paths, "json", LISTING_SCHEMA)
+    quarantine = files.read_csv(spark, paths.quarantine, LISTING_SCHEMA).collect()
+    assert len(quarantine) == 1 and all(v is None for v in quarantine[0])
+    assert [r["id"] for r in spark.read.parquet(paths.bronze).collect()] == ["a"]
