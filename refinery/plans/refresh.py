@@ -234,10 +234,20 @@ def listing_current_version(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- incremental refresh ---------------------------------------------------
 
 
-def _null_safe_anti(new: DataFrame, old: DataFrame) -> DataFrame:
-    old = old.select([F.col(c).alias(f"_o_{c}") for c in LISTING_COLUMNS])
-    cond = [new[c].eqNullSafe(old[f"_o_{c}"]) for c in LISTING_COLUMNS]
-    return new.join(old, cond, "left_anti")
+def rows_not_in(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows of ``new`` (distinct listing rows) that ``stored`` does not hold, compared null-safe on all columns.
+
+    The stored table is first filtered to the rows that also occur in
+    ``new`` with a semi-join whose build side is ``new``: adaptive execution
+    broadcasts it when its measured size is small, so the stored table is
+    scanned without being shuffled; a large ``new`` falls back to a
+    sort-merge join. The final anti-join then runs between two small sides.
+    """
+    stored = stored.select(*LISTING_COLUMNS)
+    renamed = new.select([F.col(c).alias(f"_n_{c}") for c in LISTING_COLUMNS])
+    matched = stored.join(renamed, [stored[c].eqNullSafe(renamed[f"_n_{c}"]) for c in LISTING_COLUMNS], "left_semi")
+    matched = matched.select([F.col(c).alias(f"_m_{c}") for c in LISTING_COLUMNS])
+    return new.join(matched, [new[c].eqNullSafe(matched[f"_m_{c}"]) for c in LISTING_COLUMNS], "left_anti")
 
 
 def rewrite_touched_partitions(spark: SparkSession, paths: LayerPaths, new_silver: DataFrame, stage: str) -> None:
@@ -273,7 +283,7 @@ def refresh_increment(
 ) -> list[int]:
     """Process the next group of unprocessed runs (at most ``max_runs``, lowest run ids first).
 
-    New distinct listing rows are appended to bronze, the silver partitions
+    New distinct listing rows (see ``rows_not_in``) are appended to bronze, the silver partitions
     of the states they touch are rewritten, and gold is republished as the
     previous gold plus the new counts. The processed runs are recorded last,
     so a failed group is redone whole; a call with nothing pending writes
@@ -289,7 +299,7 @@ def refresh_increment(
         return []
     rows = layers.bronze_rows(landing.where(F.col("run_id").isin(group)))
     if snapshots.exists(spark, paths.bronze):
-        rows = _null_safe_anti(rows, spark.read.schema(LISTING_SCHEMA).parquet(paths.bronze))
+        rows = rows_not_in(rows, spark.read.schema(LISTING_SCHEMA).parquet(paths.bronze))
     tag = f"runs_{group[0]}_{group[-1]}"
     stage = f"{paths.root}/_staging/{tag}"
     files.write_parquet(rows, stage + "/bronze")
