@@ -4,7 +4,9 @@ The graph is bipartite: listing ids on one side, contact keys (normalised
 phone numbers and website hosts) on the other. Each round every key takes
 the smallest label of its ids and every id the smallest label of its keys,
 both as grouped aggregates; a round that changes no label ends the loop.
-The label table is checkpointed every round to keep the plan short.
+After each round every id also takes its label's own label (pointer
+jumping), which shortens long chains geometrically. The label table is
+checkpointed every round to keep the plan short.
 """
 
 from __future__ import annotations
@@ -31,18 +33,21 @@ def contact_keys(listings: DataFrame, min_phone_digits: int = 7) -> DataFrame:
     )
 
 
-def connected_components(pairs: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(id, label)`` where label is the smallest id connected to ``id`` through shared keys."""
+def connected_components(pairs: DataFrame, max_rounds: int = 100) -> tuple[DataFrame, int]:
+    """``(id, label)`` where label is the smallest id connected to ``id`` through shared keys,
+    and the number of rounds it took."""
     spark = pairs.sparkSession
     ensure_checkpoint_dir(spark)
     pairs = pairs.checkpoint()
     labels = pairs.groupBy("id").agg(F.min("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    rounds = 0
+    for rounds in range(1, max_rounds + 1):
         key_labels = pairs.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label"))
+        propagated = pairs.join(key_labels, "key").groupBy("id").agg(F.min("key_label").alias("label"))
+        of_label = propagated.select(F.col("id").alias("label"), F.col("label").alias("_jump"))
         updated = (
-            pairs.join(key_labels, "key")
-            .groupBy("id")
-            .agg(F.min("key_label").alias("label"))
+            propagated.join(of_label, "label", "left")
+            .select("id", F.least("label", F.coalesce("_jump", "label")).alias("label"))
             .checkpoint()
         )
         changed = updated.join(labels.withColumnRenamed("label", "old"), "id").where(
@@ -51,12 +56,12 @@ def connected_components(pairs: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = updated
         if changed.isEmpty():
             break
-    return labels
+    return labels, rounds
 
 
 def duplicate_clusters(listings: DataFrame) -> DataFrame:
     """Ids in clusters of at least two ids, with the cluster's smallest id and size."""
-    labels = connected_components(contact_keys(listings))
+    labels, _ = connected_components(contact_keys(listings))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("cluster_size"))
     return (
         labels.join(sizes.where(F.col("cluster_size") >= 2), "label")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery import tables
-from refinery.operators import analytics, layers, profiles, quality
+from refinery.operators import analytics, clusters, layers, profiles, quality
 from refinery.plans.sql import LAYERS_CTE, LISTING_SELECT
 
 
@@ -281,6 +281,4 @@ def approx_coordinate_medians(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def listing_duplicate_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silver ids linked transitively by a shared phone number or website host."""
-    from refinery.operators import clusters
-
     return clusters.duplicate_clusters(silver(spark, base_dir))

@@ -60,3 +60,16 @@ def test_matches_brute_force_on_sf001(spark, sf001):
     got = {r["id"]: (r["cluster_id"], r["cluster_size"]) for r in clusters.duplicate_clusters(silver).collect()}
     expected = brute_force([(r["id"], r["phone"], r["website_url"]) for r in silver.select("id", "phone", "website_url").collect()])
     assert got == expected
+
+
+def test_long_chain_converges_in_few_rounds(spark):
+    n = 64
+    # Made-up chain: id i shares key i with id i+1.
+    pairs = spark.createDataFrame(
+        [(f"n{i:03d}", f"k{i}") for i in range(n - 1)] + [(f"n{i + 1:03d}", f"k{i}") for i in range(n - 1)],
+        "id string, key string",
+    )
+    labels, rounds = clusters.connected_components(pairs)
+    assert {r["label"] for r in labels.collect()} == {"n000"}
+    assert labels.count() == n
+    assert rounds <= 12
