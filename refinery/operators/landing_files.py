@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from refinery.functions import json as J
 from refinery.functions.columns import count_where
-from refinery.schema import LISTING_COLUMNS, REQUIRED_COLUMNS
+from refinery.schema import REQUIRED_COLUMNS
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
