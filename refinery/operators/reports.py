@@ -197,7 +197,7 @@ def daily_trend(summaries: DataFrame) -> DataFrame:
     )
 
 
-def sequence_within(df: DataFrame, group: str, order: list[str], bucket: Column) -> DataFrame:
+def sequence_within(df: DataFrame, group: str | list[str], order: list[str], bucket: Column) -> DataFrame:
     """Adds ``idx``, the 1-based position of each row within its group in ``order``.
 
     ``bucket`` must be monotone in ``order`` (such as the day of a time).
@@ -205,14 +205,15 @@ def sequence_within(df: DataFrame, group: str, order: list[str], bucket: Column)
     bucket), and positions within a bucket from a window over that bucket
     only, so a large group is spread over many tasks.
     """
+    keys = [group] if isinstance(group, str) else list(group)
     with_bucket = df.withColumn("_bucket", bucket)
-    counts = with_bucket.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(group, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(group, "_bucket").orderBy(*order)
+    counts = with_bucket.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     return (
         with_bucket.withColumn("_rn", F.row_number().over(within))
-        .join(offsets, [group, "_bucket"])
+        .join(offsets, [*keys, "_bucket"])
         .withColumn("idx", F.col("_offset") + F.col("_rn"))
         .drop("_bucket", "_rn", "_offset")
     )
@@ -343,3 +344,32 @@ def pass_rate_trend(rows: DataFrame) -> DataFrame:
         F.sum("_n").cast("long").alias("tests"),
         F.sum("_p").cast("long").alias("passed"),
     ).select("day", "reports", "tests", "passed", safe_percentage("passed", "tests").alias("pass_rate"))
+
+
+def failure_streaks(rows: DataFrame) -> DataFrame:
+    """Runs of consecutive failures of each named check per deployment, in run order.
+
+    Check rows are numbered within (deployment, test_name) by (run time,
+    path), and failures once more among themselves; consecutive failures
+    share the difference of the two numbers (gaps and islands). ``ongoing``
+    marks a streak that reaches the check's latest run.
+    """
+    keys = ["deployment", "test_name"]
+    timed = rows.where(F.col("run_timestamp").isNotNull()).select(
+        *keys, "run_timestamp", "path", F.coalesce(F.col("passed") == F.lit(False), F.lit(False)).alias("_failed")
+    )
+    day = F.to_date("run_timestamp")
+    indexed = sequence_within(timed, keys, ["run_timestamp", "path"], day)
+    last = indexed.groupBy(*keys).agg(F.max("idx").alias("_last"))
+    failures = sequence_within(
+        indexed.where("_failed").withColumnRenamed("idx", "_all"), keys, ["run_timestamp", "path"], day
+    )
+    streaks = failures.groupBy(*keys, (F.col("_all") - F.col("idx")).alias("_island")).agg(
+        F.min("run_timestamp").alias("first_failure"),
+        F.max("run_timestamp").alias("last_failure"),
+        F.count(F.lit(1)).cast("long").alias("failed_runs"),
+        F.max("_all").alias("_end"),
+    )
+    return streaks.join(last, keys).select(
+        *keys, "first_failure", "last_failure", "failed_runs", (F.col("_end") == F.col("_last")).alias("ongoing")
+    )

@@ -274,3 +274,8 @@ SELECT s.path, coalesce(bool_and(f.source_ok), true) AS source_verdict, coalesce
 FROM summaries s LEFT JOIN flags f USING (path)
 GROUP BY s.path
 """
+
+
+def check_failure_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of consecutive failing runs of each named smoke check per deployment."""
+    return reports.failure_streaks(check_report_scan(spark, base_dir))

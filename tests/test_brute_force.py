@@ -148,3 +148,28 @@ def test_rejected_crawls_agree_with_the_crawl_summary(spark, sf001):
     summary = {(r["fetch_id"], r["outcome"]) for r in api.fetch_run_summary(spark, sf001).collect()
                if r["outcome"] in ("http_error", "bad_payload")}
     assert rejected == summary
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_check_failure_streaks(spark, scale):
+    import os
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    rows = reports.check_report_scan(spark, base).where("run_timestamp is not null").collect()
+    history = {}
+    for r in rows:
+        history.setdefault((r["deployment"], r["test_name"]), []).append(r)
+    expected = set()
+    for key, items in history.items():
+        items.sort(key=lambda r: (r["run_timestamp"], r["path"]))
+        streak = []
+        for i, r in enumerate(items + [None]):
+            if r is not None and r["passed"] is False:
+                streak.append((i, r))
+                continue
+            if streak:
+                expected.add((*key, streak[0][1]["run_timestamp"], streak[-1][1]["run_timestamp"], len(streak),
+                              streak[-1][0] == len(items) - 1))
+                streak = []
+    got = {tuple(r) for r in reports.check_failure_streaks(spark, base).collect()}
+    assert got == expected
