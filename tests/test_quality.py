@@ -68,6 +68,14 @@ def test_rule_on_missing_column_fails_alone(spark):
     assert out[3]["violations"] == 1
 
 
+def test_invalid_pattern_fails_alone(spark):
+    df = frame(spark, [listing(id="a", phone="1")])
+    rules = [Rule(1, "silver", "pattern", "phone", pattern="([0-9"), Rule(2, "silver", "not_null", "id")]
+    out = {r["rule_id"]: r for r in quality.evaluate_rules({"silver": df}, rules).collect()}
+    assert out[1]["violations"] is None and "invalid pattern" in out[1]["message"]
+    assert out[2]["passed"] is True
+
+
 def test_pattern_and_allowed_values_null_policy(spark):
     df = frame(spark, [listing(id="a", phone="5551234567"), listing(id="b", phone="x1"), listing(id="c")])
     rules = [
