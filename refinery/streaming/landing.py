@@ -58,10 +58,22 @@ class StreamPaths:
 
 
 def landed_stream(
-    spark: SparkSession, source: str, schema: T.StructType = LANDING_SCHEMA, source_format: str = "parquet"
+    spark: SparkSession,
+    source: str,
+    schema: T.StructType = LANDING_SCHEMA,
+    source_format: str = "parquet",
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The landing folder as a stream of landed rows."""
-    return spark.readStream.format(source_format).schema(schema).load(source)
+    """The landing folder as a stream of landed rows.
+
+    ``max_files_per_trigger`` bounds each micro-batch while a backlog drains.
+    Bronze, gold and the current listing do not depend on where batches
+    split; run accounting needs whole runs per batch, so it takes no cap.
+    """
+    reader = spark.readStream.format(source_format).schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(source)
 
 
 def _canonical_listing(df: DataFrame) -> DataFrame:
@@ -76,9 +88,15 @@ def _new_bronze_rows(stream: DataFrame) -> DataFrame:
     return _canonical_listing(stream.where(F.col("id").isNotNull())).dropDuplicates()
 
 
-def start_bronze(spark: SparkSession, source: str, paths: StreamPaths, available_now: bool = True) -> list[StreamingQuery]:
+def start_bronze(
+    spark: SparkSession,
+    source: str,
+    paths: StreamPaths,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> list[StreamingQuery]:
     """Quarantine (CSV) and bronze (Parquet) kept current from the landing stream."""
-    stream = landed_stream(spark, source)
+    stream = landed_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     quarantine = (
         layers.quarantine_rows(stream)
         .writeStream.format("csv")
@@ -108,13 +126,20 @@ def _publish(batch_result: DataFrame, root: str, batch_id: int) -> None:
     files.write_parquet(batch_result, snapshots.version_path(root, batch_id))
 
 
-def start_gold(spark: SparkSession, source: str, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
+def start_gold(
+    spark: SparkSession,
+    source: str,
+    paths: StreamPaths,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
     """Gold counts maintained by a stateful aggregation over de-duplicated bronze rows.
 
     The aggregation state holds one count per (state, type); each batch
     publishes the complete gold table as a new version.
     """
-    counts = layers.gold_counts(layers.normalize_silver(_new_bronze_rows(landed_stream(spark, source))))
+    stream = landed_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    counts = layers.gold_counts(layers.normalize_silver(_new_bronze_rows(stream)))
     writer = (
         counts.writeStream.outputMode("complete")
         .foreachBatch(lambda df, batch_id: _publish(df, paths.gold, batch_id))
@@ -176,11 +201,15 @@ def _merge_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int
 
 
 def start_current_listing(
-    spark: SparkSession, source: str, paths: StreamPaths, available_now: bool = True
+    spark: SparkSession,
+    source: str,
+    paths: StreamPaths,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Current-listing table upserted by id with every batch; a replayed batch merges into the same base."""
     writer = (
-        landed_stream(spark, source)
+        landed_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
         .writeStream.foreachBatch(lambda df, batch_id: _merge_batch(spark, df, paths.current, batch_id))
         .option("checkpointLocation", paths.checkpoint("current_listing"))
     )

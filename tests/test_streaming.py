@@ -69,3 +69,13 @@ def test_stream_current_listing(spark, scratch):
         map(tuple, expected.collect()), key=str
     )
     assert streams.read_current_listing(spark, paths).where(F.col("id") == "a").first()["updated_at"] == T0 + dt.timedelta(hours=5)
+
+
+def test_capped_batches_give_the_same_gold(spark, scratch):
+    paths = streams.StreamPaths(scratch)
+    source = scratch + "/landing"
+    land(spark, source, WAVE_1 + WAVE_2)
+    streams.await_all(streams.start_gold(spark, source, paths, max_files_per_trigger=1))
+    assert len(streams.snapshots.published_versions(spark, paths.gold)) > 1
+    got = {(r["state"], r["brewery_type"]): r["count"] for r in streams.read_gold(spark, paths).collect()}
+    assert got == {("OH", "micro"): 4}
