@@ -11,8 +11,8 @@ twice. Outputs are published so that readers never see a half-written batch:
   ``foreachBatch`` as versioned folders keyed by the batch id, so a replayed
   batch overwrites its own version instead of adding a second one.
 
-A landing run must be committed as a whole before the stream sees it (as a
-landing writer does); run accounting then sees each run in one micro-batch.
+None of the results depends on how landed files are grouped into
+micro-batches.
 """
 
 from __future__ import annotations
@@ -67,8 +67,6 @@ def landed_stream(
     """The landing folder as a stream of landed rows.
 
     ``max_files_per_trigger`` bounds each micro-batch while a backlog drains.
-    Bronze, gold and the current listing do not depend on where batches
-    split; run accounting needs whole runs per batch, so it takes no cap.
     """
     reader = spark.readStream.format(source_format).schema(schema)
     if max_files_per_trigger:
@@ -163,29 +161,71 @@ RECONCILIATION_SCHEMA = T.StructType(
         "landing_rows", "quarantined_rows", "valid_rows", "distinct_valid_rows", "repeated_rows")]
 )
 
+_PARTIAL_SCHEMA = T.StructType(
+    [T.StructField("run_id", T.LongType())]
+    + [T.StructField(c, T.LongType()) for c in ("landing_rows", "quarantined_rows", "valid_rows", "distinct_valid_rows")]
+)
 
-def start_reconciliation(
-    spark: SparkSession, source: str, paths: StreamPaths, available_now: bool = True
-) -> StreamingQuery:
-    """One accounting row per landing run, written with the batch that brought the run."""
-    writer = (
-        landed_stream(spark, source)
-        .writeStream.foreachBatch(
-            lambda df, batch_id: _publish(history.run_reconciliation(df), paths.reconciliation, batch_id)
-        )
-        .option("checkpointLocation", paths.checkpoint("run_reconciliation"))
+
+def _row_counts(batch: DataFrame) -> DataFrame:
+    missing = F.col("id").isNull()
+    return batch.groupBy("run_id").agg(
+        F.count(F.lit(1)).cast("long").alias("landing_rows"),
+        F.count_if(missing).cast("long").alias("quarantined_rows"),
+        F.count_if(~missing).cast("long").alias("valid_rows"),
+        F.lit(0).cast("long").alias("distinct_valid_rows"),
     )
+
+
+def _distinct_counts(batch: DataFrame) -> DataFrame:
+    zero = F.lit(0).cast("long")
+    return batch.groupBy("run_id").agg(
+        zero.alias("landing_rows"), zero.alias("quarantined_rows"), zero.alias("valid_rows"),
+        F.count(F.lit(1)).cast("long").alias("distinct_valid_rows"),
+    )
+
+
+def start_reconciliation(
+    spark: SparkSession,
+    source: str,
+    paths: StreamPaths,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> list[StreamingQuery]:
+    """Row accounting per landing run, exact however the runs split over micro-batches.
+
+    One stream writes each batch's per-run row counts; a second keeps the
+    distinct valid rows of every run in its state and writes how many new
+    ones each batch brought. Both write versions keyed by batch id, and the
+    published table sums the versions per run.
+    """
+    stream = landed_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    counts = stream.writeStream.foreachBatch(
+        lambda df, batch_id: _publish(_row_counts(df), f"{paths.reconciliation}/counts", batch_id)
+    ).option("checkpointLocation", paths.checkpoint("run_counts"))
+    valid = stream.where(F.col("id").isNotNull())
+    new_rows = valid.select("run_id", *[
+        (F.col(c) + F.lit(0.0)).alias(c) if c in COORDINATE_COLUMNS else F.col(c) for c in LISTING_COLUMNS
+    ]).dropDuplicates()
+    distinct = new_rows.writeStream.foreachBatch(
+        lambda df, batch_id: _publish(_distinct_counts(df), f"{paths.reconciliation}/distinct", batch_id)
+    ).option("checkpointLocation", paths.checkpoint("run_distinct"))
     if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+        counts, distinct = counts.trigger(availableNow=True), distinct.trigger(availableNow=True)
+    return [counts.start(), distinct.start()]
 
 
 def read_reconciliation(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    versions = snapshots.published_versions(spark, paths.reconciliation)
-    if not versions:
+    parts = []
+    for kind in ("counts", "distinct"):
+        root = f"{paths.reconciliation}/{kind}"
+        parts += [snapshots.version_path(root, v) for v in snapshots.published_versions(spark, root)]
+    if not parts:
         return spark.createDataFrame([], RECONCILIATION_SCHEMA)
-    parts = [snapshots.version_path(paths.reconciliation, v) for v in versions]
-    return spark.read.schema(RECONCILIATION_SCHEMA).parquet(*parts)
+    sums = spark.read.schema(_PARTIAL_SCHEMA).parquet(*parts).groupBy("run_id").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("landing_rows", "quarantined_rows", "valid_rows", "distinct_valid_rows")]
+    )
+    return sums.withColumn("repeated_rows", F.col("valid_rows") - F.col("distinct_valid_rows"))
 
 
 CURRENT_SCHEMA = T.StructType(

@@ -79,3 +79,15 @@ def test_capped_batches_give_the_same_gold(spark, scratch):
     assert len(streams.snapshots.published_versions(spark, paths.gold)) > 1
     got = {(r["state"], r["brewery_type"]): r["count"] for r in streams.read_gold(spark, paths).collect()}
     assert got == {("OH", "micro"): 4}
+
+
+def test_reconciliation_is_exact_when_runs_split_over_batches(spark, scratch):
+    paths = streams.StreamPaths(scratch)
+    source = scratch + "/landing"
+    land(spark, source, WAVE_1)
+    land(spark, source, WAVE_1 + WAVE_2)
+    streams.await_all(streams.start_reconciliation(spark, source, paths, max_files_per_trigger=1))
+    got = sorted(tuple(r) for r in streams.read_reconciliation(spark, paths).collect())
+    both = spark.createDataFrame(WAVE_1 + WAVE_1 + WAVE_2, LANDING_SCHEMA)
+    expected = sorted(tuple(r) for r in history.run_reconciliation(both).collect())
+    assert got == expected
