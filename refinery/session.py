@@ -20,6 +20,23 @@ DEFAULT_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, total_cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings that keep shuffle and scan partitions near ``partition_bytes`` for an input of ``input_bytes``.
+
+    The initial shuffle partition count covers the whole input at the target
+    size (at least two waves of the cluster's cores); adaptive execution then
+    coalesces small partitions and splits skewed ones at run time.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "refinery", **conf: str) -> SparkSession:
     """Create (or reuse) a session with adaptive execution switched on."""
     builder = SparkSession.builder.appName(app_name)
