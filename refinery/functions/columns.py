@@ -18,19 +18,29 @@ def safe_percentage(part: str | Column, total: str | Column) -> Column:
     return F.coalesce(ratio * F.lit(100.0), F.lit(0.0))
 
 
-def has_web_scheme(c: str | Column) -> Column:
-    """True when the text starts with exactly ``http://`` or ``https://``; NULL is false."""
+def web_scheme_filter(c: str | Column) -> Column:
+    """Starts with exactly ``http://`` or ``https://`` (NULL for NULL), in a form Parquet filters can use."""
     c = col(c)
     test = c.startswith(URL_SCHEMES[0])
     for scheme in URL_SCHEMES[1:]:
         test = test | c.startswith(scheme)
-    return F.coalesce(test, F.lit(False))
+    return test
+
+
+def has_web_scheme(c: str | Column) -> Column:
+    """True when the text starts with exactly ``http://`` or ``https://``; NULL is false."""
+    return F.coalesce(web_scheme_filter(c), F.lit(False))
+
+
+def unknown_type_filter(c: str | Column, accepted=ACCEPTED_TYPES) -> Column:
+    """A non-NULL type outside the accepted list, in a form Parquet filters can use."""
+    c = col(c)
+    return c.isNotNull() & ~c.isin(*accepted)
 
 
 def is_unknown_type(c: str | Column, accepted=ACCEPTED_TYPES) -> Column:
     """True for a non-NULL type outside the accepted list (exact match)."""
-    c = col(c)
-    return F.coalesce(c.isNotNull() & ~c.isin(*accepted), F.lit(False))
+    return F.coalesce(unknown_type_filter(c, accepted), F.lit(False))
 
 
 def out_of_bounds(c: str | Column, low: float | None, high: float | None) -> Column:

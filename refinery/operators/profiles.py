@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from refinery.functions.columns import (
     count_where,
-    has_web_scheme,
-    is_unknown_type,
     latitude_out_of_range,
     longitude_out_of_range,
     safe_percentage,
+    unknown_type_filter,
+    web_scheme_filter,
 )
 from refinery.schema import LISTING_COLUMNS
 
@@ -66,11 +66,13 @@ def null_profile_by_group(
 
 
 def valid_url_rows(df: DataFrame, column: str = "website_url") -> DataFrame:
-    return df.where(has_web_scheme(column))
+    """Rows whose address starts with an http or https scheme (filter pushed to the scan)."""
+    return df.where(web_scheme_filter(column))
 
 
 def unknown_type_rows(df: DataFrame, column: str = "brewery_type") -> DataFrame:
-    return df.where(is_unknown_type(column))
+    """Rows with a non-NULL type outside the accepted list (filter pushed to the scan)."""
+    return df.where(unknown_type_filter(column))
 
 
 def coordinate_outliers(df: DataFrame) -> DataFrame:
