@@ -195,3 +195,8 @@ SELECT names.key_name, CAST((SELECT count(*) FROM recs) AS BIGINT) AS total_reco
        CAST(coalesce(w, 0) - coalesce(n, 0) - coalesce(s, 0) - coalesce(num, 0) AS BIGINT) AS other_values
 FROM names LEFT JOIN counted USING (key_name)
 """
+
+
+REJECTED_CRAWLS_SQL = CRAWL_CTE + """
+SELECT fetch_id, run_id, end_page AS page, outcome AS reason FROM crawls WHERE outcome IN ('http_error', 'bad_payload')
+"""

@@ -279,3 +279,19 @@ GROUP BY s.path
 def check_failure_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs of consecutive failing runs of each named smoke check per deployment."""
     return reports.failure_streaks(check_report_scan(spark, base_dir))
+
+
+CHECK_FAILURE_STREAKS_SQL = _REPORTS_CTE + """
+, seq AS (
+  SELECT deployment, test_name, run_timestamp, coalesce(passed = false, false) AS failed,
+         row_number() OVER (PARTITION BY deployment, test_name ORDER BY run_timestamp, path) AS idx,
+         count(*) OVER (PARTITION BY deployment, test_name) AS last_idx
+  FROM rows WHERE run_timestamp IS NOT NULL
+),
+fails AS (
+  SELECT *, idx - row_number() OVER (PARTITION BY deployment, test_name ORDER BY idx) AS island FROM seq WHERE failed
+)
+SELECT deployment, test_name, min(run_timestamp) AS first_failure, max(run_timestamp) AS last_failure,
+       CAST(count(*) AS BIGINT) AS failed_runs, max(idx) = any_value(last_idx) AS ongoing
+FROM fails GROUP BY deployment, test_name, island
+"""
