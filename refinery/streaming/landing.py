@@ -74,10 +74,11 @@ def landed_stream(
     return reader.load(source)
 
 
-def _canonical_listing(df: DataFrame) -> DataFrame:
+def _canonical_listing(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Listing columns with -0.0 folded into 0.0, so streaming de-duplication compares like ``distinct``."""
     return df.select(
-        *[(F.col(c) + F.lit(0.0)).alias(c) if c in COORDINATE_COLUMNS else F.col(c) for c in LISTING_COLUMNS]
+        *keep,
+        *[(F.col(c) + F.lit(0.0)).alias(c) if c in COORDINATE_COLUMNS else F.col(c) for c in LISTING_COLUMNS],
     )
 
 
@@ -203,10 +204,7 @@ def start_reconciliation(
     counts = stream.writeStream.foreachBatch(
         lambda df, batch_id: _publish(_row_counts(df), f"{paths.reconciliation}/counts", batch_id)
     ).option("checkpointLocation", paths.checkpoint("run_counts"))
-    valid = stream.where(F.col("id").isNotNull())
-    new_rows = valid.select("run_id", *[
-        (F.col(c) + F.lit(0.0)).alias(c) if c in COORDINATE_COLUMNS else F.col(c) for c in LISTING_COLUMNS
-    ]).dropDuplicates()
+    new_rows = _canonical_listing(stream.where(F.col("id").isNotNull()), keep=("run_id",)).dropDuplicates()
     distinct = new_rows.writeStream.foreachBatch(
         lambda df, batch_id: _publish(_distinct_counts(df), f"{paths.reconciliation}/distinct", batch_id)
     ).option("checkpointLocation", paths.checkpoint("run_distinct"))
