@@ -68,6 +68,21 @@ def test_rule_on_missing_column_fails_alone(spark):
     assert out[3]["violations"] == 1
 
 
+def test_expression_rules(spark):
+    df = frame(spark, [listing(id="a", latitude=10.0, longitude=5.0), listing(id="b", latitude=1.0), listing(id="c")])
+    rules = [
+        Rule(1, "bronze", "expression", expression="latitude > longitude"),
+        Rule(2, "bronze", "expression", expression="no_such_column > 1"),
+        Rule(3, "bronze", "expression", expression="latitude + 1"),
+        Rule(4, "bronze", "not_null", "id"),
+    ]
+    out = {r["rule_id"]: r for r in quality.evaluate_rules({"bronze": df}, rules).collect()}
+    assert out[1]["violations"] == 2
+    assert out[2]["violations"] is None and "invalid expression" in out[2]["message"]
+    assert out[3]["violations"] is None and "not a condition" in out[3]["message"]
+    assert out[4]["passed"] is True
+
+
 def test_invalid_pattern_fails_alone(spark):
     df = frame(spark, [listing(id="a", phone="1")])
     rules = [Rule(1, "silver", "pattern", "phone", pattern="([0-9"), Rule(2, "silver", "not_null", "id")]
