@@ -250,16 +250,23 @@ def rows_not_in(new: DataFrame, stored: DataFrame) -> DataFrame:
     return new.join(matched, [new[c].eqNullSafe(matched[f"_m_{c}"]) for c in LISTING_COLUMNS], "left_anti")
 
 
-def rewrite_touched_partitions(spark: SparkSession, paths: LayerPaths, new_silver: DataFrame, stage: str) -> None:
-    """Rewrite only the silver state partitions that receive new rows.
+GROUP_COLUMN = "_group"
 
-    The touched partitions' current rows (read with partition pruning) and
-    the new rows are staged, then written back with dynamic partition
-    overwrite, which replaces exactly those partition folders and compacts
-    them; every other partition is left untouched.
+
+def rewrite_touched_partitions(
+    spark: SparkSession, paths: LayerPaths, new_silver: DataFrame, group: str, stage: str
+) -> None:
+    """Rewrite only the silver state partitions that receive rows of ``group``.
+
+    Silver rows carry the group that added them (a column readers of the
+    listing schema do not see). The touched partitions' rows of other groups,
+    read with partition pruning, plus this group's rows are staged and written
+    back with dynamic partition overwrite, which replaces exactly those
+    partition folders; a rerun of the same group gives the same partitions.
     """
+    tagged = new_silver.withColumn(GROUP_COLUMN, F.lit(group))
     if not snapshots.exists(spark, paths.silver):
-        files.write_partitioned(new_silver, paths.silver, "state")
+        files.write_partitioned(tagged, paths.silver, "state")
         return
     # One value per state: a short list used as a partition filter.
     touched = [r[0] for r in new_silver.select("state").distinct().collect()]
@@ -267,10 +274,10 @@ def rewrite_touched_partitions(spark: SparkSession, paths: LayerPaths, new_silve
     keep = F.col("state").isin(*named) if named else F.lit(False)
     if len(named) < len(touched):
         keep = keep | F.col("state").isNull()
-    current = read_silver(spark, paths).where(keep)
-    files.write_partitioned(current.unionByName(new_silver), stage, "state")
+    current = spark.read.parquet(paths.silver).where(keep & (F.col(GROUP_COLUMN) != group))
+    files.write_partitioned(current.unionByName(tagged), stage, "state")
     (
-        files.read_partitioned(spark, stage, LISTING_SCHEMA)
+        spark.read.parquet(stage)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("state")
@@ -278,48 +285,70 @@ def rewrite_touched_partitions(spark: SparkSession, paths: LayerPaths, new_silve
     )
 
 
+def _bronze_groups(spark: SparkSession, paths: LayerPaths) -> list[str]:
+    fs, root = snapshots.filesystem(spark, paths.bronze)
+    if not fs.exists(root):
+        return []
+    return sorted(
+        st.getPath().getName()[len("group="):]
+        for st in fs.listStatus(root)
+        if st.isDirectory() and st.getPath().getName().startswith("group=")
+    )
+
+
+def read_incremental_bronze(spark: SparkSession, paths: LayerPaths, exclude: str | None = None) -> DataFrame | None:
+    """Bronze of an incremental refresh: the rows every group added (optionally leaving one group out)."""
+    groups = [g for g in _bronze_groups(spark, paths) if g != exclude]
+    if not groups:
+        return None
+    return spark.read.schema(LISTING_SCHEMA).parquet(*[f"{paths.bronze}/group={g}" for g in groups])
+
+
 def refresh_increment(
     spark: SparkSession, landing: DataFrame, paths: LayerPaths, max_runs: int = 50
 ) -> list[int]:
     """Process the next group of unprocessed runs (at most ``max_runs``, lowest run ids first).
 
-    New distinct listing rows (see ``rows_not_in``) are appended to bronze, the silver partitions
-    of the states they touch are rewritten, and gold is republished as the
-    previous gold plus the new counts. The processed runs are recorded last,
-    so a failed group is redone whole; a call with nothing pending writes
-    nothing and returns an empty list.
+    The group's new distinct listing rows (see ``rows_not_in``) become its own
+    bronze folder, the silver partitions of the states they touch are
+    rewritten, and gold version ``k + 1`` is published as version ``k`` plus
+    the new counts, ``k`` being the number of groups processed before. The
+    processed runs are recorded last. Every write is keyed by the group, so a
+    group that failed part-way is redone whole by the next call with the same
+    result; a call with nothing pending writes nothing and returns an empty
+    list.
     """
     log = f"{paths.root}/processed_runs"
     run_ids = landing.select("run_id").distinct()
+    done_groups = 0
     if snapshots.exists(spark, log):
-        run_ids = run_ids.join(spark.read.parquet(log), "run_id", "left_anti")
+        processed = spark.read.parquet(log)
+        run_ids = run_ids.join(processed.select("run_id"), "run_id", "left_anti")
+        done_groups = processed.select("group").distinct().count()
     # The group is a short list of run ids, used as a pushed-down filter.
     group = [r[0] for r in run_ids.orderBy("run_id").limit(max_runs).collect()]
     if not group:
         return []
+    tag = f"{group[0]:012d}-{group[-1]:012d}"
     rows = layers.bronze_rows(landing.where(F.col("run_id").isin(group)))
-    if snapshots.exists(spark, paths.bronze):
-        rows = rows_not_in(rows, spark.read.schema(LISTING_SCHEMA).parquet(paths.bronze))
-    tag = f"runs_{group[0]}_{group[-1]}"
-    stage = f"{paths.root}/_staging/{tag}"
-    files.write_parquet(rows, stage + "/bronze")
-    new_rows = spark.read.schema(LISTING_SCHEMA).parquet(stage + "/bronze")
+    stored = read_incremental_bronze(spark, paths, exclude=tag)
+    if stored is not None:
+        rows = rows_not_in(rows, stored)
+    files.write_parquet(rows, f"{paths.bronze}/group={tag}")
+    new_rows = spark.read.schema(LISTING_SCHEMA).parquet(f"{paths.bronze}/group={tag}")
     new_silver = layers.normalize_silver(new_rows)
-    rewrite_touched_partitions(spark, paths, new_silver, stage + "/silver")
-    new_rows.write.mode("append").parquet(paths.bronze)
+    rewrite_touched_partitions(spark, paths, new_silver, tag, f"{paths.root}/_staging/{tag}/silver")
     delta = layers.gold_counts(new_silver)
-    previous = snapshots.latest(spark, paths.gold)
     gold = delta
-    if previous is not None:
+    if done_groups:
+        previous = spark.read.schema(GOLD_SCHEMA).parquet(snapshots.version_path(paths.gold, done_groups))
         gold = (
-            spark.read.schema(GOLD_SCHEMA).parquet(previous)
-            .unionByName(delta)
+            previous.unionByName(delta)
             .groupBy("state", "brewery_type")
             .agg(F.sum("count").cast("long").alias("count"))
         )
-    versions = snapshots.published_versions(spark, paths.gold)
-    files.write_parquet(gold, snapshots.version_path(paths.gold, (versions[-1] + 1) if versions else 1))
-    spark.createDataFrame([(r,) for r in group], "run_id long").write.mode("append").parquet(log)
+    files.write_parquet(gold, snapshots.version_path(paths.gold, done_groups + 1))
+    spark.createDataFrame([(r, tag) for r in group], "run_id long, group string").write.mode("append").parquet(log)
     return group
 
 

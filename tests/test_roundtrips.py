@@ -128,6 +128,7 @@ def test_incremental_refresh_rewrites_only_touched_partitions(spark, scratch):
     assert refresh_increment(spark, landing, paths, max_runs=1) == [2]
     assert sorted(os.listdir(utah)) == before
     assert refresh_increment(spark, landing, paths, max_runs=1) == []
+    assert sorted(read_silver(spark, paths).columns) == sorted(LISTING_SCHEMA.names)
     got = sorted((r["id"], r["state"]) for r in read_silver(spark, paths).collect())
     assert got == [("a", "OHIO"), ("b", "UTAH"), ("c", "OHIO"), ("d", None)]
     gold = {(r["state"]): r["count"] for r in spark.read.parquet(snapshots.latest(spark, paths.gold)).collect()}
@@ -161,3 +162,24 @@ def test_torn_json_line_is_quarantined_as_an_empty_row(spark, scratch):
     quarantine = files.read_csv(spark, paths.quarantine, LISTING_SCHEMA).collect()
     assert len(quarantine) == 1 and all(v is None for v in quarantine[0])
     assert [r["id"] for r in spark.read.parquet(paths.bronze).collect()] == ["a"]
+
+
+def test_incremental_group_redone_after_a_partial_failure(spark, scratch):
+    from refinery.plans.refresh import read_incremental_bronze, read_silver, refresh_increment
+
+    def row(id_, run, state):
+        return listing(id=id_, state=state, brewery_type="micro", run_id=run, landed_at=dt.datetime(2025, 1, run))
+
+    landing = frame(spark, [row("a", 1, "ohio"), row("b", 2, "ohio"), row("c", 2, "utah")])
+    paths = LayerPaths(scratch)
+    refresh_increment(spark, landing, paths, max_runs=1)
+    refresh_increment(spark, landing, paths, max_runs=1)
+    # Forget that the second group finished, as if the job had died before recording it.
+    log = spark.read.parquet(scratch + "/processed_runs").where("run_id = 1")
+    log.write.mode("overwrite").parquet(scratch + "/processed_runs_kept")
+    spark.read.parquet(scratch + "/processed_runs_kept").write.mode("overwrite").parquet(scratch + "/processed_runs")
+    assert refresh_increment(spark, landing, paths, max_runs=1) == [2]
+    assert sorted(r["id"] for r in read_silver(spark, paths).collect()) == ["a", "b", "c"]
+    assert read_incremental_bronze(spark, paths).count() == 3
+    gold = {r["state"]: r["count"] for r in spark.read.parquet(snapshots.latest(spark, paths.gold)).collect()}
+    assert gold == {"OHIO": 2, "UTAH": 1}
