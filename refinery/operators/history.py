@@ -148,31 +148,38 @@ def late_version_rows(landing: DataFrame) -> DataFrame:
     """Rows landing after a newer version of the same id had already landed.
 
     For each row, the greatest ``updated_at`` among rows of its id with a
-    strictly earlier ``landed_at``. Rows are split into hour buckets of
-    ``landed_at``: a small per-(id, bucket) aggregate carries the maximum of
-    earlier buckets, and the within-bucket window only spans one id-hour, so
-    an id with a huge history is spread over many tasks.
+    strictly earlier ``landed_at``. Rows first collapse to one entry per
+    (id, landing time) with its greatest ``updated_at`` (a map-side
+    aggregate). Those entries are split into hour buckets: a per-(id, hour)
+    aggregate carries the maximum of earlier hours, and the window inside a
+    bucket only spans one id-hour of distinct landing times, so an id with a
+    huge history is spread over many tasks. The result joins back to the
+    rows on (id, landing time).
     """
-    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', landed_at)")
-    rows = (
-        landing.where(F.col("id").isNotNull() & F.col("updated_at").isNotNull())
-        .select("id", "run_id", "landed_at", "updated_at")
-        .withColumn("_t", micros)
+    rows = landing.where(F.col("id").isNotNull() & F.col("updated_at").isNotNull()).select(
+        "id", "run_id", "landed_at", "updated_at"
+    )
+    times = (
+        rows.groupBy("id", "landed_at")
+        .agg(F.max("updated_at").alias("_u"))
         .withColumn("_b", F.date_trunc("hour", F.col("landed_at")))
     )
-    within = Window.partitionBy("id", "_b").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_in", F.max("updated_at").over(within))
+    within = Window.partitionBy("id", "_b").orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+    times = times.withColumn("_in", F.max("_u").over(within))
     earlier_buckets = Window.partitionBy("id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     prior = (
-        rows.groupBy("id", "_b")
-        .agg(F.max("updated_at").alias("_bmax"))
+        times.groupBy("id", "_b")
+        .agg(F.max("_u").alias("_bmax"))
         .withColumn("_prior", F.max("_bmax").over(earlier_buckets))
         .select("id", "_b", "_prior")
     )
-    newer = F.greatest(F.col("_in"), F.col("_prior"))
+    newer = (
+        times.join(prior, ["id", "_b"])
+        .select("id", "landed_at", F.greatest("_in", "_prior").alias("newer_updated_at"))
+        .where(F.col("newer_updated_at").isNotNull())
+    )
     return (
-        rows.join(prior, ["id", "_b"])
-        .withColumn("newer_updated_at", newer)
+        rows.join(newer, ["id", "landed_at"])
         .where(F.col("newer_updated_at") > F.col("updated_at"))
         .select("id", "run_id", "landed_at", "updated_at", "newer_updated_at")
     )
