@@ -200,6 +200,29 @@ def silver_partition_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 SILVER_PARTITION_ROUNDTRIP_SQL = SILVER_REFRESH_SQL
 
 
+def partition_sizes(spark: SparkSession, silver_path: str) -> DataFrame:
+    """Rows, files and bytes of each state partition of a stored silver table, from file metadata."""
+    files_read = files.read_partitioned(spark, silver_path, LISTING_SCHEMA).select(
+        "state", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_size")
+    )
+    per_file = files_read.groupBy("state", "_file").agg(
+        F.count(F.lit(1)).alias("_rows"), F.max("_size").alias("_size")
+    )
+    return per_file.groupBy("state").agg(
+        F.sum("_rows").cast("long").alias("rows"),
+        F.count(F.lit(1)).cast("long").alias("files"),
+        F.sum("_size").cast("long").alias("bytes"),
+    )
+
+
+def silver_partition_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store silver partitioned by state and report each partition's rows, files and bytes."""
+    paths = LayerPaths(new_work_dir(spark, "silver_partition_sizes"))
+    silver = layers.silver_from_landing(tables.landing_listings(spark, base_dir))
+    files.write_partitioned(silver, paths.silver, "state")
+    return partition_sizes(spark, paths.silver)
+
+
 # --- current listing table -------------------------------------------------
 
 _CURRENT_STORED = T.StructType(

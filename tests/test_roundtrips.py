@@ -183,3 +183,24 @@ def test_incremental_group_redone_after_a_partial_failure(spark, scratch):
     assert read_incremental_bronze(spark, paths).count() == 3
     gold = {r["state"]: r["count"] for r in spark.read.parquet(snapshots.latest(spark, paths.gold)).collect()}
     assert gold == {"OHIO": 2, "UTAH": 1}
+
+
+def test_partition_sizes_match_the_written_folders(spark, scratch):
+    import os
+
+    from refinery.plans.refresh import partition_sizes
+
+    rows = [listing(id=str(i), state=s)[:16] for i, s in enumerate(["A", "A", "B", None, "A"])]
+    files.write_partitioned(spark.createDataFrame(rows, LISTING_SCHEMA), scratch + "/s", "state")
+    got = {r["state"]: (r["rows"], r["files"], r["bytes"]) for r in partition_sizes(spark, scratch + "/s").collect()}
+    expected = {}
+    for folder in os.listdir(scratch + "/s"):
+        if not folder.startswith("state="):
+            continue
+        parts = [os.path.join(scratch, "s", folder, f) for f in os.listdir(os.path.join(scratch, "s", folder)) if f.endswith(".parquet")]
+        state = folder[len("state="):]
+        key = None if state == "__HIVE_DEFAULT_PARTITION__" else state
+        n = spark.read.parquet(*parts).count()
+        expected[key] = (n, len(parts), sum(os.path.getsize(p) for p in parts))
+    assert got == expected
+    assert got["A"][0] == 3
