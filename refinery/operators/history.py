@@ -18,6 +18,7 @@ from refinery.functions.columns import (
     longitude_out_of_range,
 )
 from refinery.operators.layers import gold_counts, normalize_silver
+from refinery.operators.sequence import sequence_within
 from refinery.schema import LISTING_COLUMNS
 
 
@@ -185,6 +186,41 @@ def late_version_rows(landing: DataFrame) -> DataFrame:
     )
 
 
+FIELD_COLUMNS = tuple(c for c in LISTING_COLUMNS if c != "id")
+
+
+def listing_field_changes(landing: DataFrame) -> DataFrame:
+    """Per listing id, the fields that differ between consecutive versions, with old and new values.
+
+    Versions are the distinct listing rows of an id (as in ``listing_versions``),
+    ordered by first landing, then by their text. Each version is numbered
+    within its id (per-day offsets plus a per-day window, so a long history
+    is spread over many tasks) and joined to its predecessor by number.
+    Values are compared NULL-safe and shown as text.
+    """
+    versions = listing_versions(landing).select(*LISTING_COLUMNS, F.col("first_landed_at").alias("changed_at"))
+    text_order = [F.col(c).cast("string").asc_nulls_first() for c in FIELD_COLUMNS]
+    indexed = sequence_within(versions, "id", ["changed_at", *text_order], F.to_date("changed_at"))
+    previous = indexed.select(
+        "id", (F.col("idx") + 1).alias("idx"), *[F.col(c).alias(f"_old_{c}") for c in FIELD_COLUMNS]
+    )
+    pairs = indexed.join(previous, ["id", "idx"])
+    changes = F.array(
+        *[
+            F.when(
+                ~F.col(c).eqNullSafe(F.col(f"_old_{c}")),
+                F.struct(
+                    F.lit(c).alias("field_name"),
+                    F.col(f"_old_{c}").cast("string").alias("old_value"),
+                    F.col(c).cast("string").alias("new_value"),
+                ),
+            )
+            for c in FIELD_COLUMNS
+        ]
+    )
+    return pairs.select("id", "changed_at", F.inline(F.array_compact(changes)))
+
+
 def gold_by_run(landing: DataFrame, run: str = "run_id") -> DataFrame:
     """The gold table of each run computed from that run's landing alone."""
     bronze = landing.where(F.col("id").isNotNull()).select(run, *LISTING_COLUMNS).distinct()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from refinery.functions import json as J
 from refinery.functions.columns import count_where, safe_percentage
+from refinery.operators.sequence import sequence_within
 
 _EMPTY_MAP = "cast(map() as map<string,variant>)"
 
@@ -197,28 +198,6 @@ def daily_trend(summaries: DataFrame) -> DataFrame:
     )
 
 
-def sequence_within(df: DataFrame, group: str | list[str], order: list[str], bucket: Column) -> DataFrame:
-    """Adds ``idx``, the 1-based position of each row within its group in ``order``.
-
-    ``bucket`` must be monotone in ``order`` (such as the day of a time).
-    Offsets come from a running sum over per-bucket counts (one row per
-    bucket), and positions within a bucket from a window over that bucket
-    only, so a large group is spread over many tasks.
-    """
-    keys = [group] if isinstance(group, str) else list(group)
-    with_bucket = df.withColumn("_bucket", bucket)
-    counts = with_bucket.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    return (
-        with_bucket.withColumn("_rn", F.row_number().over(within))
-        .join(offsets, [*keys, "_bucket"])
-        .withColumn("idx", F.col("_offset") + F.col("_rn"))
-        .drop("_bucket", "_rn", "_offset")
-    )
-
-
 def url_validity_anomalies(summaries: DataFrame, history: int = 7, threshold: float = 3.0) -> DataFrame:
     """Summaries whose URL validity is more than ``threshold`` sample deviations from the previous ``history``.
 

@@ -180,3 +180,8 @@ j AS (
 SELECT run_id, previous_run_id, sum(d) / 2 AS tv_distance FROM j
 GROUP BY run_id, previous_run_id HAVING bool_or(has_cur) AND bool_or(has_prev)
 """
+
+
+def listing_field_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields that changed between consecutive versions of every listing, with old and new values."""
+    return history.listing_field_changes(tables.landing_table(spark, base_dir))

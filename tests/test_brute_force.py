@@ -173,3 +173,60 @@ def test_check_failure_streaks(spark, scale):
                 streak = []
     got = {tuple(r) for r in reports.check_failure_streaks(spark, base).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_listing_field_changes(spark, scale):
+    import os
+
+    from refinery.plans import history
+    from refinery.plans.sql import LISTING_SELECT
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    cols, versions = duck_rows(
+        f"SELECT {LISTING_SELECT}, min(landed_at) AS first FROM brewery_landing WHERE id IS NOT NULL GROUP BY {LISTING_SELECT}",
+        base,
+    )
+    fields = [c for c in cols[:16] if c != "id"]
+
+    def text(v):
+        if v is None:
+            return None
+        if isinstance(v, float):
+            return "NaN" if math.isnan(v) else repr(v)
+        return v
+
+    def same(a, b):
+        if isinstance(a, float) and isinstance(b, float):
+            return a == b or (math.isnan(a) and math.isnan(b))
+        return a == b
+
+    by_id = {}
+    for row in versions:
+        by_id.setdefault(row[0], []).append(row)
+    expected = set()
+    for id_, rows in by_id.items():
+        # Order by first landing, then by the fields as text with NULL first, as the query does.
+        got_rows = rows
+        keyed = []
+        for r in got_rows:
+            spark_text = [None if v is None else str(v) for v in r[1:16]]
+            keyed.append(((r[16],) + tuple((t is not None, t or "") for t in spark_text), r))
+        ordered = [r for _, r in sorted(keyed, key=lambda x: x[0])]
+        for prev, cur in zip(ordered, ordered[1:]):
+            for i, f in enumerate(fields, start=1):
+                if not same(prev[i], cur[i]):
+                    expected.add((id_, cur[16], f, text(prev[i]), text(cur[i])))
+
+    def norm(r):
+        def t(v):
+            if v is None:
+                return None
+            try:
+                return text(float(v)) if r["field_name"] in ("longitude", "latitude") else v
+            except ValueError:
+                return v
+        return (r["id"], r["changed_at"], r["field_name"], t(r["old_value"]), t(r["new_value"]))
+
+    got = {norm(r) for r in history.listing_field_changes(spark, base).collect()}
+    assert got == expected
