@@ -200,3 +200,29 @@ FROM names LEFT JOIN counted USING (key_name)
 REJECTED_CRAWLS_SQL = CRAWL_CTE + """
 SELECT fetch_id, run_id, end_page AS page, outcome AS reason FROM crawls WHERE outcome IN ('http_error', 'bad_payload')
 """
+
+
+def fetch_pacing_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per crawl: request gaps and retry delays, to tune timeouts and rate limits."""
+    return api.fetch_pacing(tables.api_pages(spark, base_dir))
+
+
+FETCH_PACING_PROFILE_SQL = """
+WITH g AS (
+  SELECT fetch_id, run_id, requested_at,
+         epoch_us(requested_at) - epoch_us(lag(requested_at) OVER (PARTITION BY fetch_id ORDER BY requested_at, page_id)) AS gap_us
+  FROM api_pages
+),
+r AS (
+  SELECT fetch_id,
+         epoch_us(requested_at) - epoch_us(lag(requested_at) OVER (PARTITION BY fetch_id, page ORDER BY requested_at, page_id)) AS delay_us
+  FROM api_pages
+),
+rs AS (SELECT fetch_id, CAST(count(delay_us) AS BIGINT) AS retries, avg(delay_us) / 1e6 AS mean_retry_delay_seconds FROM r GROUP BY fetch_id)
+SELECT g.fetch_id, max(run_id) AS run_id, CAST(count(*) AS BIGINT) AS requests,
+       (epoch_us(max(requested_at)) - epoch_us(min(requested_at))) / 1e6 AS elapsed_seconds,
+       avg(gap_us) / 1e6 AS mean_gap_seconds, max(gap_us) / 1e6 AS max_gap_seconds,
+       any_value(rs.retries) AS retries, any_value(rs.mean_retry_delay_seconds) AS mean_retry_delay_seconds
+FROM g JOIN rs USING (fetch_id)
+GROUP BY g.fetch_id
+"""

@@ -34,15 +34,15 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return (2, "nan")
-        return (3, round(v, 6))
+        return (3, round(v, 4), v)
     if isinstance(v, int):
-        return (3, float(v))
+        return (3, float(v), float(v))
     if isinstance(v, dt.datetime):
         return (4, v.isoformat())
     if isinstance(v, dt.date):
         return (4, v.isoformat())
     if hasattr(v, "__float__") and not isinstance(v, str):
-        return (3, round(float(v), 6))
+        return (3, round(float(v), 4), float(v))
     return (5, str(v))
 
 
@@ -61,7 +61,7 @@ def assert_same_rows(spark_df, sql: str, base_dir: str, rel_tol: float = 1e-9) -
     for x, y in zip(a, b):
         for u, v in zip(x, y):
             if u[0] == 3 and v[0] == 3:
-                assert math.isclose(u[1], v[1], rel_tol=rel_tol, abs_tol=1e-6), (x, y)
+                assert math.isclose(u[2], v[2], rel_tol=rel_tol, abs_tol=1e-9), (x, y)
             else:
                 assert u == v, (x, y)
     return len(a)
