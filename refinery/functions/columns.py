@@ -9,6 +9,7 @@ from refinery.schema import ACCEPTED_TYPES, LATITUDE_BOUNDS, LONGITUDE_BOUNDS, U
 
 
 def col(c: str | Column) -> Column:
+    """A column given by name or already as a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 

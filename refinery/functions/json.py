@@ -66,11 +66,6 @@ def is_boolean(v: str | Column) -> Column:
     return F.coalesce(variant_type(v) == "BOOLEAN", F.lit(False))
 
 
-def is_nested(v: str | Column) -> Column:
-    t = variant_type(v)
-    return F.coalesce(t.startswith("OBJECT") | t.startswith("ARRAY"), F.lit(False))
-
-
 def text_value(v: str | Column) -> Column:
     """A scalar as text: strings unchanged, numbers and booleans as their JSON text; NULL otherwise."""
     v = col(v)

@@ -132,12 +132,6 @@ def rejected_crawls(spark: SparkSession, base_dir: str) -> DataFrame:
     return api.rejected_crawls(tables.api_pages(spark, base_dir))
 
 
-def accepted_records(pages: DataFrame) -> DataFrame:
-    return api.landing_records(pages)
-
-
-
-
 def typed_field_sql(c: str) -> str:
     t = f"json_type(r, '$.\"{c}\"')"
     if c in ("longitude", "latitude"):

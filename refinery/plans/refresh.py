@@ -24,6 +24,8 @@ from refinery.sources import files, snapshots
 
 @dataclass(frozen=True)
 class LayerPaths:
+    """Where one deployment keeps its layers, checkpoints and reports, below ``root``."""
+
     root: str
 
     @property
@@ -105,6 +107,7 @@ def refresh_silver(spark: SparkSession, paths: LayerPaths) -> None:
 
 
 def read_silver(spark: SparkSession, paths: LayerPaths) -> DataFrame:
+    """Stored silver read by its schema (state values come back exactly as written)."""
     return files.read_partitioned(spark, paths.silver, LISTING_SCHEMA)
 
 
@@ -114,6 +117,7 @@ def refresh_gold(spark: SparkSession, paths: LayerPaths) -> None:
 
 
 def read_gold(spark: SparkSession, paths: LayerPaths) -> DataFrame:
+    """Stored gold."""
     return spark.read.schema(GOLD_SCHEMA).parquet(paths.gold)
 
 

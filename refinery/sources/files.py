@@ -48,10 +48,12 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a CSV folder written by ``write_csv``; values with line breaks come back whole."""
     return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
+    """Replace a Parquet folder."""
     df.write.mode("overwrite").parquet(path)
 
 

@@ -31,6 +31,8 @@ from refinery.sources import files, snapshots
 
 @dataclass(frozen=True)
 class StreamPaths:
+    """Where the streaming jobs keep their checkpoints and published outputs, below ``root``."""
+
     root: str
 
     def checkpoint(self, job: str) -> str:

@@ -6,6 +6,7 @@ from refinery.schema import LISTING_COLUMNS
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """The input table ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
