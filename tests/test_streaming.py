@@ -33,6 +33,7 @@ def run_waves(spark, scratch, start):
         streams.await_all(start(spark, source, paths))
     # A restart with no new files changes nothing.
     streams.await_all(start(spark, source, paths))
+    assert not spark.streams.active
     return paths
 
 
