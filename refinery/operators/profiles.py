@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from refinery.functions.columns import (
     count_where,
+    has_web_scheme,
+    web_host,
     latitude_out_of_range,
     longitude_out_of_range,
     safe_percentage,
@@ -114,3 +116,38 @@ def spelling_variants(df: DataFrame, column: str = "state") -> DataFrame:
         .where(F.col("spellings") >= 2)
         .select("canonical_state", "raw_state", "rows")
     )
+
+
+def website_host_profile(df: DataFrame, column: str = "website_url") -> DataFrame:
+    """Per website host (lower-cased, without scheme, ``www.`` or path): listings and rows with a bad scheme."""
+    host = web_host(column)
+    return (
+        df.select(host.alias("host"), has_web_scheme(column).alias("_ok"))
+        .where(F.length("host") > 0)
+        .groupBy("host")
+        .agg(F.count(F.lit(1)).cast("long").alias("listings"), count_where(~F.col("_ok")).alias("invalid_scheme_rows"))
+        .withColumn("invalid_percentage", safe_percentage("invalid_scheme_rows", "listings"))
+    )
+
+
+def coordinate_repairs(df: DataFrame, scale: float = 1e6) -> DataFrame:
+    """Out-of-range coordinates that become valid when swapped, or else when divided by ``scale``."""
+    lat, lon = F.col("latitude"), F.col("longitude")
+
+    def valid(la, lo):
+        return la.between(-90.0, 90.0) & lo.between(-180.0, 180.0)
+
+    usable = lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon)
+    swap_ok = valid(lon, lat)
+    scale_ok = valid(lat / scale, lon / scale)
+    repair = F.when(swap_ok, F.lit("swap")).when(scale_ok, F.lit("scale"))
+    return (
+        df.where(usable & ~valid(lat, lon))
+        .select("id", "latitude", "longitude", repair.alias("repair"))
+        .where(F.col("repair").isNotNull())
+        .select(
+            "id", "latitude", "longitude", "repair",
+            F.when(F.col("repair") == "swap", lon).otherwise(lat / scale).alias("repaired_latitude"),
+            F.when(F.col("repair") == "swap", lat).otherwise(lon / scale).alias("repaired_longitude"),
+        )
+    )

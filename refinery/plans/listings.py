@@ -282,3 +282,42 @@ def approx_coordinate_medians(spark: SparkSession, base_dir: str) -> DataFrame:
 def listing_duplicate_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silver ids linked transitively by a shared phone number or website host."""
     return clusters.duplicate_clusters(silver(spark, base_dir))
+
+
+def website_host_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listing counts and bad-scheme shares per website host in silver, to find sources of bad addresses."""
+    return profiles.website_host_profile(silver(spark, base_dir))
+
+
+WEBSITE_HOST_PROFILE_SQL = LAYERS_CTE + """
+, hosts AS (
+  SELECT regexp_replace(regexp_replace(regexp_replace(lower(website_url), '^https?://', ''), '^www\\.', ''), '[/?#].*$', '') AS host,
+         coalesce(starts_with(website_url, 'http://') OR starts_with(website_url, 'https://'), false) AS ok
+  FROM silver
+)
+SELECT host, CAST(count(*) AS BIGINT) AS listings, CAST(count(*) FILTER (WHERE NOT ok) AS BIGINT) AS invalid_scheme_rows,
+       CAST(count(*) FILTER (WHERE NOT ok) AS DOUBLE) / count(*) * 100 AS invalid_percentage
+FROM hosts WHERE length(host) > 0 GROUP BY host
+"""
+
+
+def coordinate_repair_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bronze listings whose out-of-range coordinates look swapped or scaled by 10^6, with the repaired values."""
+    _, bronze, _, _ = _layers(spark, base_dir)
+    return profiles.coordinate_repairs(bronze)
+
+
+COORDINATE_REPAIR_CANDIDATES_SQL = LAYERS_CTE + """
+, c AS (
+  SELECT id, latitude, longitude,
+         CASE WHEN longitude BETWEEN -90 AND 90 AND latitude BETWEEN -180 AND 180 THEN 'swap'
+              WHEN latitude / 1e6 BETWEEN -90 AND 90 AND longitude / 1e6 BETWEEN -180 AND 180 THEN 'scale' END AS repair
+  FROM bronze
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+    AND NOT (latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)
+)
+SELECT id, latitude, longitude, repair,
+       CASE WHEN repair = 'swap' THEN longitude ELSE latitude / 1e6 END AS repaired_latitude,
+       CASE WHEN repair = 'swap' THEN latitude ELSE longitude / 1e6 END AS repaired_longitude
+FROM c WHERE repair IS NOT NULL
+"""
