@@ -37,3 +37,31 @@ def test_state_breakdown_totals_include_null_state(spark):
 def test_state_totals_drop_null_state(spark):
     rows = [("A", "micro", 2), (None, "micro", 1)]
     assert [tuple(r) for r in analytics.state_totals(gold_frame(spark, rows)).collect()] == [("A", 2)]
+
+
+def test_coordinate_repairs(spark):
+    import math
+
+    from refinery.operators.profiles import coordinate_repairs
+    from tests.test_layers import frame, listing
+
+    rows = [
+        listing(id="swapped", latitude=-120.5, longitude=45.0),
+        listing(id="scaled", latitude=45123456.0, longitude=-120654321.0),
+        listing(id="fine", latitude=45.0, longitude=-120.0),
+        listing(id="nan", latitude=float("nan"), longitude=500.0),
+        listing(id="hopeless", latitude=1e12, longitude=1e12),
+    ]
+    got = {r["id"]: r for r in coordinate_repairs(frame(spark, rows)).collect()}
+    assert set(got) == {"swapped", "scaled"}
+    assert (got["swapped"]["repair"], got["swapped"]["repaired_latitude"], got["swapped"]["repaired_longitude"]) == ("swap", 45.0, -120.5)
+    assert got["scaled"]["repair"] == "scale" and math.isclose(got["scaled"]["repaired_latitude"], 45.123456)
+
+
+def test_website_host_profile(spark):
+    from refinery.operators.profiles import website_host_profile
+    from tests.test_layers import frame, listing
+
+    urls = ["https://www.Shop.example/a", "HTTP://shop.example?x", "shop.example", "https://other.example#f", "", None, "http://"]
+    got = {r["host"]: tuple(r)[1:] for r in website_host_profile(frame(spark, [listing(id=str(i), website_url=u) for i, u in enumerate(urls)])).collect()}
+    assert got == {"shop.example": (3, 2, 2 / 3 * 100), "other.example": (1, 0, 0.0)}
