@@ -59,6 +59,27 @@ def quarantine_by_run(landing: DataFrame, run: str = "run_id") -> DataFrame:
     ).withColumn("quarantined_percentage", safe_percentage("quarantined_rows", "landing_rows"))
 
 
+def landing_delay_profile(landing: DataFrame, late_after_days: int = 7) -> DataFrame:
+    """Per run, over rows with an ``updated_at``: how long after the source update they landed.
+
+    Delays are in seconds; ``late_rows`` counts rows landing more than
+    ``late_after_days`` days after their update.
+    """
+    delay = F.expr("timestampdiff(MICROSECOND, updated_at, landed_at)") / 1e6
+    return (
+        landing.where(F.col("updated_at").isNotNull())
+        .select("run_id", delay.alias("_d"))
+        .groupBy("run_id")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("rows"),
+            F.min("_d").alias("min_delay_seconds"),
+            F.avg("_d").alias("mean_delay_seconds"),
+            F.max("_d").alias("max_delay_seconds"),
+            count_where(F.col("_d") > late_after_days * 86400).alias("late_rows"),
+        )
+    )
+
+
 def run_quality_profile(landing: DataFrame, run: str = "run_id") -> DataFrame:
     """Per run, over rows with an id: invalid URLs and types, NULL names, bad coordinates, repeated ids."""
     flags = {

@@ -185,3 +185,17 @@ GROUP BY run_id, previous_run_id HAVING bool_or(has_cur) AND bool_or(has_prev)
 def listing_field_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fields that changed between consecutive versions of every listing, with old and new values."""
     return history.listing_field_changes(tables.landing_table(spark, base_dir))
+
+
+def landing_delay_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landing run: how long after their source update rows land, and how many land over a week late."""
+    return history.landing_delay_profile(tables.landing_table(spark, base_dir))
+
+
+LANDING_DELAY_PROFILE_SQL = """
+SELECT run_id, CAST(count(*) AS BIGINT) AS rows,
+       min(d) AS min_delay_seconds, avg(d) AS mean_delay_seconds, max(d) AS max_delay_seconds,
+       CAST(count(*) FILTER (WHERE d > 7 * 86400) AS BIGINT) AS late_rows
+FROM (SELECT run_id, (epoch_us(landed_at) - epoch_us(updated_at)) / 1e6 AS d FROM brewery_landing WHERE updated_at IS NOT NULL)
+GROUP BY run_id
+"""
