@@ -151,3 +151,27 @@ def coordinate_repairs(df: DataFrame, scale: float = 1e6) -> DataFrame:
             F.when(F.col("repair") == "swap", lat).otherwise(lon / scale).alias("repaired_longitude"),
         )
     )
+
+
+def name_spelling_variants(df: DataFrame, column: str = "name", group: str = "state") -> DataFrame:
+    """Names of one state that are equal up to inner spacing, case and accents, when spelled in several ways.
+
+    Names are compared under Spark's case- and accent-insensitive Unicode
+    collation after runs of white space are collapsed, so 'CAFÉ  ROUGE' and
+    'CAFE ROUGE' (or 'STRAßE' and 'STRASSE') fall together. Spellings are
+    counted per (state, name) first; the window then runs over that
+    aggregate, one row per spelling.
+    """
+    spellings = (
+        df.where(F.col(column).isNotNull())
+        .groupBy(group, F.col(column).alias("name"))
+        .agg(F.count(F.lit(1)).cast("long").alias("listings"))
+        .withColumn("_key", F.collate(F.regexp_replace("name", "\\s+", " "), "UNICODE_CI_AI"))
+    )
+    same = Window.partitionBy(group, "_key")
+    return (
+        spellings.withColumn("_n", F.count(F.lit(1)).over(same))
+        .withColumn("name_group", F.min("name").over(same))
+        .where(F.col("_n") >= 2)
+        .select(group, "name_group", "name", "listings")
+    )

@@ -321,3 +321,8 @@ SELECT id, latitude, longitude, repair,
        CASE WHEN repair = 'swap' THEN latitude ELSE longitude / 1e6 END AS repaired_longitude
 FROM c WHERE repair IS NOT NULL
 """
+
+
+def name_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver names within a state that differ only in inner spacing, case or accents."""
+    return profiles.name_spelling_variants(silver(spark, base_dir))

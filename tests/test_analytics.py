@@ -65,3 +65,16 @@ def test_website_host_profile(spark):
     urls = ["https://www.Shop.example/a", "HTTP://shop.example?x", "shop.example", "https://other.example#f", "", None, "http://"]
     got = {r["host"]: tuple(r)[1:] for r in website_host_profile(frame(spark, [listing(id=str(i), website_url=u) for i, u in enumerate(urls)])).collect()}
     assert got == {"shop.example": (3, 2, 2 / 3 * 100), "other.example": (1, 0, 0.0)}
+
+
+def test_name_spelling_variants(spark):
+    from refinery.operators.profiles import name_spelling_variants
+    from tests.test_layers import frame, listing
+
+    names = ["CAFÉ  ROUGE", "CAFE ROUGE", "Café Rouge", "STRAßE", "STRASSE", "STRASSE", "ALONE", None]
+    rows = [listing(id=str(i), name=n, state="S") for i, n in enumerate(names)] + [listing(id="x", name="CAFE ROUGE", state="T")]
+    got = sorted(tuple(r) for r in name_spelling_variants(frame(spark, rows)).collect())
+    assert got == [
+        ("S", "CAFE ROUGE", "CAFE ROUGE", 1), ("S", "CAFE ROUGE", "CAFÉ  ROUGE", 1), ("S", "CAFE ROUGE", "Café Rouge", 1),
+        ("S", "STRASSE", "STRASSE", 2), ("S", "STRASSE", "STRAßE", 1),
+    ]

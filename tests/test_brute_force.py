@@ -230,3 +230,27 @@ def test_listing_field_changes(spark, scale):
 
     got = {norm(r) for r in history.listing_field_changes(spark, base).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_name_spelling_variants(spark, scale):
+    import os
+    import unicodedata
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    silver = listings.silver(spark, base).where("name is not null").groupBy("state", "name").count().collect()
+
+    def fold(name):
+        # Spacing collapsed, accents stripped, case folded: what the collation ignores for these names.
+        name = unicodedata.normalize("NFKD", re.sub(r"\s+", " ", name))
+        return "".join(ch for ch in name if not unicodedata.combining(ch)).casefold().replace("æ", "ae")
+
+    groups = {}
+    for r in silver:
+        groups.setdefault((r["state"], fold(r["name"])), []).append((r["name"], r["count"]))
+    expected = set()
+    for (state, _), members in groups.items():
+        if len(members) >= 2:
+            first = min((m[0] for m in members), key=lambda s: s.encode())
+            expected |= {(state, first, name, count) for name, count in members}
+    assert {tuple(r) for r in listings.name_spelling_variants(spark, base).collect()} == expected
