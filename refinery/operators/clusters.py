@@ -11,7 +11,7 @@ checkpointed every round to keep the plan short.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from refinery.functions.columns import digits_only, web_host
@@ -67,3 +67,47 @@ def duplicate_clusters(listings: DataFrame) -> DataFrame:
         labels.join(sizes.where(F.col("cluster_size") >= 2), "label")
         .select("id", F.col("label").alias("cluster_id"), "cluster_size")
     )
+
+
+def name_keys(listings: DataFrame) -> DataFrame:
+    """(id, key) pairs 'name:<state>|<spelling>' where spellings equal up to spacing, case and accents
+    share the group's smallest spelling (per state; the window runs over one row per spelling)."""
+    spellings = (
+        listings.where(F.col("id").isNotNull() & F.col("name").isNotNull())
+        .select("state", "name")
+        .distinct()
+        .withColumn("_key", F.collate(F.regexp_replace("name", "\\s+", " "), "UNICODE_CI_AI"))
+        .withColumn("_first", F.min("name").over(Window.partitionBy("state", "_key")))
+        .select(F.col("state").alias("_state"), F.col("name").alias("_name"), "_first")
+    )
+    named = listings.where(F.col("id").isNotNull() & F.col("name").isNotNull()).select("id", "state", "name")
+    keyed = named.join(
+        spellings, F.col("state").eqNullSafe(F.col("_state")) & (F.col("name") == F.col("_name"))
+    )
+    key = F.concat(F.lit("name:"), F.coalesce(F.col("state"), F.lit("")), F.lit("|"), F.col("_first"))
+    return keyed.select("id", key.alias("key")).distinct()
+
+
+def identity_groups(listings: DataFrame) -> DataFrame:
+    """Ids linked transitively by a shared phone, website host or name variant within a state.
+
+    One row per id in a group of at least two ids: the group's smallest id,
+    its size, and the kinds of key ('host', 'name', 'phone') that link at
+    least two of its ids.
+    """
+    pairs = contact_keys(listings).unionByName(name_keys(listings))
+    labels, _ = connected_components(pairs)
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("group_size"))
+    shared = (
+        pairs.join(labels, "id")
+        .groupBy("label", "key")
+        .agg(F.count(F.lit(1)).alias("_ids"))
+        .where(F.col("_ids") >= 2)
+        .groupBy("label")
+        .agg(F.sort_array(F.collect_set(F.substring_index("key", ":", 1))).alias("signals"))
+    )
+    return (
+        labels.join(sizes.where(F.col("group_size") >= 2), "label")
+        .join(shared, "label")
+        .select("id", F.col("label").alias("group_id"), "group_size", "signals")
+    )

@@ -326,3 +326,8 @@ FROM c WHERE repair IS NOT NULL
 def name_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silver names within a state that differ only in inner spacing, case or accents."""
     return profiles.name_spelling_variants(silver(spark, base_dir))
+
+
+def listing_identity_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver ids linked by a shared phone, website host or name variant, with the linking signals."""
+    return clusters.identity_groups(silver(spark, base_dir))

@@ -254,3 +254,60 @@ def test_name_spelling_variants(spark, scale):
             first = min((m[0] for m in members), key=lambda s: s.encode())
             expected |= {(state, first, name, count) for name, count in members}
     assert {tuple(r) for r in listings.name_spelling_variants(spark, base).collect()} == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_listing_identity_groups(spark, scale):
+    import os
+    import unicodedata
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    rows = listings.silver(spark, base).select("id", "name", "state", "phone", "website_url").collect()
+
+    def fold(name):
+        name = unicodedata.normalize("NFKD", re.sub(r"\s+", " ", name))
+        return "".join(ch for ch in name if not unicodedata.combining(ch)).casefold().replace("æ", "ae")
+
+    key_ids = {}
+    for r in rows:
+        keys = []
+        if r["phone"] is not None:
+            digits = re.sub(r"[^0-9]", "", r["phone"])
+            if len(digits) >= 7:
+                keys.append(("phone", digits))
+        if r["website_url"] is not None:
+            host = re.split(r"[/?#]", re.sub(r"^www\.", "", re.sub(r"^https?://", "", r["website_url"].lower())))[0]
+            if host:
+                keys.append(("host", host))
+        if r["name"] is not None:
+            keys.append(("name", r["state"], fold(r["name"])))
+        for k in keys:
+            key_ids.setdefault(k, set()).add(r["id"])
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for ids in key_ids.values():
+        ids = sorted(ids)
+        for other in ids[1:]:
+            a, b = find(ids[0]), find(other)
+            if a != b:
+                parent[a] = b
+    members = {}
+    for ids in key_ids.values():
+        for i in ids:
+            members.setdefault(find(i), set()).add(i)
+    signals = {}
+    for k, ids in key_ids.items():
+        if len(ids) >= 2:
+            signals.setdefault(find(next(iter(ids))), set()).add(k[0])
+    expected = set()
+    for root, ids in members.items():
+        if len(ids) >= 2:
+            first = min(ids, key=lambda s: s.encode())
+            expected |= {(i, first, len(ids), tuple(sorted(signals[root]))) for i in ids}
+    got = {(r["id"], r["group_id"], r["group_size"], tuple(r["signals"])) for r in listings.listing_identity_groups(spark, base).collect()}
+    assert got == expected

@@ -73,3 +73,15 @@ def test_long_chain_converges_in_few_rounds(spark):
     assert {r["label"] for r in labels.collect()} == {"n000"}
     assert labels.count() == n
     assert rounds <= 12
+
+
+def test_identity_groups_report_their_signals(spark):
+    rows = [
+        listing(id="a", name="CAFÉ ROUGE", state="S", phone="555-123-4567"),
+        listing(id="b", name="CAFE  ROUGE", state="S"),
+        listing(id="c", name="OTHER", state="S", phone="(555) 1234567"),
+        listing(id="d", name="CAFE ROUGE", state="T"),
+        listing(id="e", name="LONE", state="S", website_url="https://lone.example"),
+    ]
+    got = {r["id"]: (r["group_id"], r["group_size"], list(r["signals"])) for r in clusters.identity_groups(frame(spark, rows)).collect()}
+    assert got == {"a": ("a", 3, ["name", "phone"]), "b": ("a", 3, ["name", "phone"]), "c": ("a", 3, ["name", "phone"])}
