@@ -64,3 +64,33 @@ def silver_from_landing(landing: DataFrame) -> DataFrame:
 
 def gold_from_landing(landing: DataFrame) -> DataFrame:
     return gold_counts(silver_from_landing(landing))
+
+
+def quarantine_recovery(landing: DataFrame, key: str = "id") -> DataFrame:
+    """Quarantined listings whose other fields match listings that carry an id.
+
+    Both sides are reduced to distinct listings first (repeats and blank rows
+    collapse in map-side aggregates), then joined NULL-safe on the fifteen
+    other fields. ``recovered_id`` is set only when exactly one id matches.
+    """
+    fields = [c for c in LISTING_COLUMNS if c != key]
+    rejects = (
+        landing.where(F.col(key).isNull())
+        .groupBy(*fields)
+        .agg(F.count(F.lit(1)).cast("long").alias("quarantined_rows"))
+    )
+    candidates = (
+        landing.where(F.col(key).isNotNull())
+        .groupBy(*[F.col(c).alias(f"_c_{c}") for c in fields])
+        .agg(
+            F.count_distinct(key).cast("long").alias("candidate_ids"),
+            F.min(key).alias("_first"),
+        )
+    )
+    cond = [F.col(c).eqNullSafe(F.col(f"_c_{c}")) for c in fields]
+    return rejects.join(candidates, cond).select(
+        *fields,
+        "quarantined_rows",
+        "candidate_ids",
+        F.when(F.col("candidate_ids") == 1, F.col("_first")).alias("recovered_id"),
+    )

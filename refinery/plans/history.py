@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from refinery import tables
-from refinery.operators import history
+from refinery.operators import history, layers
 from refinery.plans.sql import LISTING_SELECT
 from refinery.schema import LISTING_COLUMNS
 
@@ -199,3 +199,24 @@ SELECT run_id, CAST(count(*) AS BIGINT) AS rows,
 FROM (SELECT run_id, (epoch_us(landed_at) - epoch_us(updated_at)) / 1e6 AS d FROM brewery_landing WHERE updated_at IS NOT NULL)
 GROUP BY run_id
 """
+
+
+def quarantine_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantined listings whose id can be recovered from an otherwise identical listing that has one."""
+    return layers.quarantine_recovery(tables.landing_table(spark, base_dir))
+
+
+_FIELDS = [c for c in LISTING_COLUMNS if c != "id"]
+QUARANTINE_RECOVERY_SQL = f"""
+WITH rejects AS (
+  SELECT {", ".join(_FIELDS)}, CAST(count(*) AS BIGINT) AS quarantined_rows
+  FROM brewery_landing WHERE id IS NULL GROUP BY ALL
+),
+candidates AS (
+  SELECT {", ".join(_FIELDS)}, CAST(count(DISTINCT id) AS BIGINT) AS candidate_ids, min(id) AS first_id
+  FROM brewery_landing WHERE id IS NOT NULL GROUP BY ALL
+)
+SELECT {", ".join("r." + c for c in _FIELDS)}, r.quarantined_rows, c.candidate_ids,
+       CASE WHEN c.candidate_ids = 1 THEN c.first_id END AS recovered_id
+FROM rejects r JOIN candidates c ON {" AND ".join(f"r.{c} IS NOT DISTINCT FROM c.{c}" for c in _FIELDS)}
+"""

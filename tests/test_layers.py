@@ -80,3 +80,15 @@ def test_gold_counts_sum_to_silver_rows(spark, sf001):
     silver = layers.silver_from_landing(landing)
     total = layers.gold_counts(silver).agg({"count": "sum"}).first()[0]
     assert total == silver.count() == layers.bronze_rows(landing).count()
+
+
+def test_quarantine_recovery(spark):
+    rows = [
+        listing(id=None, name="x", city="c"), listing(id=None, name="x", city="c"),
+        listing(id="k1", name="x", city="c"),
+        listing(id=None, name="y"), listing(id="k2", name="y"), listing(id="k3", name="y"),
+        listing(id=None, name="z"),
+        listing(id=None), listing(id=None),
+    ]
+    got = {r["name"]: (r["quarantined_rows"], r["candidate_ids"], r["recovered_id"]) for r in layers.quarantine_recovery(frame(spark, rows)).collect()}
+    assert got == {"x": (2, 1, "k1"), "y": (1, 2, None)}
