@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery import tables
-from refinery.operators import analytics, clusters, layers, profiles, quality
+from refinery.operators import analytics, clusters, history, layers, profiles, quality
 from refinery.plans.sql import LAYERS_CTE, LISTING_SELECT
+from refinery.schema import LISTING_COLUMNS
 
 
 def _layers(spark: SparkSession, base_dir: str):
@@ -331,3 +332,18 @@ def name_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
 def listing_identity_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silver ids linked by a shared phone, website host or name variant, with the linking signals."""
     return clusters.identity_groups(silver(spark, base_dir))
+
+
+def run_layers(landing: DataFrame) -> dict[str, DataFrame]:
+    """Landing, bronze, silver and gold of each run on its own, keyed by ``run_id``."""
+    runs_landing = landing.select("run_id", *LISTING_COLUMNS)
+    bronze = runs_landing.where(F.col("id").isNotNull()).distinct()
+    silver_runs = layers.normalize_silver(bronze, keep=("run_id",))
+    return {"landing": runs_landing, "bronze": bronze, "silver": silver_runs, "gold": history.gold_by_run(landing)}
+
+
+def rule_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every enabled rule of the rule table evaluated on each run's own layers, to see when a rule began failing."""
+    landing = tables.landing_table(spark, base_dir)
+    rules = quality.rules_from_table(tables.quality_rules(spark, base_dir))
+    return quality.evaluate_rules_by(run_layers(landing), rules, landing.select("run_id"), "run_id")

@@ -311,3 +311,37 @@ def test_listing_identity_groups(spark, scale):
             expected |= {(i, first, len(ids), tuple(sorted(signals[root]))) for i in ids}
     got = {(r["id"], r["group_id"], r["group_size"], tuple(r["signals"])) for r in listings.listing_identity_groups(spark, base).collect()}
     assert got == expected
+
+
+def test_rule_history_matches_rules_per_run(spark, sf001):
+    import datetime as dt
+
+    from refinery import tables
+    from refinery.operators import layers as layer_ops
+    from refinery.operators import quality
+    from refinery.schema import LANDING_SCHEMA
+    from tests.test_layers import listing
+
+    def row(id_, run, **kw):
+        return listing(id=id_, run_id=run, landed_at=dt.datetime(2025, 1, run), **kw)
+
+    rows = [
+        row("a", 1, name="A", brewery_type="micro", city="c", latitude=95.0, website_url="http://a.example"),
+        row("a", 1, name="A2", brewery_type="Micro", city=None),
+        row(None, 1, name="q"),
+        row("b", 2, name="B", brewery_type="micro", city="c", website_url="www.b"),
+        row(None, 3, name="only quarantine"),
+    ]
+    landing = spark.createDataFrame(rows, LANDING_SCHEMA)
+    rules = quality.rules_from_table(tables.quality_rules(spark, sf001))
+    got = {(r["run_id"], r["rule_id"]): (r["total_records"], r["violations"], r["passed"])
+           for r in quality.evaluate_rules_by(listings.run_layers(landing), rules, landing.select("run_id"), "run_id").collect()}
+    for run in (1, 2, 3):
+        one = landing.where(f"run_id = {run}")
+        bronze = layer_ops.bronze_rows(one)
+        silver = layer_ops.normalize_silver(bronze)
+        per_run = {"landing": one.select(*LANDING_SCHEMA.names[:16]), "bronze": bronze, "silver": silver,
+                   "gold": layer_ops.gold_counts(silver)}
+        for r in quality.evaluate_rules(per_run, rules).collect():
+            assert got[(run, r["rule_id"])] == (r["total_records"], r["violations"], r["passed"]), (run, r["rule_id"])
+    assert len(got) == 3 * len(rules)
