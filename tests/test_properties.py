@@ -53,3 +53,37 @@ def test_silver_and_gold_laws(spark, dicts):
     flags = silver.select(has_web_scheme("website_url").alias("ok")).collect()
     valid = sum(r["ok"] for r in flags)
     assert valid + (len(flags) - valid) == silver.count()
+
+
+RULE_ROW = st.fixed_dictionaries({
+    "id": st.sampled_from([None, "", "a", "b"]),
+    "name": st.sampled_from([None, "", "x1", "X", "12"]),
+    "brewery_type": st.sampled_from([None, "micro", "Micro", "bar"]),
+    "latitude": st.sampled_from([None, 0.0, 90.0, 90.5, -91.0, float("nan")]),
+})
+
+
+@PROPERTY
+@given(st.lists(RULE_ROW, max_size=10), st.booleans())
+def test_rule_engine_matches_plain_python(spark, dicts, null_passes):
+    from refinery.operators.quality import Rule, evaluate_rules
+    from tests.test_brute_force import violations
+
+    df = frame(spark, dicts)
+    rules = [
+        Rule(1, "bronze", "not_null", "name"),
+        Rule(2, "bronze", "unique", "id"),
+        Rule(3, "bronze", "pattern", "name", pattern="^[0-9]+$", null_passes=null_passes),
+        Rule(4, "bronze", "allowed_values", "brewery_type", allowed_values=("micro", "bar"), null_passes=null_passes),
+        Rule(5, "bronze", "range", "latitude", min_value=-90.0, max_value=90.0, null_passes=null_passes),
+        Rule(6, "bronze", "non_empty"),
+    ]
+    got = {r["rule_id"]: (r["total_records"], r["violations"]) for r in evaluate_rules({"bronze": df}, rules).collect()}
+    rows = [{c: d.get(c) for c in LANDING_SCHEMA.names} for d in dicts]
+    for rule in rules:
+        spec = {
+            "rule_kind": rule.kind, "column_name": rule.column, "null_passes": rule.null_passes,
+            "pattern": rule.pattern, "allowed_values": rule.allowed_values,
+            "min_value": rule.min_value, "max_value": rule.max_value,
+        }
+        assert got[rule.rule_id] == (len(rows), violations(spec, LANDING_SCHEMA.names, rows)), rule
