@@ -87,3 +87,56 @@ def test_rule_engine_matches_plain_python(spark, dicts, null_passes):
             "min_value": rule.min_value, "max_value": rule.max_value,
         }
         assert got[rule.rule_id] == (len(rows), violations(spec, LANDING_SCHEMA.names, rows)), rule
+
+
+# Made-up page responses: records, an empty page, an error body, a broken body.
+BODIES = st.sampled_from(['[{"id":"a"},{"id":"b"}]', '[{"id":"c"}]', "[]", '{"message":"x"}', "[{", None])
+ATTEMPT = st.tuples(st.integers(1, 4), st.sampled_from([200, 200, 200, 500, 429]), BODIES)
+
+
+def read_crawl(attempts):
+    """Expected (outcome, records, read pages) of one crawl's attempts, in request order."""
+    latest = {}
+    for page, status, body in attempts:
+        latest[page] = (status, body)
+    records, read, page = 0, [], 1
+    while True:
+        if page not in latest:
+            return "no_more_pages", records, read
+        status, body = latest[page]
+        text = body.strip() if body is not None else None
+        if text == "[]":
+            return "empty_page", records, read
+        if status != 200:
+            return "http_error", None, []
+        try:
+            import json
+
+            value = json.loads(text) if text is not None else None
+        except ValueError:
+            value = None
+        if not isinstance(value, list) or not value:
+            return "bad_payload", None, []
+        records += len(value)
+        read.append((page, len(value)))
+        page += 1
+
+
+@PROPERTY
+@given(st.lists(ATTEMPT, min_size=1, max_size=8))
+def test_crawl_reading_matches_a_direct_reading(spark, attempts):
+    import datetime as dt
+
+    from refinery.operators import api
+
+    t0 = dt.datetime(2025, 1, 1)
+    rows = [(i, 7, 1, "e", page, 20, t0 + dt.timedelta(seconds=i), status, body)
+            for i, (page, status, body) in enumerate(attempts)]
+    pages = spark.createDataFrame(
+        rows, "page_id long, fetch_id long, run_id long, endpoint string, page int, per_page int, "
+              "requested_at timestamp_ntz, http_status int, body string")
+    outcome, records, read = read_crawl(attempts)
+    summary = api.fetch_run_summary(pages).first()
+    assert (summary["outcome"], summary["records"], summary["requests"]) == (outcome, records, len(attempts))
+    got = sorted((r["page"], r["record_count"]) for r in api.paged_fetch(pages).collect())
+    assert got == (read if outcome in ("empty_page", "no_more_pages") else [])
