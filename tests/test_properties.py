@@ -140,3 +140,45 @@ def test_crawl_reading_matches_a_direct_reading(spark, attempts):
     assert (summary["outcome"], summary["records"], summary["requests"]) == (outcome, records, len(attempts))
     got = sorted((r["page"], r["record_count"]) for r in api.paged_fetch(pages).collect())
     assert got == (read if outcome in ("empty_page", "no_more_pages") else [])
+
+
+# Made-up landed lines, including torn and non-object ones.
+LINES = st.sampled_from([
+    '{"id":"a","latitude":1.5}', '{"id":null}', '{}', '[{"id":"b"},{"id":"c"}]', "[]", "[1, {}]",
+    '{"id":"d","latitude":"NaN"}', '{"id":"e"', "   ", "", "7", '"s"', '{"latitude":"12"}',
+])
+
+
+@PROPERTY
+@given(st.lists(LINES, min_size=1, max_size=8))
+def test_landing_scan_matches_python_json(spark, texts):
+    import json
+
+    from refinery.operators import landing_files
+
+    df = spark.createDataFrame([(i, "f", i + 1, t) for i, t in enumerate(texts)], "line_id long, file_name string, line_no long, line string")
+    expected = []
+    for i, t in enumerate(texts):
+        if not t.strip():
+            continue
+        try:
+            value = json.loads(t)
+        except ValueError:
+            value = None
+        if isinstance(value, dict):
+            objects = [value]
+        elif isinstance(value, list) and all(isinstance(v, dict) for v in value):
+            objects = value
+        else:
+            expected.append((i, 1, True, None, None))
+            continue
+        for n, obj in enumerate(objects, start=1):
+            lat = obj.get("latitude")
+            lat = lat if isinstance(lat, (int, float)) and not isinstance(lat, bool) else ("nan" if lat == "NaN" else None)
+            expected.append((i, n, False, obj.get("id") if isinstance(obj.get("id"), str) else None, lat))
+    got = []
+    for r in landing_files.scan_lines(df).collect():
+        lat = r["latitude"]
+        lat = "nan" if isinstance(lat, float) and math.isnan(lat) else lat
+        got.append((r["line_id"], r["element_no"], r["malformed"], r["id"], lat))
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
