@@ -182,3 +182,21 @@ def test_landing_scan_matches_python_json(spark, texts):
         lat = "nan" if isinstance(lat, float) and math.isnan(lat) else lat
         got.append((r["line_id"], r["element_no"], r["malformed"], r["id"], lat))
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+STATES = st.sampled_from([None, "01", "1", " OHIO", "OHIO", "a/b", "x=y", "50%", "TAB\tX", "ÖSTERREICH", "서울", "null", "#?&"])
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.function_scoped_fixture])
+@given(st.lists(STATES, min_size=1, max_size=8))
+def test_partitioned_round_trip_keeps_state_text(spark, scratch, states):
+    import uuid
+
+    from refinery.schema import LISTING_SCHEMA
+    from refinery.sources import files
+
+    path = f"{scratch}/{uuid.uuid4().hex}"
+    rows = [tuple(str(i) if c == "id" else (s if c == "state" else None) for c in LISTING_COLUMNS) for i, s in enumerate(states)]
+    files.write_partitioned(spark.createDataFrame(rows, LISTING_SCHEMA), path, "state")
+    back = sorted((r["id"], r["state"]) for r in files.read_partitioned(spark, path, LISTING_SCHEMA).collect())
+    assert back == sorted((str(i), s) for i, s in enumerate(states))
