@@ -200,3 +200,37 @@ def test_partitioned_round_trip_keeps_state_text(spark, scratch, states):
     files.write_partitioned(spark.createDataFrame(rows, LISTING_SCHEMA), path, "state")
     back = sorted((r["id"], r["state"]) for r in files.read_partitioned(spark, path, LISTING_SCHEMA).collect())
     assert back == sorted((str(i), s) for i, s in enumerate(states))
+
+
+VERSION_ROW = st.fixed_dictionaries({
+    "id": st.sampled_from(["a", "b", ""]),
+    "name": st.sampled_from([None, "x", "y"]),
+    "run_id": st.integers(1, 3),
+    "hour": st.integers(0, 3),
+    "updated": st.sampled_from([None, 1, 2]),
+})
+
+
+@PROPERTY
+@given(st.lists(VERSION_ROW, min_size=1, max_size=10), st.randoms(use_true_random=False))
+def test_current_version_ignores_arrival_order(spark, dicts, rnd):
+    import datetime as dt
+
+    from refinery.operators import history
+
+    t0 = dt.datetime(2025, 1, 1)
+
+    def as_row(d):
+        values = {"id": d["id"], "name": d["name"], "run_id": d["run_id"], "landed_at": t0 + dt.timedelta(hours=d["hour"]),
+                  "updated_at": None if d["updated"] is None else t0 + dt.timedelta(days=d["updated"])}
+        return tuple(values.get(c) for c in LANDING_SCHEMA.names)
+
+    rows = [as_row(d) for d in dicts]
+    shuffled = rows[:]
+    rnd.shuffle(shuffled)
+    first = history.current_versions(spark.createDataFrame(rows, LANDING_SCHEMA))
+    second = history.current_versions(spark.createDataFrame(shuffled, LANDING_SCHEMA))
+    again = history.merge_current(first, spark.createDataFrame(shuffled, LANDING_SCHEMA))
+    a, b, c = (sorted(map(tuple, df.collect()), key=repr) for df in (first, second, again))
+    assert a == b == c
+    assert len(a) == len({d["id"] for d in dicts})
