@@ -167,6 +167,19 @@ def near_duplicate_groups(marks: DataFrame) -> DataFrame:
     return marks.join(components, F.col("fingerprint") == F.col("_class")).drop("_class")
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: the one with the smallest ``doc_id``.
+
+    Of rows that share this id, or have none, one stays.
+    """
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "simhash_documents")
+    grouped = near_duplicate_groups(stored(fingerprints(keyed, "doc_id", "_row"), "simhash_marks"))
+    unnamed = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = grouped.groupBy("component_id", unnamed.alias("unnamed")).agg(first).select("first._row")
+    return keyed.join(kept, "_row", "left_semi").drop("_row")
+
+
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with its fingerprint in hexadecimal digits and its near-duplicate group."""
     marks = stored(fingerprints(read_table(spark, base_dir, "documents"), "doc_id"), "simhash_marks")
