@@ -142,6 +142,8 @@ def with_measures(docs: DataFrame) -> DataFrame:
         "n_repeat_words": repeated_words(F.col("_windows")).cast("long"),
         "class_distance": distance(F.col("_classes"), F.col("_usual_classes")),
         "word_distance": distance(F.col("_common"), F.col("_usual_common")),
+        # Spark pushes no filter below a column like this one, where it would compute the measures again.
+        "_row": F.monotonically_increasing_id(),
     }).drop("_words", "_classes", "_common", "_windows", "_language", "_usual_classes", "_usual_common", "_lines")
 
 
@@ -157,9 +159,8 @@ def judged(docs: DataFrame) -> DataFrame:
     short = F.col("n_words") < MIN_WORDS
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     unlike = (F.col("class_distance") > MAX_CLASS_DISTANCE) & (F.col("word_distance") > MAX_WORD_DISTANCE)
-    return with_measures(docs).withColumn("base_failed", short | repetitive).withColumn(
-        "kept", ~F.col("base_failed") & ~F.coalesce(unlike, F.lit(False))
-    )
+    verdict = ~F.col("base_failed") & ~F.coalesce(unlike, F.lit(False)) & (F.col("_row") >= 0)
+    return with_measures(docs).withColumn("base_failed", short | repetitive).withColumn("kept", verdict).drop("_row")
 
 
 def judge_documents(spark: SparkSession, base_dir: str) -> DataFrame:
