@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refinery.llm.storage import stored
-from refinery.llm.tokens import TextEncoder
+from refinery.llm.tokens import text_encoder
 from refinery.tables import read_table
 
 SEQUENCE_LENGTH = 2048
@@ -43,7 +43,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(vocabulary)
+        encoder = text_encoder(vocabulary)
         end = np.array([end_id], dtype=encoder.dtype).tobytes()
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from refinery.llm.packing import read_vocabulary
 from refinery.llm.storage import file_system, stored
-from refinery.llm.tokens import TextEncoder
+from refinery.llm.tokens import text_encoder
 from refinery.session import new_work_dir
 from refinery.tables import read_table
 
@@ -133,7 +133,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         uri = f"{folder}/{part:06d}-{uuid.uuid4().hex}"
-        encoder = TextEncoder(vocabulary)
+        encoder = text_encoder(vocabulary)
         end = np.array([end_id], dtype=encoder.dtype).tobytes()
         texts, writer, rows = 0, None, []
         for batch in batches:

@@ -9,7 +9,9 @@ dictionary of encoded words many times faster than encoding every text.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import regex
@@ -18,11 +20,11 @@ from tokenizers import Tokenizer, pre_tokenizers
 # How byte-level BPE splits a text before merging.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 WORD_END = re.compile(r"(?<=\S) ")
-# Where a space follows other white space, or a character that Python counts as white space and Unicode does not.
-UNSAFE = re.compile(r"\s |[\x1c-\x1f]")
+# Characters that Python counts as white space and Unicode does not.
+SEPARATORS = re.compile(r"[\x1c-\x1f]")
 LATIN_END = 0x250
 SEGMENT_CHARS = 1 << 20
-KEPT_WORDS = 400_000
+KEPT_WORDS = 600_000
 KEPT_WORD_CHARS = 48
 
 
@@ -48,36 +50,49 @@ class TextEncoder:
         """The ids of ``text`` as bytes; none for an empty or missing text."""
         if not text:
             return b""
-        if UNSAFE.search(text):
-            return self._whole(text)
-        return b"".join(self._segment(s) for s in _segments(text))
+        parts = [self._segment(s) for s in _segments(text)]
+        return self._whole(text) if None in parts else b"".join(parts)
+
+    def _pack(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.dtype.char}", *ids)
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
+        return self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _word(self, word: str) -> bytes:
         """Ids of one word with its white space; only Latin script takes the short way."""
-        if ord(max(word)) >= LATIN_END:
+        if not word:
+            return b""
+        if not word.isascii() and ord(max(word)) >= LATIN_END:
             return self._whole(word)
-        parts = SPLIT.findall(word)
-        return np.array(
-            [token.id for part in parts for token in self.model.tokenize(part.translate(self.letters))], dtype=self.dtype
-        ).tobytes()
+        parts = [word] if word[1:].isalpha() and (word[0] == " " or word[0].isalpha()) else SPLIT.findall(word)
+        return self._pack([token.id for part in parts for token in self.model.tokenize(part.translate(self.letters))])
 
-    def _segment(self, text: str) -> bytes:
+    def _segment(self, text: str) -> bytes | None:
+        """Ids of ``text`` word by word; None if white space before a space forbids cutting there."""
         first, *words = text.split(" ")
+        last = " " + words.pop() if words else ""
         known = self.known
         long_words = {}
         for word in set(words).difference(known):
+            if not word or word[-1].isspace():
+                return None
             (known if len(word) <= KEPT_WORD_CHARS else long_words)[word] = self._word(" " + word)
-        head = self._word(first) if first else b""
+        if first[-1:].isspace() or not text.isprintable() and SEPARATORS.search(text):
+            return None
         if long_words:
             body = b"".join([long_words[w] if w in long_words else known[w] for w in words])
         else:
             body = b"".join(map(known.__getitem__, words))
         if len(known) > KEPT_WORDS:
             known.clear()
-        return head + body
+        return self._word(first) + body + self._word(last)
+
+
+@lru_cache(maxsize=1)
+def text_encoder(vocabulary: str) -> TextEncoder:
+    """The encoder that all tasks of a Python worker share, with the words it has met."""
+    return TextEncoder(vocabulary)
 
 
 def _segments(text: str) -> Iterator[str]:
