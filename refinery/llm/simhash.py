@@ -139,7 +139,8 @@ def linked_fingerprints(marks: DataFrame) -> DataFrame:
     a = _keyed(marks, near=False).withColumnRenamed("fingerprint", "a")
     b = _keyed(marks, near=True).withColumnRenamed("fingerprint", "b")
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_DISTANCE
-    return a.join(b, (a["key"] == b["key"]) & (F.col("a") < F.col("b")) & close).select("a", "b").distinct()
+    # Sorted on both sides: a hash table over keys this sparse would take far more memory than the rows.
+    return a.join(b.hint("merge"), (a["key"] == b["key"]) & (F.col("a") < F.col("b")) & close).select("a", "b").distinct()
 
 
 def near_duplicate_groups(marks: DataFrame) -> DataFrame:
