@@ -18,6 +18,7 @@ from refinery.llm.storage import stored
 from refinery.tables import read_table
 
 SPACE = r"[\x20\x09-\x0D]+"
+NOT_SPACE = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[^#*$%&|<>]+"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -28,7 +29,7 @@ MEDIAN_ACCURACY = 2000
 COMMON_PER_LANGUAGE = 10
 
 # Characters outside each class; what no class holds counts as other characters.
-CHARACTER_CLASSES = (r"\P{Ll}+", r"\P{Lu}+", r"\P{N}+", r"[^\x20\x09-\x0D]+", r"[^.,;:'\"!?()-]+")
+CHARACTER_CLASSES = (r"\P{Ll}+", r"\P{Lu}+", r"\P{N}+", NOT_SPACE, r"[^.,;:'\"!?()-]+")
 
 # The most common words of each language.
 COMMON_WORDS = {
@@ -101,9 +102,10 @@ def with_histograms(docs: DataFrame) -> DataFrame:
     # Each step is a column of its own, so that later steps read its value instead of computing it again.
     return (
         docs.withColumn("_words", F.array_remove(F.split(text, SPACE), ""))
-        .withColumns({"_classes": character_counts(text),
+        .withColumns({"_classes": character_counts(text), "_length": F.length(text),
                       "_common": common_word_counts(F.col("_words"), F.col("lang"))})
-        .withColumns({"_classes": shares(F.col("_classes"), F.length(text)),
+        .withColumns({"_spaces": F.get("_classes", F.lit(CHARACTER_CLASSES.index(NOT_SPACE))),
+                      "_classes": shares(F.col("_classes"), F.col("_length")),
                       "_common": shares(F.col("_common"), F.size("_words"))})
     )
 
@@ -113,7 +115,7 @@ def language_references(docs: DataFrame) -> DataFrame:
 
     Medians keep their value when a minority of the texts is broken.
     """
-    rows = with_histograms(docs.select("text", "lang")).where(F.size("_words") > 0)
+    rows = with_histograms(docs.select("text", "lang").where(F.col("text").cast("string").rlike(NOT_SPACE)))
     median = lambda name, size: F.array_compact(F.array(
         *(F.percentile_approx(F.get(name, F.lit(i)), 0.5, MEDIAN_ACCURACY) for i in range(size))
     ))
@@ -133,10 +135,10 @@ def with_measures(docs: DataFrame) -> DataFrame:
     references = stored(language_references(docs), "language_references")
     rows = with_histograms(docs).withColumn("_windows", word_windows(F.col("_words")))
     rows = rows.join(references, F.coalesce("lang", F.lit("")) == F.col("_language"), "left")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_SPACE))
     return rows.withColumn("_lines", lines).withColumns({
         "n_words": F.size("_words").cast("long"),
-        "word_chars": F.length(F.regexp_replace(text, SPACE, "")).cast("long"),
+        "word_chars": (F.col("_length") - F.col("_spaces")).cast("long"),
         "n_symbols": F.length(F.regexp_replace(text, SYMBOLS, "")).cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_repeat_words": repeated_words(F.col("_windows")).cast("long"),
@@ -144,7 +146,8 @@ def with_measures(docs: DataFrame) -> DataFrame:
         "word_distance": distance(F.col("_common"), F.col("_usual_common")),
         # Spark pushes no filter below a column like this one, where it would compute the measures again.
         "_row": F.monotonically_increasing_id(),
-    }).drop("_words", "_classes", "_common", "_windows", "_language", "_usual_classes", "_usual_common", "_lines")
+    }).drop("_words", "_classes", "_common", "_windows", "_language", "_usual_classes", "_usual_common", "_lines",
+           "_length", "_spaces")
 
 
 def judged(docs: DataFrame) -> DataFrame:
