@@ -91,4 +91,4 @@ def web_host(c: str | Column) -> Column:
     text = F.lower(col(c))
     text = F.regexp_replace(text, "^https?://", "")
     text = F.regexp_replace(text, "^www\\.", "")
-    return F.regexp_replace(text, "[/?#].*$", "")
+    return F.regexp_replace(text, "(?s)[/?#].*$", "")

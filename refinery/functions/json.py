@@ -14,12 +14,21 @@ from refinery.functions.columns import col
 from refinery.schema import COORDINATE_COLUMNS, LISTING_COLUMNS
 
 _NUMERIC_TYPE = "^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
+_END = "~end~"
 _EMPTY_VARIANT_MAP = "cast(map() as map<string,variant>)"
 
 
 def parse(text: str | Column) -> Column:
-    """Parse JSON text (outer white space ignored); NULL when it is not valid JSON."""
-    return F.try_parse_json(col(text))
+    """Parse JSON text (outer white space ignored); NULL when it is not exactly one valid JSON value.
+
+    Spark's parser ignores what follows the first value. The text is therefore
+    parsed as the first element of an array that a marker must close.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), col(text), F.lit(f',"{_END}"]')))
+    single = lambda items: F.when(
+        (F.size(items) == 2) & (F.try_variant_get(F.get(items, F.lit(1)), "$", "string") == _END), F.get(items, F.lit(0))
+    )
+    return F.transform(F.array(as_array(wrapped)), single)[0]
 
 
 def variant_type(v: str | Column) -> Column:

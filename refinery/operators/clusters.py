@@ -11,6 +11,8 @@ checkpointed every round to keep the plan short.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,15 +35,14 @@ def contact_keys(listings: DataFrame, min_phone_digits: int = 7) -> DataFrame:
     )
 
 
-def connected_components(pairs: DataFrame, max_rounds: int = 100) -> tuple[DataFrame, int]:
+def connected_components(pairs: DataFrame) -> tuple[DataFrame, int]:
     """``(id, label)`` where label is the smallest id connected to ``id`` through shared keys,
     and the number of rounds it took."""
     spark = pairs.sparkSession
     ensure_checkpoint_dir(spark)
     pairs = pairs.checkpoint()
     labels = pairs.groupBy("id").agg(F.min("id").alias("label")).checkpoint()
-    rounds = 0
-    for rounds in range(1, max_rounds + 1):
+    for rounds in count(1):
         key_labels = pairs.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label"))
         propagated = pairs.join(key_labels, "key").groupBy("id").agg(F.min("key_label").alias("label"))
         of_label = propagated.select(F.col("id").alias("label"), F.col("label").alias("_jump"))
@@ -55,8 +56,7 @@ def connected_components(pairs: DataFrame, max_rounds: int = 100) -> tuple[DataF
         )
         labels = updated
         if changed.isEmpty():
-            break
-    return labels, rounds
+            return labels, rounds
 
 
 def duplicate_clusters(listings: DataFrame) -> DataFrame:

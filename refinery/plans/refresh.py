@@ -86,7 +86,8 @@ def consume_landing(
         finally:
             batch.unpersist()
 
-    stream = spark.readStream.format(source_format).schema(schema)
+    # Without an age limit of its own, Spark skips files a week older than the newest.
+    stream = spark.readStream.format(source_format).schema(schema).option("maxFileAge", files.MAX_FILE_AGE)
     if source_format == "json":
         stream = stream.option("timestampNTZFormat", files.TIMESTAMP_NTZ_FORMAT).option("mode", "PERMISSIVE")
     query = (
@@ -301,10 +302,12 @@ def rewrite_touched_partitions(
     keep = F.col("state").isin(*named) if named else F.lit(False)
     if len(named) < len(touched):
         keep = keep | F.col("state").isNull()
-    current = spark.read.parquet(paths.silver).where(keep & (F.col(GROUP_COLUMN) != group))
+    # A declared schema keeps states such as '01' as text; folder names alone would read as numbers.
+    schema = T.StructType([*LISTING_SCHEMA.fields, T.StructField(GROUP_COLUMN, tagged.schema[GROUP_COLUMN].dataType)])
+    current = spark.read.schema(schema).parquet(paths.silver).where(keep & (F.col(GROUP_COLUMN) != group))
     files.write_partitioned(current.unionByName(tagged), stage, "state")
     (
-        spark.read.parquet(stage)
+        spark.read.schema(schema).parquet(stage)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("state")

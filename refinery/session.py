@@ -14,6 +14,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # A JSON object that repeats a key keeps the last value.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streaming de-duplication keeps one key per bronze row; RocksDB keeps that state on local disk.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

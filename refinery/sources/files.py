@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Timestamps keep their microseconds in text formats.
 TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# Landed files are read however old they are: backfills and copied files keep their old times.
+MAX_FILE_AGE = "36500d"
+
 # CSV with header; NULL written as \N so it stays apart from '' (written as ""),
 # no trimming, RFC 4180 quoting so commas, quotes and line breaks survive.
 CSV_OPTIONS = {
@@ -42,14 +48,27 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType, mode:
     )
 
 
+def csv_rows(df: DataFrame) -> DataFrame:
+    """Rows ready for a CSV sink: texts that begin with a backslash get another one, which keeps ``\\N`` apart from NULL."""
+    return df.select(*_texts(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c)))
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace a CSV folder with header. An empty input still replaces the folder."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    csv_rows(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder written by ``write_csv``; values with line breaks come back whole."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    rows = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    return rows.select(*_texts(rows, lambda c: F.when(c.startswith("\\"), F.substring(c, 2, 1 << 30)).otherwise(c)))
+
+
+def _texts(df: DataFrame, change: Callable[[Column], Column]) -> list[Column]:
+    """All columns, with ``change`` applied to those of text."""
+    return [
+        change(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema
+    ]
 
 
 def write_parquet(df: DataFrame, path: str) -> None:

@@ -70,7 +70,7 @@ def landed_stream(
 
     ``max_files_per_trigger`` bounds each micro-batch while a backlog drains.
     """
-    reader = spark.readStream.format(source_format).schema(schema)
+    reader = spark.readStream.format(source_format).schema(schema).option("maxFileAge", files.MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(source)
@@ -99,7 +99,7 @@ def start_bronze(
     """Quarantine (CSV) and bronze (Parquet) kept current from the landing stream."""
     stream = landed_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     quarantine = (
-        layers.quarantine_rows(stream)
+        files.csv_rows(layers.quarantine_rows(stream))
         .writeStream.format("csv")
         .options(**files.CSV_OPTIONS)
         .option("checkpointLocation", paths.checkpoint("quarantine"))
