@@ -49,6 +49,12 @@ def usable(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _dealt(rows: DataFrame, block: int) -> DataFrame:
+    """``rows`` in as few partitions as blocks of ``block`` rows need, however the input was partitioned."""
+    rows = stored(rows, "vector_rows")
+    return rows.repartition(max(1, -(-rows.count() // block)))
+
+
 def encode_block(vectors: np.ndarray) -> dict[str, bytes]:
     """Sign bits and correction scalars of a block of vectors."""
     centroid = vectors.mean(axis=0, dtype=np.float64)
@@ -95,7 +101,7 @@ def index_blocks(vectors: DataFrame, ids_kept: int) -> DataFrame:
 
     schema = pa.schema([("dimensions", pa.int32()), ("ids", pa.list_(pa.list_(pa.int64())))]
                        + [(name, pa.binary()) for name in ("vectors", "codes", "scales", "centroid")])
-    return entries.mapInArrow(build, BLOCKS)
+    return _dealt(entries, BLOCK_VECTORS).mapInArrow(build, BLOCKS)
 
 
 def query_blocks(vectors: DataFrame) -> DataFrame:
@@ -115,7 +121,7 @@ def query_blocks(vectors: DataFrame) -> DataFrame:
                         names=["query_dimensions", "query_ids", "query_vectors"],
                     )
 
-    return vectors.mapInArrow(build, QUERIES)
+    return _dealt(vectors, BLOCK_QUERIES).mapInArrow(build, QUERIES)
 
 
 def search_block(queries: np.ndarray, vectors: np.ndarray, codes: bytes, scales: bytes, centroid: bytes,
