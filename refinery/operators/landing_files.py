@@ -77,7 +77,11 @@ def _type_class(v) -> F.Column:
         .when(t == "STRING", F.lit("string"))
         .when(t == "BOOLEAN", F.lit("boolean"))
         .when(t == "DOUBLE", F.lit("fraction"))
-        .when(t.startswith("DECIMAL") & ~t.endswith(",0)"), F.lit("fraction"))
+        # Integers become decimals only beyond the range of BIGINT, so a smaller decimal was written as 40.0.
+        .when(
+            t.startswith("DECIMAL") & (t.rlike(",[1-9]") | F.try_variant_get(v, "$", "bigint").isNotNull()),
+            F.lit("fraction"),
+        )
         .when(t.rlike("^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL)"), F.lit("integer"))
         .otherwise(F.lit("other"))
     )
@@ -89,7 +93,7 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     STRING if any value is a string; DOUBLE if numbers include a fraction or
     exponent; BIGINT if all are integers; BOOLEAN if all are booleans; STRING
     for mixtures and keys only seen as null. A ``_corrupt_record`` row is
-    added when some non-blank line is not an object or array.
+    added when some non-blank line is not JSON.
     """
     objects = line_objects(lines, keep=())
     entries = objects.select(F.explode(J.as_object("record")).alias("field_name", "value"))
@@ -111,7 +115,7 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     )
     fields = per_key.select("field_name", data_type.alias("data_type"))
     corrupt = (
-        lines.where(J.json_kind("line").isin("scalar", "broken"))
+        lines.where(J.json_kind("line") == "broken")
         .limit(1)
         .select(F.lit("_corrupt_record").alias("field_name"), F.lit("STRING").alias("data_type"))
     )

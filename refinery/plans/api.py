@@ -33,7 +33,7 @@ WITH latest AS (
   ) WHERE rn = 1
 ),
 kinds AS (
-  SELECT *, CASE WHEN n = 0 THEN 'empty' WHEN http_status <> 200 THEN 'http_error'
+  SELECT *, CASE WHEN n = 0 THEN 'empty' WHEN http_status IS DISTINCT FROM 200 THEN 'http_error'
                  WHEN n > 0 THEN 'records' ELSE 'bad_payload' END AS kind
   FROM latest
 ),
@@ -161,9 +161,9 @@ def live_endpoint_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
     Unreachable endpoints give rows with an ``error`` and no status.
     """
     plan = rest.crawl_plan(tables.api_pages(spark, base_dir))
-    policy = rest.FetchPolicy(timeout=5.0, retries=2, backoff=0.2, requests_per_second=20.0)
+    policy = rest.FetchPolicy(timeout=5.0, retries=2, backoff=0.2, requests_per_second=50.0)
     path = new_work_dir(spark, "live_fetch") + "/pages"
-    rest.fetch_requests(plan, policy).write.mode("overwrite").parquet(path)
+    rest.fetch_requests(plan, policy).drop("page_id").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,31 +60,40 @@ class LayerPaths:
 # --- the layer jobs --------------------------------------------------------
 
 
-def consume_landing(
+def _staged(paths: LayerPaths) -> str:
+    return f"{paths.root}/_staging/landed"
+
+
+def _refreshed_log(paths: LayerPaths) -> str:
+    return f"{paths.root}/refreshed_batches"
+
+
+def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A log of appended rows, empty before its first entry."""
+    if snapshots.exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+def split_landed(
     spark: SparkSession,
     source: str,
     paths: LayerPaths,
     source_format: str = "json",
     schema: T.StructType = LISTING_SCHEMA,
-) -> bool:
-    """Split newly landed files into quarantine (CSV) and bronze (Parquet).
-
-    The landed files are read by a file stream with a checkpoint, so files
-    already consumed by an earlier run are not read again; a run that finds
-    no new files writes nothing and returns False. Both outputs are replaced
-    on every run that consumes input, the quarantine also when it is empty.
+) -> int | None:
+    """Split everything landed since the last recorded refresh into quarantine (CSV) and bronze (Parquet).
+
+    A file stream with a checkpoint copies each batch of new files to a staged
+    folder of its own, so a replayed batch replaces only itself. Both outputs
+    are then rebuilt from all staged batches that ``record_refresh`` has not
+    covered: rows of a run that failed at any later step are taken up again by
+    the next one. Returns the newest batch, or None when nothing is waiting,
+    in which case nothing is written.
     """
-    processed = []
-
-    def split(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            quarantine, bronze = layers.split_landing(batch)
-            files.write_csv(quarantine, paths.quarantine)
-            files.write_parquet(bronze, paths.bronze)
-            processed.append(batch_id)
-        finally:
-            batch.unpersist()
+
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        files.write_parquet(batch, snapshots.version_path(_staged(paths), batch_id))
 
     # Without an age limit of its own, Spark skips files a week older than the newest.
     stream = spark.readStream.format(source_format).schema(schema).option("maxFileAge", files.MAX_FILE_AGE)
@@ -92,13 +101,43 @@ def consume_landing(
         stream = stream.option("timestampNTZFormat", files.TIMESTAMP_NTZ_FORMAT).option("mode", "PERMISSIVE")
     query = (
         stream.load(source)
-        .writeStream.foreachBatch(split)
+        .writeStream.foreachBatch(stage)
         .option("checkpointLocation", f"{paths.checkpoints}/landing_to_bronze")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return bool(processed)
+    refreshed = _read_log(spark, _refreshed_log(paths), "batch long").agg(F.max("batch")).first()[0]
+    waiting = snapshots.published_versions(spark, _staged(paths), above=refreshed)
+    if not waiting:
+        return None
+    landed = spark.read.schema(schema).parquet(*[snapshots.version_path(_staged(paths), v) for v in waiting])
+    quarantine, bronze = layers.split_landing(landed)
+    files.write_csv(quarantine, paths.quarantine)
+    files.write_parquet(bronze, paths.bronze)
+    return waiting[-1]
+
+
+def record_refresh(spark: SparkSession, paths: LayerPaths, batch: int) -> None:
+    """Record that every layer holds the landed batches up to ``batch``."""
+    spark.createDataFrame([(batch,)], "batch long").coalesce(1).write.mode("append").parquet(_refreshed_log(paths))
+
+
+def consume_landing(
+    spark: SparkSession,
+    source: str,
+    paths: LayerPaths,
+    source_format: str = "json",
+    schema: T.StructType = LISTING_SCHEMA,
+) -> bool:
+    """``split_landed`` for callers that need no later layer: what is in bronze counts as refreshed.
+
+    Returns False, and writes nothing, when no new files have landed.
+    """
+    batch = split_landed(spark, source, paths, source_format, schema)
+    if batch is not None:
+        record_refresh(spark, paths, batch)
+    return batch is not None
 
 
 def refresh_silver(spark: SparkSession, paths: LayerPaths) -> None:
@@ -242,12 +281,12 @@ def merge_into_current(spark: SparkSession, table_root: str, updates: DataFrame)
     Versions are written side by side (``v=<n>``) and the newest complete one
     is the table, so readers never see a partial merge.
     """
-    versions = snapshots.published_versions(spark, table_root)
+    version = snapshots.latest_version(spark, table_root) or 0
     current = None
-    if versions:
-        current = spark.read.schema(_CURRENT_STORED).parquet(snapshots.version_path(table_root, versions[-1]))
+    if version:
+        current = spark.read.schema(_CURRENT_STORED).parquet(snapshots.version_path(table_root, version))
     merged = history.merge_current(current, updates)
-    target = snapshots.version_path(table_root, (versions[-1] + 1) if versions else 1)
+    target = snapshots.version_path(table_root, version + 1)
     files.write_parquet(merged, target)
     return target
 
@@ -281,6 +320,13 @@ def rows_not_in(new: DataFrame, stored: DataFrame) -> DataFrame:
 GROUP_COLUMN = "_group"
 
 
+def _one_of(column: str, values: list) -> Column:
+    """Whether a column holds one of ``values``, which may include None."""
+    named = [value for value in values if value is not None]
+    found = F.col(column).isin(*named) if named else F.lit(False)
+    return found | F.col(column).isNull() if None in values else found
+
+
 def rewrite_touched_partitions(
     spark: SparkSession, paths: LayerPaths, new_silver: DataFrame, group: str, stage: str
 ) -> None:
@@ -296,15 +342,13 @@ def rewrite_touched_partitions(
     if not snapshots.exists(spark, paths.silver):
         files.write_partitioned(tagged, paths.silver, "state")
         return
-    # One value per state: a short list used as a partition filter.
-    touched = [r[0] for r in new_silver.select("state").distinct().collect()]
-    named = [t for t in touched if t is not None]
-    keep = F.col("state").isin(*named) if named else F.lit(False)
-    if len(named) < len(touched):
-        keep = keep | F.col("state").isNull()
     # A declared schema keeps states such as '01' as text; folder names alone would read as numbers.
     schema = T.StructType([*LISTING_SCHEMA.fields, T.StructField(GROUP_COLUMN, tagged.schema[GROUP_COLUMN].dataType)])
-    current = spark.read.schema(schema).parquet(paths.silver).where(keep & (F.col(GROUP_COLUMN) != group))
+    # The states are a partition filter; the driver lists their folders in any case.
+    touched = [r["state"] for r in new_silver.select("state").distinct().collect()]
+    current = spark.read.schema(schema).parquet(paths.silver).where(
+        _one_of("state", touched) & (F.col(GROUP_COLUMN) != group)
+    )
     files.write_partitioned(current.unionByName(tagged), stage, "state")
     (
         spark.read.schema(schema).parquet(stage)
@@ -334,6 +378,27 @@ def read_incremental_bronze(spark: SparkSession, paths: LayerPaths, exclude: str
     return spark.read.schema(LISTING_SCHEMA).parquet(*[f"{paths.bronze}/group={g}" for g in groups])
 
 
+RUN_LOG = "run_id long, group int"
+
+
+def _next_group(spark: SparkSession, landing: DataFrame, paths: LayerPaths, max_runs: int) -> tuple[int, list[int]]:
+    """Number and run ids of the group to process: one that was begun but not finished, else a new one."""
+    planned_log = f"{paths.root}/planned_runs"
+    planned = _read_log(spark, planned_log, RUN_LOG)
+    done = _read_log(spark, f"{paths.root}/processed_runs", RUN_LOG).agg(F.max("group")).first()[0] or 0
+    begun = [r["run_id"] for r in planned.where(F.col("group") == done + 1).orderBy("run_id").collect()]
+    if begun:
+        return done + 1, begun
+    landed = landing.select("run_id").distinct()
+    pending = landed.join(planned, landed["run_id"].eqNullSafe(planned["run_id"]), "left_anti")
+    # The group is a short list of run ids, used as a pushed-down filter.
+    runs = [r["run_id"] for r in pending.orderBy("run_id").limit(max_runs).collect()]
+    if runs:
+        plan = spark.createDataFrame([(run, done + 1) for run in runs], RUN_LOG)
+        plan.coalesce(1).write.mode("append").parquet(planned_log)
+    return done + 1, runs
+
+
 def refresh_increment(
     spark: SparkSession, landing: DataFrame, paths: LayerPaths, max_runs: int = 50
 ) -> list[int]:
@@ -341,26 +406,18 @@ def refresh_increment(
 
     The group's new distinct listing rows (see ``rows_not_in``) become its own
     bronze folder, the silver partitions of the states they touch are
-    rewritten, and gold version ``k + 1`` is published as version ``k`` plus
-    the new counts, ``k`` being the number of groups processed before. The
-    processed runs are recorded last. Every write is keyed by the group, so a
-    group that failed part-way is redone whole by the next call with the same
-    result; a call with nothing pending writes nothing and returns an empty
-    list.
+    rewritten, and gold version ``k`` is published as version ``k - 1`` plus
+    the new counts, ``k`` being the group's number. The group's run ids are
+    stored before its first write and recorded as processed last. A group that
+    failed part-way is therefore redone whole by the next call, with the same
+    runs and the same result, whatever has landed since; a call with nothing
+    pending writes nothing and returns an empty list.
     """
-    log = f"{paths.root}/processed_runs"
-    run_ids = landing.select("run_id").distinct()
-    done_groups = 0
-    if snapshots.exists(spark, log):
-        processed = spark.read.parquet(log)
-        run_ids = run_ids.join(processed.select("run_id"), "run_id", "left_anti")
-        done_groups = processed.select("group").distinct().count()
-    # The group is a short list of run ids, used as a pushed-down filter.
-    group = [r[0] for r in run_ids.orderBy("run_id").limit(max_runs).collect()]
+    number, group = _next_group(spark, landing, paths, max_runs)
     if not group:
         return []
-    tag = f"{group[0]:012d}-{group[-1]:012d}"
-    rows = layers.bronze_rows(landing.where(F.col("run_id").isin(group)))
+    tag = f"{number:09d}"
+    rows = layers.bronze_rows(landing.where(_one_of("run_id", group)))
     stored = read_incremental_bronze(spark, paths, exclude=tag)
     if stored is not None:
         rows = rows_not_in(rows, stored)
@@ -368,17 +425,17 @@ def refresh_increment(
     new_rows = spark.read.schema(LISTING_SCHEMA).parquet(f"{paths.bronze}/group={tag}")
     new_silver = layers.normalize_silver(new_rows)
     rewrite_touched_partitions(spark, paths, new_silver, tag, f"{paths.root}/_staging/{tag}/silver")
-    delta = layers.gold_counts(new_silver)
-    gold = delta
-    if done_groups:
-        previous = spark.read.schema(GOLD_SCHEMA).parquet(snapshots.version_path(paths.gold, done_groups))
+    gold = layers.gold_counts(new_silver)
+    if number > 1:
+        previous = spark.read.schema(GOLD_SCHEMA).parquet(snapshots.version_path(paths.gold, number - 1))
         gold = (
-            previous.unionByName(delta)
+            previous.unionByName(gold)
             .groupBy("state", "brewery_type")
             .agg(F.sum("count").cast("long").alias("count"))
         )
-    files.write_parquet(gold, snapshots.version_path(paths.gold, done_groups + 1))
-    spark.createDataFrame([(r, tag) for r in group], "run_id long, group string").write.mode("append").parquet(log)
+    files.write_parquet(gold, snapshots.version_path(paths.gold, number))
+    finished = spark.createDataFrame([(run, number) for run in group], RUN_LOG)
+    finished.coalesce(1).write.mode("append").parquet(f"{paths.root}/processed_runs")
     return group
 
 

@@ -44,3 +44,13 @@ def test_long_chains_are_one_component(spark):
     )
     labels, _ = connected_components(pairs)
     assert {r["label"] for r in labels.collect()} == {0}
+
+
+def test_inferred_numbers_keep_how_they_were_written(spark):
+    from refinery.operators.landing_files import infer_schema
+
+    lines = ['{"a": 40.0, "b": 40, "c": 1e2, "d": 123456789012345678901234, "e": -0.5}', "7", ""]
+    rows = spark.createDataFrame([(line,) for line in lines], "line string")
+    assert {r["field_name"]: r["data_type"] for r in infer_schema(rows).collect()} == {
+        "a": "DOUBLE", "b": "BIGINT", "c": "DOUBLE", "d": "BIGINT", "e": "DOUBLE",
+    }
