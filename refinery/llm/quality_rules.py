@@ -6,7 +6,9 @@ classes and of the language's most common words, each against the shares over
 all texts of that language, by Jensen-Shannon distance. Broken markup, shouted
 text, tables and word lists lie far from running prose in both; a text with a
 few long numbers, or a short one that happens to lack common words, only in
-one, and is kept. Texts below a minimum length are not compared at all.
+one, and is kept. Where a language has no list of common words, or is missing,
+the character classes decide alone. Texts below a minimum length are not
+compared at all.
 """
 
 from __future__ import annotations
@@ -143,7 +145,7 @@ def with_measures(docs: DataFrame) -> DataFrame:
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_repeat_words": repeated_words(F.col("_windows")).cast("long"),
         "class_distance": distance(F.col("_classes"), F.col("_usual_classes")),
-        "word_distance": distance(F.col("_common"), F.col("_usual_common")),
+        "word_distance": F.when(F.col("lang").isin(*COMMON_WORDS), distance(F.col("_common"), F.col("_usual_common"))),
         # Spark pushes no filter below a column like this one, where it would compute the measures again.
         "_row": F.monotonically_increasing_id(),
     }).drop("_words", "_classes", "_common", "_windows", "_language", "_usual_classes", "_usual_common", "_lines",
@@ -153,15 +155,17 @@ def with_measures(docs: DataFrame) -> DataFrame:
 def judged(docs: DataFrame) -> DataFrame:
     """Adds the measures, ``base_failed`` and ``kept`` to the columns of ``docs``, replacing columns of these names.
 
-    A missing text counts as empty and fails the minimum length. A missing or
-    unknown language is a language without common words, so only its base
-    rules can reject. Repeated rows get equal verdicts, and an empty table
-    gives no rows. ``docs`` is read twice: once for what is usual in each
-    language, once for the verdicts.
+    A missing text counts as empty and fails the minimum length. Texts without
+    a language are compared with each other. Their ``word_distance`` is
+    missing, as it is for languages without a list of common words, and
+    ``class_distance`` decides alone. Repeated rows get equal verdicts, and an
+    empty table gives no rows. ``docs`` is read twice: once for what is usual
+    in each language, once for the verdicts.
     """
     short = F.col("n_words") < MIN_WORDS
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    unlike = (F.col("class_distance") > MAX_CLASS_DISTANCE) & (F.col("word_distance") > MAX_WORD_DISTANCE)
+    far_words = F.coalesce(F.col("word_distance") > MAX_WORD_DISTANCE, F.lit(True))
+    unlike = (F.col("class_distance") > MAX_CLASS_DISTANCE) & far_words
     verdict = ~F.col("base_failed") & ~F.coalesce(unlike, F.lit(False)) & (F.col("_row") >= 0)
     return with_measures(docs).withColumn("base_failed", short | repetitive).withColumn("kept", verdict).drop("_row")
 

@@ -167,6 +167,18 @@ def test_quality_counts(docs):
         assert (r["n_words"], r["word_chars"], r["n_repeat_words"]) == (len(found), sum(map(len, found)), len(covered))
 
 
+@pytest.mark.parametrize("lang", [None, "it"])
+def test_broken_texts_are_dropped_without_a_word_list(spark, lang):
+    # Both kinds of text are made up; the broken ones imitate damaged markup.
+    clean = [" ".join(f"{a}{b}" for b in "aeiou" for a in ("cas", "lun", "tren", "mar", "sol", "ven", "port", "fior", "grand", "vill", end))
+             + "." for end in ("b", "d", "f", "g", "l", "m")]
+    broken = [" ".join(f"{w}&&&$$$" for w in text.split()) for text in clean[:2]]
+    rows = [(i, text, lang) for i, text in enumerate(clean + broken)]
+    found = quality_rules.judged(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert not any(r["base_failed"] for r in found)
+    assert {r["doc_id"] for r in found if r["kept"]} == set(range(len(clean)))
+
+
 def test_misspelt_insults_score_high(docs):
     clean = [f"the {a} of {b} and it was {c}".encode() for a in ("day", "sea", "tree") for b in ("stone", "light") for c in ("good", "late", "warm")]
     toxic = [text + b" you blockhead" for text in clean]
