@@ -41,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences."""
-    return packing.packed_pieces(docs, packing.read_vocabulary())
+    """Sequences of token ids, each with the pieces of documents it holds."""
+    return packing.packed_sequences(docs, packing.read_vocabulary())
 
 
 STAGES = [

@@ -159,6 +159,16 @@ def packed_pieces(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_LENGT
     )
 
 
+def packed_sequences(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
+    """The packed sequences themselves: their token ids, and the pieces of texts they hold.
+
+    ``ids`` are little-endian unsigned 32-bit integers. Texts are treated as in
+    ``packed_pieces``.
+    """
+    encoded = stored(encode_texts(docs, vocabulary, SEPARATOR_ID), "packing_encoded")
+    return sequences(stored(cut_windows(encoded, length), "packing_windows"), length)
+
+
 def read_vocabulary(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
     """The text of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from refinery.llm import (
     katz, mixing, packing, quality_rules, sharding, simhash, token_files, toxicity, vector_search, web_archive,
 )
@@ -84,6 +85,21 @@ def test_boundary_windows_are_joined(docs, encoded):
     assert len({r["sequence_id"] for r in rows}) == len(rows)
 
 
+def test_corpus_ends_in_sequences_of_token_ids(docs, encoded, spark):
+    rows = sorted(corpus_pipeline.pack_sequences(spark, docs.unionByName(docs).repartition(3), "").collect())
+    assert [r["sequence_id"] for r in rows] == list(range(len(rows)))
+    tokens = Counter()
+    for r in rows:
+        ids, place = np.frombuffer(r["ids"], dtype="<u4").tolist(), 0
+        for p in r["pieces"]:
+            assert p["offset"] == place
+            place += p["length"]
+            assert ids[p["offset"]:place] == [*encoded[p["doc_id"]], 1][p["start"]:p["start"] + p["length"]]
+            tokens[p["doc_id"]] += p["length"]
+        assert place == len(ids) and (len(ids) == packing.SEQUENCE_LENGTH or r is rows[-1])
+    assert tokens == {i: 2 * len(ids) + 2 for i, ids in enumerate(encoded)}
+
+
 def test_shards_keep_copies_together(docs):
     rows = sharding.assign_shards(docs.unionByName(docs), 3).collect()
     assert len(rows) == 2 * len(TEXTS)
