@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from refinery import tables
-from refinery.operators import analytics, clusters, history, layers, profiles, quality
+from refinery.operators import analytics, clusters, directory, history, layers, profiles, quality
 from refinery.plans.sql import LAYERS_CTE, LISTING_SELECT
-from refinery.schema import LISTING_COLUMNS
+from refinery.schema import LISTING_COLUMNS, LISTING_SCHEMA
 
 
 def _layers(spark: SparkSession, base_dir: str):
@@ -237,6 +238,27 @@ def rule_table_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+VIOLATING_ROW = T.StructType([*LISTING_SCHEMA.fields, T.StructField("count", T.LongType())])
+
+
+def rule_violation_samples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every row that violates an enabled rule of the rule table, once per rule, as its layer has it."""
+    names = ("landing", "bronze", "silver", "gold")
+    rules = quality.rules_from_table(tables.quality_rules(spark, base_dir))
+    return quality.rule_violations(dict(zip(names, _layers(spark, base_dir))), rules, VIOLATING_ROW)
+
+
+def brewery_directory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One merged record for each real brewery among all landed listings."""
+    return directory.brewery_directory(tables.landing_table(spark, base_dir))
+
+
+def brewery_census(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Real breweries per state and type, beside the gold count of the same pair."""
+    landing = tables.landing_table(spark, base_dir)
+    return directory.brewery_census(directory.brewery_directory(landing), layers.gold_from_landing(landing))
+
+
 def state_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw state spellings that differ only in case or outer spaces."""
     return profiles.spelling_variants(tables.landing_table(spark, base_dir), "state")

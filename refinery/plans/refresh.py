@@ -68,6 +68,10 @@ def _refreshed_log(paths: LayerPaths) -> str:
     return f"{paths.root}/refreshed_batches"
 
 
+def _refreshed_landings(paths: LayerPaths) -> str:
+    return f"{paths.root}/refreshed_landings"
+
+
 def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A log of appended rows, empty before its first entry."""
     if snapshots.exists(spark, path):
@@ -92,13 +96,15 @@ def split_landed(
     in which case nothing is written.
     """
 
+    json_lines = source_format == "json"
+
     def stage(batch: DataFrame, batch_id: int) -> None:
-        files.write_parquet(batch, snapshots.version_path(_staged(paths), batch_id))
+        rows = files.json_rows(batch.select("value"), schema) if json_lines else batch
+        files.write_parquet(rows, snapshots.version_path(_staged(paths), batch_id))
 
     # Without an age limit of its own, Spark skips files a week older than the newest.
-    stream = spark.readStream.format(source_format).schema(schema).option("maxFileAge", files.MAX_FILE_AGE)
-    if source_format == "json":
-        stream = stream.option("timestampNTZFormat", files.TIMESTAMP_NTZ_FORMAT).option("mode", "PERMISSIVE")
+    stream = spark.readStream.option("maxFileAge", files.MAX_FILE_AGE)
+    stream = stream.format("text") if json_lines else stream.format(source_format).schema(schema)
     query = (
         stream.load(source)
         .writeStream.foreachBatch(stage)
@@ -112,10 +118,14 @@ def split_landed(
     if not waiting:
         return None
     landed = spark.read.schema(schema).parquet(*[snapshots.version_path(_staged(paths), v) for v in waiting])
+    _write_split(landed, paths)
+    return waiting[-1]
+
+
+def _write_split(landed: DataFrame, paths: LayerPaths) -> None:
     quarantine, bronze = layers.split_landing(landed)
     files.write_csv(quarantine, paths.quarantine)
     files.write_parquet(bronze, paths.bronze)
-    return waiting[-1]
 
 
 def record_refresh(spark: SparkSession, paths: LayerPaths, batch: int) -> None:
@@ -123,6 +133,27 @@ def record_refresh(spark: SparkSession, paths: LayerPaths, batch: int) -> None:
     spark.createDataFrame([(batch,)], "batch long").coalesce(1).write.mode("append").parquet(_refreshed_log(paths))
 
 
+def split_full_landing(spark: SparkSession, paths: LayerPaths) -> int | None:
+    """Split the newest complete landing below ``paths.landing`` into quarantine and bronze.
+
+    Each version there is a full crawl that replaces the ones before, also
+    those that no refresh has taken up. Returns the version, or None when
+    ``record_landing`` has it already or there is none.
+    """
+    version = snapshots.latest_version(spark, paths.landing)
+    done = _read_log(spark, _refreshed_landings(paths), "version long").agg(F.max("version")).first()[0]
+    if version is None or version == done:
+        return None
+    _write_split(files.read_json_lines(spark, snapshots.version_path(paths.landing, version), LISTING_SCHEMA), paths)
+    return version
+
+
+def record_landing(spark: SparkSession, paths: LayerPaths, version: int) -> None:
+    """Record that every layer holds the full landing ``version``."""
+    log = spark.createDataFrame([(version,)], "version long").coalesce(1)
+    log.write.mode("append").parquet(_refreshed_landings(paths))
+
+
 def consume_landing(
     spark: SparkSession,
     source: str,

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from refinery.functions import json as J
+
 # Timestamps keep their microseconds in text formats.
 TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -38,16 +40,28 @@ def write_json_lines(df: DataFrame, path: str) -> None:
     )
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: T.StructType, mode: str = "PERMISSIVE") -> DataFrame:
-    """Read JSON Lines with a declared schema; missing keys give NULL, unknown keys are ignored."""
+def json_rows(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """Rows of JSON Lines held in a column ``value``: one per object, also of those in an array.
+
+    Missing keys give NULL and unknown keys are ignored. A line that is not
+    exactly one JSON object or array gives an all-NULL row, so that nothing is
+    lost in silence; blank lines give nothing.
+    """
+    text = F.when(J.parse("value").isNotNull(), F.col("value"))
+    rows = F.from_json(text, T.ArrayType(schema), {"timestampNTZFormat": TIMESTAMP_NTZ_FORMAT})
+    broken = F.array(F.lit(None).cast(schema))
     return (
-        spark.read.schema(schema)
-        .option("mode", mode)
-        .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
-        .json(path)
+        lines.where(F.col("value").rlike("\\S"))
+        .select(F.explode(F.coalesce(rows, broken)).alias("_row"))
+        .select("_row.*")
     )
 
 
+def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of a folder of JSON Lines files under a declared schema, as ``json_rows`` reads them."""
+    return json_rows(spark.read.text(path).select("value"), schema)
+
+
 def csv_rows(df: DataFrame) -> DataFrame:
     """Rows ready for a CSV sink: texts that begin with a backslash get another one, which keeps ``\\N`` apart from NULL."""
     return df.select(*_texts(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c)))
