@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from refinery import tables
 from refinery.operators import history, layers
 from refinery.plans.sql import LISTING_SELECT
 from refinery.schema import LISTING_COLUMNS
+from refinery.session import new_work_dir
+from refinery.sources import snapshots
 
 _PER_RUN_SILVER_CTE = f"""
 WITH bronze AS (SELECT DISTINCT run_id, {LISTING_SELECT} FROM brewery_landing WHERE id IS NOT NULL),
@@ -220,3 +223,46 @@ SELECT {", ".join("r." + c for c in _FIELDS)}, r.quarantined_rows, c.candidate_i
        CASE WHEN c.candidate_ids = 1 THEN c.first_id END AS recovered_id
 FROM rejects r JOIN candidates c ON {" AND ".join(f"r.{c} IS NOT DISTINCT FROM c.{c}" for c in _FIELDS)}
 """
+
+
+# --- distinct listings, from stored sketches ---------------------------------
+
+# Registers of a sketch as a power of two: a standard error of about 0.6 %.
+SKETCH_SIZE = 15
+SKETCHES = "run_id bigint, ids binary"
+
+
+def store_id_sketches(spark: SparkSession, landing: DataFrame, path: str) -> None:
+    """Append a sketch of the distinct ids of every run that the table at ``path`` doesn't hold yet.
+
+    A run is read once, when it is new; its rows are sketched map-side.
+    """
+    if snapshots.exists(spark, path):
+        known = spark.read.schema(SKETCHES).parquet(path).select("run_id")
+        landing = landing.join(known, "run_id", "left_anti")
+    # A sketch ignores empty texts, which are ids here.
+    key = F.concat(F.lit("#"), F.col("id"))
+    runs = landing.groupBy("run_id").agg(F.hll_sketch_agg(key, SKETCH_SIZE).alias("ids"))
+    runs.write.mode("append").parquet(path)
+
+
+def distinct_ids_from_sketches(sketches: DataFrame, recent: int = 30) -> DataFrame:
+    """Estimated distinct ids of each run, of the ``recent`` run numbers up to it and of all runs so far.
+
+    The windows run over one small row per run.
+    """
+    by_run = Window.partitionBy().orderBy("run_id")
+    merged = lambda window: F.hll_sketch_estimate(F.hll_union_agg("ids").over(window)).cast("double")
+    return sketches.select(
+        "run_id",
+        F.hll_sketch_estimate("ids").cast("double").alias("ids_in_run"),
+        merged(by_run.rangeBetween(1 - recent, 0)).alias(f"ids_in_{recent}_runs"),
+        merged(by_run.rangeBetween(Window.unboundedPreceding, 0)).alias("ids_so_far"),
+    )
+
+
+def distinct_ids_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct listings that each run, the last 30 runs and all runs so far brought, from stored sketches."""
+    path = new_work_dir(spark, "distinct_ids_by_run") + "/sketches"
+    store_id_sketches(spark, tables.landing_table(spark, base_dir), path)
+    return distinct_ids_from_sketches(spark.read.schema(SKETCHES).parquet(path))
