@@ -30,6 +30,9 @@ BLOCK_QUERIES = 1024
 NEIGHBOURS = 20
 QUERY_STEP = 20
 
+# The signs that a byte of a code stands for.
+BYTE_SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 - 1
+
 BLOCKS = "dimensions int, ids array<array<long>>, vectors binary, codes binary, scales binary, centroid binary"
 QUERIES = "query_dimensions int, query_ids array<long>, query_vectors binary"
 
@@ -42,11 +45,11 @@ def rotation(dimensions: int) -> np.ndarray:
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """Rows whose vector is present, not zero, and made of finite numbers only."""
+    """Rows whose vector is present, not zero, and made of finite numbers only; of rows with one id, the smallest vector."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
-    return vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)).select(
-        F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>")
-    )
+    rows = vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
+    vector = F.col("embedding").cast("array<float>")
+    return rows.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min(vector).alias("embedding"))
 
 
 def _dealt(rows: DataFrame, block: int) -> DataFrame:
@@ -132,21 +135,33 @@ def search_block(queries: np.ndarray, vectors: np.ndarray, codes: bytes, scales:
     """
     size, dimensions = vectors.shape
     lengths, fits = np.frombuffer(scales).reshape(2, size)
-    bits = np.unpackbits(np.frombuffer(codes, dtype=np.uint8).reshape(size, -1), axis=1, count=dimensions)
-    signs = (bits.astype(np.float32) * 2 - 1) / np.float32(np.sqrt(dimensions))
-    turned = (queries @ rotation(dimensions).T).astype(np.float32)
-    estimates = turned @ signs.T * (lengths / fits).astype(np.float32)
-    estimates += (queries @ np.frombuffer(centroid)).astype(np.float32)[:, None]
-    spread = lengths * np.sqrt(1 - fits**2) / fits * ERROR_DEVIATIONS / np.sqrt(max(1, dimensions - 1))
-    for query, estimate in zip(queries, estimates):
+    # One row per byte of the codes, so that a byte's values for all vectors lie together.
+    packed = np.ascontiguousarray(np.frombuffer(codes, dtype=np.uint8).reshape(size, -1).T)
+    turned = np.zeros((len(queries), len(packed) * 8))
+    turned[:, :dimensions] = queries @ rotation(dimensions).T / np.sqrt(dimensions)
+    # What each of a byte's 256 values adds to a query's estimate.
+    sums = (turned.reshape(len(queries), -1, 8) @ BYTE_SIGNS.T).astype(np.float32)
+    scale = (lengths / fits).astype(np.float32)
+    spread = (lengths * np.sqrt(1 - fits**2) / fits * ERROR_DEVIATIONS / np.sqrt(max(1, dimensions - 1))).astype(np.float32)
+    for query, table, offset in zip(queries, sums, queries @ np.frombuffer(centroid)):
+        rows = np.arange(size)
         if size > wanted:
-            best = np.argpartition(-estimate, wanted - 1)[:wanted]
-            reached = (vectors[best] * query).sum(axis=1).min()
+            estimate = table[0][packed[0]]
+            for values, column in zip(table[1:], packed[1:]):
+                estimate += values[column]
+            estimate *= scale
+            best = np.argpartition(estimate, size - wanted)[size - wanted:]
+            reached = (vectors[best] @ query).min() - offset
+            length = np.float32(np.linalg.norm(query))
             # The last term covers the rounding of the estimates.
-            upper = estimate + spread * np.linalg.norm(query) + 1e-5 * np.abs(estimate)
-            rows = np.union1d(np.flatnonzero(upper >= reached), best)
-        else:
-            rows = np.arange(size)
+            near = estimate + spread * length >= reached - 1e-5 * (length * lengths.max() + abs(offset))
+            near[best] = True
+            rows = np.flatnonzero(near)
+        if len(rows) > 2 * wanted:
+            products = vectors[rows] @ query
+            least = np.partition(products, len(rows) - wanted)[len(rows) - wanted]
+            rows = rows[products >= least - 1e-12 * abs(products).max()]
+        # Sums in a fixed order give equal vectors equal scores.
         scores = (vectors[rows] * query).sum(axis=1)
         order = np.argsort(-scores, kind="stable")[:wanted]
         yield rows[order], scores[order]
@@ -158,6 +173,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS
     Both tables hold ``vec_id`` and ``embedding``. Rows without a usable vector
     take no part, a query never finds its own id, vectors of another length
     than the query's are left out, and ties go to the smaller ``vec_id``.
+    Repeated rows count once, other columns are ignored, and an empty table
+    gives no rows.
     Every block of queries meets every block of vectors once; only each
     block's best rows go on to the final ranking.
     """

@@ -168,6 +168,15 @@ def test_search_finds_the_nearest(spark):
         assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == query] == best
 
 
+def test_repeated_vectors_and_odd_tables(spark):
+    rows = [(i, [float(i), 1.0, 2.0], "x") for i in range(30)]
+    table = spark.createDataFrame(rows * 2, "vec_id long, embedding array<float>, rank string")
+    found = vector_search.nearest(table, table.where("vec_id = 20"), 5).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"]) for r in found] == [(1, 29), (2, 28), (3, 27), (4, 26), (5, 25)]
+    assert vector_search.nearest(table.limit(0), table, 5).count() == 0
+    assert vector_search.nearest(table, table.limit(0), 5).count() == 0
+
+
 def test_model_scores_sum_and_grow_with_training(docs):
     rows = {r["doc_id"]: r for r in katz.text_scores(docs).collect()}
     assert [rows[i]["n_tokens"] for i in range(len(TEXTS))] == [len(words(t)) + 1 for t in TEXTS]
