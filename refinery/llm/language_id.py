@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -139,11 +141,15 @@ def labelled_sample(docs: DataFrame) -> tuple[list[str], list[str]]:
     if not frequent:
         return [], []
     each = SAMPLE_TEXTS // len(frequent)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    order = F.xxhash64("doc_id")
+    # About twice the texts wanted of each language, by hash, so that no task sorts a whole language.
+    near = reduce(or_, [
+        (F.col("lang") == row["lang"]) & (order <= min(int(2**65 * each / row["count"]) - 2**63, 2**63 - 1)) for row in frequent
+    ])
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("_order", "doc_id"))
     picked = (
-        known.where(F.col("lang").isin([row["lang"] for row in frequent])).select("lang", "doc_id")
-        .withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= each)
-        .select(F.col("doc_id").alias("_id")).distinct()
+        known.where(near).select("lang", "doc_id", order.alias("_order")).withColumn("_place", place)
+        .where(F.col("_place") <= each).select(F.col("doc_id").alias("_id")).distinct()
     )
     # At most SAMPLE_TEXTS ids. Where ids repeat, the sample is cut to its size again.
     rows = known.join(F.broadcast(picked), F.col("doc_id") == F.col("_id")).select("doc_id", "lang", "text")
