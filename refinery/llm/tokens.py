@@ -33,12 +33,15 @@ class TextEncoder:
 
     ``vocabulary`` is the JSON text of the tokenizer file. Ids come as
     little-endian unsigned integers of the smallest width that holds them all
-    (``dtype``). Special tokens spelled out in a text are ordinary text.
+    (``dtype``). A special token spelled out in a text becomes that token, as
+    in the library's own encoding; with ``plain_specials`` it is ordinary text.
     """
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, plain_specials: bool = False):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain_specials
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.whole_only = [token.content for token in added if not (plain_specials and token.special)]
         self.model = self.tokenizer.model
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
@@ -50,6 +53,8 @@ class TextEncoder:
         """The ids of ``text`` as bytes; none for an empty or missing text."""
         if not text:
             return b""
+        if any(token in text for token in self.whole_only):
+            return self._whole(text)
         parts = [self._segment(s) for s in _segments(text)]
         return self._whole(text) if None in parts else b"".join(parts)
 
@@ -90,9 +95,9 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=1)
-def text_encoder(vocabulary: str) -> TextEncoder:
+def text_encoder(vocabulary: str, plain_specials: bool = False) -> TextEncoder:
     """The encoder that all tasks of a Python worker share, with the words it has met."""
-    return TextEncoder(vocabulary)
+    return TextEncoder(vocabulary, plain_specials)
 
 
 def _segments(text: str) -> Iterator[str]:

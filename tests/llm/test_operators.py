@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from refinery.llm import (
-    katz, mixing, packing, quality_rules, sharding, simhash, token_files, toxicity, vector_search, web_archive,
+    katz, mixing, packing, quality_rules, sharding, simhash, token_files, tokens, toxicity, vector_search,
+    web_archive,
 )
 
 LONG = " ".join(f"word{i % 900}" for i in range(30_000))
@@ -36,10 +37,21 @@ def docs(spark):
 @pytest.fixture(scope="module")
 def encoded():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
 
 
+def test_special_tokens_in_texts():
+    vocabulary = packing.read_vocabulary()
+    tokenizer = Tokenizer.from_str(vocabulary)
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "a  b <|endof text|> c"]
+    for plain in (False, True):
+        tokenizer.encode_special_tokens = plain
+        encoder = tokens.TextEncoder(vocabulary, plain)
+        for text in texts:
+            expected = tokenizer.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == expected
+
+
 def crc(ids):
     return zlib.crc32(np.array(ids, dtype="<u4").tobytes())
 
