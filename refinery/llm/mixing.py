@@ -154,7 +154,8 @@ def mixed_pieces(docs: DataFrame, seed: int = SEED) -> tuple[DataFrame, DataFram
         "source_rank", "block", "row", (begin - first).alias("first"),
         (F.least(last + 1, block_start + BLOCK_WORDS) - begin).alias("words"),
     )
-    mix = pieces.join(drawn_blocks(sources, seed), ["source_rank", "block"])
+    # The list of blocks grows with the corpus, while the plan it comes from looks small enough to broadcast.
+    mix = pieces.join(drawn_blocks(sources, seed).hint("merge"), ["source_rank", "block"])
     return mix.select("row", "shard", "pass", "first", "words"), placed
 
 
@@ -190,9 +191,13 @@ def mix_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
     A document that is taken as a whole several times gives as many equal
     rows; where a pass takes only some of its blocks, neighbouring ones form a
     row. White space stays as it is, behind the word it follows. Documents
-    that the mix leaves out, and those without words, give none.
+    that the mix leaves out, and those without words, give none. Columns of any
+    name come along unchanged.
     """
-    keyed = sized(docs, *docs.columns)
+    # Columns that only come along get names of their own here.
+    carried = {name: f"_kept_{name}" for name in docs.columns if name not in ("doc_id", "text", "source")}
+    renamed = docs.withColumnsRenamed(carried)
+    keyed = sized(renamed, *renamed.columns)
     mix, _ = mixed_pieces(keyed.select("row", "doc_id", "source", "size"), seed)
     gap = F.col("first") - F.coalesce(
         F.lag(F.col("first") + F.col("words")).over(Window.partitionBy("row", "pass").orderBy("first")), F.lit(-1)
@@ -203,28 +208,31 @@ def mix_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
         .groupBy("row", "pass", "_run")
         .agg(F.min("first").alias("first"), F.sum("words").alias("words"))
     )
-    word = re.compile(WORD)
-
-    @F.pandas_udf("string")
-    def excerpt(texts: pd.Series, firsts: pd.Series, counts: pd.Series) -> pd.Series:
-        return pd.Series([_excerpt(word, *row) for row in zip(texts, firsts, counts)], dtype=object)
-
-    whole = (F.col("first") == 0) & (F.col("words") == F.col("size"))
-    joined = keyed.join(runs, "row")
-    part = joined.where(~whole).withColumn("text", excerpt("text", "first", "words"))
-    return joined.where(whole).select(*docs.columns).unionByName(part.select(*docs.columns))
-
-
-def _excerpt(word: re.Pattern, text: str, first: int, count: int) -> str:
-    """The ``count`` words from number ``first`` on, with the white space up to the next word."""
-    start, end = 0, len(text)
-    for number, match in enumerate(word.finditer(text)):
-        if number == first and first:
-            start = match.start()
-        if number == first + count:
-            end = match.start()
-            break
-    return text[start:end]
+    cuts = runs.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first", "words"))).alias("_cuts"))
+
+    @F.pandas_udf("array<string>")
+    def excerpts(texts: pd.Series, cuts: pd.Series) -> pd.Series:
+        return pd.Series([_excerpts(text, [(cut["first"], cut["words"]) for cut in own]) for text, own in zip(texts, cuts)])
+
+    is_whole = lambda cut: (cut["first"] == 0) & (cut["words"] == F.col("size"))
+    joined = keyed.join(cuts, "row").withColumns({
+        "_whole": F.size(F.filter("_cuts", is_whole)), "_parts": F.filter("_cuts", lambda cut: ~is_whole(cut)),
+    })
+    whole = joined.where(F.col("_whole") > 0).withColumn("text", F.explode(F.array_repeat("text", F.col("_whole"))))
+    part = joined.where(F.size("_parts") > 0).withColumn("text", F.explode(excerpts("text", "_parts")))
+    columns = [F.col(carried.get(name, name)).alias(name) for name in docs.columns]
+    return whole.select(*columns).unionByName(part.select(*columns))
+
+
+def _excerpts(text: str, cuts: list[tuple[int, int]]) -> list[str]:
+    """For each (first, count) the words from that number on, with the white space up to the next word.
+
+    The text is read once, however many excerpts it gives.
+    """
+    wanted = {number for first, count in cuts for number in (first, first + count)}
+    places = {number: match.start() for number, match in enumerate(re.finditer(WORD, text)) if number in wanted}
+    places[0] = 0
+    return [text[places[first]:places.get(first + count, len(text))] for first, count in cuts]
 
 
 def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -180,6 +180,17 @@ def test_search_finds_the_nearest(spark):
         assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == query] == best
 
 
+def test_mixed_excerpts_come_from_their_texts(spark):
+    # Made-up texts, one of them long; the extra columns are named like the operator's own.
+    texts = {1: " ".join(f"w{i}" for i in range(300_000)), 2: "only  a few\nwords ", 3: None}
+    rows = [(i, text, source, i * 10, "r", 5) for i, text in texts.items() for source in ("a", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, row long, shard string, size int")
+    mixed = mixing.mix_documents(docs).collect()
+    assert mixed and all(r["text"] in texts[r["doc_id"]] and r["row"] == r["doc_id"] * 10 and r["size"] == 5 for r in mixed)
+    taken = mixing.words_taken(docs).agg({"taken": "sum"}).first()[0]
+    assert sum(len(words(r["text"])) for r in mixed) == taken
+
+
 def test_repeated_vectors_and_odd_tables(spark):
     rows = [(i, [float(i), 1.0, 2.0], "x") for i in range(30)]
     table = spark.createDataFrame(rows * 2, "vec_id long, embedding array<float>, rank string")
