@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from refinery import tables
 from refinery.operators import layers
-from refinery.plans import listings
+from refinery.plans import history, listings
 
 
 def test_distinct_ids_within_five_percent(spark):
@@ -44,3 +44,21 @@ def test_medians_within_one_percent_of_rank(spark):
             at_or_below = sum(v <= value for v in values)
             target = (n + 1) / 2
             assert below - 0.01 * n - 1 <= target <= at_or_below + 0.01 * n + 1, (country, col)
+
+
+def test_distinct_ids_by_run(spark, odd, scratch):
+    landing = tables.landing_table(spark, odd)
+    path = scratch + "/sketches"
+    # Runs arrive in two parts; each is sketched once.
+    history.store_id_sketches(spark, landing.where("run_id <= 60"), path)
+    history.store_id_sketches(spark, landing, path)
+    sketches = spark.read.schema(history.SKETCHES).parquet(path)
+    ids = {}
+    for row in landing.select("run_id", "id").collect():
+        ids.setdefault(row["run_id"], set()).update([row["id"]] if row["id"] is not None else [])
+    rows = history.distinct_ids_from_sketches(sketches).collect()
+    assert sorted(row["run_id"] for row in rows) == sorted(ids)
+    for run, *found in map(tuple, rows):
+        for first, estimate in zip((run, run - 29, min(ids)), found):
+            exact = len(set().union(*(own for of, own in ids.items() if first <= of <= run)))
+            assert abs(estimate - exact) <= (0.05 * exact if exact > 1 else 0)
