@@ -1,4 +1,4 @@
-"""Running totals within large groups, without a task that sees a whole group."""
+"""Running totals and joins over large groups, without a task that sees a whole group."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A key is frequent if more than one row in so many has it, so there are fewer frequent keys than this.
+FREQUENT_SHARE = 1000
+
 
 def with_sum_before(rows: DataFrame, group: str, order: list[str], amount: Column, name: str) -> DataFrame:
     """Adds ``name``: the sum of ``amount`` over the rows of the same ``group`` that come before.
@@ -31,3 +34,17 @@ def with_sum_before(rows: DataFrame, group: str, order: list[str], amount: Colum
         .withColumn(name, (F.col("_base") + F.col("_before")).cast("long"))
         .drop("_chunk", "_amount", "_before", "_base")
     )
+
+
+def join_by_key(rows: DataFrame, key: str, found: DataFrame) -> DataFrame:
+    """``rows`` joined with ``found``, which holds each key once and in ``n_rows`` how many of the rows have it.
+
+    Frequent keys are joined by broadcast, which leaves their rows where they
+    are; all others are joined as Spark sees fit. ``key`` must not be missing.
+    Both tables are read more than once, so give stored ones.
+    """
+    total = found.agg(F.sum("n_rows")).first()[0] or 0
+    frequent = F.col("n_rows") * FREQUENT_SHARE > total
+    hot = F.broadcast(found.where(frequent).drop("n_rows"))
+    others = rows.join(F.broadcast(found.where(frequent).select(key)), key, "left_anti")
+    return rows.join(hot, key).unionByName(others.join(found.where(~frequent).drop("n_rows"), key))

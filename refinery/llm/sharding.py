@@ -5,25 +5,25 @@ size, each the shard with the least room that still holds it, found through a
 balanced tree of the shards' free space. For a given number of shards, the
 capacity is the smallest one that needs no further shard.
 
-Packing is sequential, so it works on a summary whose size does not depend on
-the table: groups that make up more than a small share of all bytes are
-packed one by one, and there can be only so many of them; smaller groups are
-first bundled by the hash of their text into a fixed number of bundles.
+Packing is sequential, but groups of equal size are interchangeable. So it works
+on a table of sizes and how many groups have each. As the sizes differ, their
+number is at most the square root of twice the table's bytes. Spark then numbers
+the groups of each size and looks up which shard takes which numbers.
 """
 
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm.running import with_sum_before
+from refinery.llm.running import join_by_key, with_sum_before
 from refinery.llm.storage import stored
 from refinery.tables import read_table
 
 SHARDS = 8
-BUNDLES = 1 << 14
 # The capacity found is within this share of the smallest one.
 CAPACITY_STEP = 1e-4
 
@@ -73,35 +73,43 @@ class FreeSpace:
         return found
 
 
-def best_fit_decreasing(sizes: list[int], capacity: int) -> tuple[list[int], int]:
-    """The shard of each group when shards hold ``capacity``, and how many shards that takes.
+def best_fit_decreasing(sizes: list[tuple[int, int]], capacity: int) -> tuple[list[tuple[int, int, int]], int]:
+    """Which shard takes how many groups of each size when shards hold ``capacity``, and how many shards that takes.
 
-    ``sizes`` must be in decreasing order and none above ``capacity``.
+    ``sizes`` are pairs of a size and its number of groups, in decreasing
+    order and none above ``capacity``; the result has rows of size, shard and
+    number. The tightest shard for a group stays the tightest for the next one
+    of that size, so it takes as many as it holds.
     """
     space, shards, placed = FreeSpace(), 0, []
-    for size in sizes:
-        free, shard = space.take(size) or (capacity, shards)
-        shards = max(shards, shard + 1)
-        placed.append(shard)
-        space.add(free - size, shard)
+    for size, groups in sizes:
+        while groups:
+            free, shard = space.take(size) or (capacity, shards)
+            shards = max(shards, shard + 1)
+            taken = min(groups, free // size)
+            placed.append((size, shard, taken))
+            space.add(free - taken * size, shard)
+            groups -= taken
     return placed, shards
 
 
-def balanced_shards(sizes: list[int], shards: int) -> list[int]:
-    """The shard of each group, filling ``shards`` shards as evenly as the groups allow.
+def balanced_shards(sizes: list[tuple[int, int]], shards: int) -> list[tuple[int, int, int]]:
+    """Which shard takes how many groups of each size, filling ``shards`` shards as evenly as the groups allow.
 
     Groups above an even share get a shard of their own; the others share the
     rest, at the smallest capacity for which best-fit-decreasing needs no more.
-    ``sizes`` must be in decreasing order.
+    Takes and returns what ``best_fit_decreasing`` does.
     """
-    own, total = 0, sum(sizes)
-    while own < min(len(sizes), shards - 1) and sizes[own] * (shards - own) >= total:
-        total -= sizes[own]
-        own += 1
-    rest, left = sizes[own:], shards - own
+    rest, alone, total = list(sizes), [], sum(size * groups for size, groups in sizes)
+    while rest and len(alone) < shards - 1 and rest[0][0] * (shards - len(alone)) >= total:
+        size, groups = rest[0]
+        alone.append((size, len(alone), 1))
+        total -= size
+        rest[:1] = [(size, groups - 1)] if groups > 1 else []
     if not rest:
-        return list(range(own))
-    low = max(rest[0], -(-total // left))
+        return alone
+    left = shards - len(alone)
+    low = max(rest[0][0], -(-total // left))
     high, placed = low, best_fit_decreasing(rest, low)
     while placed[1] > left:
         low, high = high + 1, high + max(1, int(high * CAPACITY_STEP * 16))
@@ -113,7 +121,23 @@ def balanced_shards(sizes: list[int], shards: int) -> list[int]:
             low = middle + 1
         else:
             high, placed = middle, attempt
-    return list(range(own)) + [own + shard for shard in placed[0]]
+    return alone + [(size, len(alone) + shard, groups) for size, shard, groups in placed[0]]
+
+
+def place_groups(groups: DataFrame, shards: int) -> DataFrame:
+    """Adds ``shard`` to ``groups`` (``text_hash``, ``bytes`` and any other columns), a stored table."""
+    sizes = [tuple(row) for row in groups.groupBy("bytes").count().orderBy(F.desc("bytes")).toLocalIterator()]
+    runs, numbers = defaultdict(list), defaultdict(int)
+    for size, shard, taken in balanced_shards(sizes, shards):
+        runs[size].append((numbers[size], shard))
+        numbers[size] += taken
+    plan = groups.sparkSession.createDataFrame(
+        [(size, numbers[size], runs[size]) for size, _ in sizes],
+        "bytes long, n_rows long, _runs array<struct<start: long, shard: int>>",
+    )
+    numbered = stored(with_sum_before(groups, "bytes", ["text_hash"], F.lit(1), "_number"), "shard_group_numbers")
+    run = F.array_max(F.filter("_runs", lambda run: run["start"] <= F.col("_number")))
+    return join_by_key(numbered, "bytes", plan).withColumn("shard", run["shard"]).drop("_runs", "_number")
 
 
 def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -124,7 +148,6 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     slot of their own, and rows without ``doc_id`` are dealt like others.
     Further columns are ignored; an empty table gives no rows.
     """
-    spark = docs.sparkSession
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     digests = stored(
         docs.select(
@@ -136,27 +159,9 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         ),
         "shard_digests",
     )
-    groups = stored(digests.groupBy("text_hash").agg(F.sum("size").alias("bytes")), "shard_groups")
-    total = groups.agg(F.sum("bytes")).first()[0] or 0
-    large = F.col("bytes") * BUNDLES > total
-    bundle = F.pmod("text_hash", F.lit(BUNDLES))
-    bundles = groups.where(~large).groupBy(bundle.alias("key")).agg(F.sum("bytes").alias("bytes"))
-    # At most BUNDLES groups are large and at most BUNDLES bundles exist.
-    items = [(row["text_hash"], True, row["bytes"]) for row in groups.where(large).toLocalIterator()]
-    items += [(row["key"], False, row["bytes"]) for row in bundles.toLocalIterator()]
-    items.sort(key=lambda item: (-item[2], item[:2]))
-    placed = balanced_shards([item[2] for item in items], shards)
-    plan = spark.createDataFrame(
-        [(key, single, shard) for (key, single, _), shard in zip(items, placed)], "key long, single boolean, shard int"
-    )
-    singles = plan.where("single").select(F.col("key").alias("text_hash"), F.col("shard").alias("_own"))
-    bundled = plan.where("not single").select(F.col("key").alias("_bundle"), F.col("shard").alias("_shared"))
-    dealt = (
-        digests.join(F.broadcast(singles), "text_hash", "left")
-        .withColumn("_bundle", bundle)
-        .join(F.broadcast(bundled), "_bundle", "left")
-        .select("doc_id", "size", "text_crc32", F.coalesce("_own", "_shared").alias("shard"), "row")
-    )
+    groups = digests.groupBy("text_hash").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n_rows"))
+    placed = place_groups(stored(groups, "shard_groups"), shards).select("text_hash", "shard", "n_rows")
+    dealt = join_by_key(digests, "text_hash", stored(placed, "shard_plan")).drop("text_hash")
     numbered = with_sum_before(stored(dealt, "shard_rows"), "shard", ["doc_id", "row"], F.lit(1), "slot")
     return numbered.drop("row")
 

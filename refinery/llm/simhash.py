@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refinery.llm.running import join_by_key
 from refinery.llm.storage import stored
 from refinery.operators.clusters import connected_components
 from refinery.tables import read_table
@@ -153,7 +154,9 @@ def near_duplicate_groups(marks: DataFrame) -> DataFrame:
     if no row of the class has an id. ``marks`` is read more than once, so
     give a stored table.
     """
-    classes = stored(marks.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash_classes")
+    classes = stored(marks.groupBy("fingerprint").agg(
+        F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n_rows")
+    ), "simhash_classes")
     links = stored(linked_fingerprints(classes), "simhash_links")
     nodes = links.select(F.col("a").alias("id"), F.col("a").alias("key")).unionByName(
         links.select(F.col("b").alias("id"), F.col("a").alias("key"))
@@ -163,9 +166,9 @@ def near_duplicate_groups(marks: DataFrame) -> DataFrame:
     groups = linked.groupBy("label").agg(F.min("first_id").alias("group_id"))
     placed = linked.join(groups, "label").select("fingerprint", "group_id")
     components = classes.join(placed, "fingerprint", "left").select(
-        F.col("fingerprint").alias("_class"), F.coalesce("group_id", "first_id").alias("component_id")
+        "fingerprint", F.coalesce("group_id", "first_id").alias("component_id"), "n_rows"
     )
-    return marks.join(components, F.col("fingerprint") == F.col("_class")).drop("_class")
+    return join_by_key(marks, "fingerprint", stored(components, "simhash_components"))
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refinery.llm.running import join_by_key
 from refinery.llm.storage import file_system, stored
 from refinery.session import new_work_dir
 from refinery.tables import read_table
@@ -130,12 +131,13 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                      F.sha1(payload).alias("_sha1"), F.monotonically_increasing_id().alias("row")),
         "archive_pages",
     )
-    owners = (
-        keyed.where(F.length("payload") >= LEAST_REVISIT_BYTES)
-        .groupBy("_sha1")
-        .agg(F.max(F.struct("page_id", "row")).alias("owner"))
+    owners = keyed.groupBy("_sha1").agg(
+        F.max(F.struct("page_id", "row")).alias("owner"), F.count(F.lit(1)).alias("n_rows")
+    )
+    owner = F.when(F.length("payload") >= LEAST_REVISIT_BYTES, F.col("owner"))
+    rows = join_by_key(keyed, "_sha1", stored(owners, "archive_payloads")).select(
+        "page_id", "url", "payload", "row", owner.alias("owner")
     )
-    rows = keyed.join(owners, "_sha1", "left").select("page_id", "url", "payload", "row", "owner")
 
     def record_id(page_id: int | None, row: int) -> str:
         return f"<urn:page:{'' if page_id is None else page_id}:{row}>"
@@ -195,7 +197,7 @@ def reassembled(records: DataFrame) -> DataFrame:
     """
     part = F.col("segment_number").isNotNull()
     fields = ("record_type", "target_uri", "payload_digest", "refers_to")
-    joined = (
+    segmented = (
         records.where(part)
         .groupBy(F.coalesce("origin_id", "record_id").alias("record_id"))
         .agg(
@@ -203,13 +205,23 @@ def reassembled(records: DataFrame) -> DataFrame:
             F.max("total_length").alias("total_length"),
             F.sort_array(F.collect_list(F.struct("segment_number", "block"))).alias("parts"),
         )
-        .withColumn("block", F.aggregate("parts", F.lit(b""), lambda block, x: F.concat(block, x["block"])))
     )
     counted = F.col("parts.segment_number") == F.sequence(F.lit(1), F.size("parts"))
-    whole = counted & (F.length("block") == F.col("total_length"))
-    return records.where(~part).select("record_id", *fields, "block").unionByName(
-        joined.select("record_id", *fields, F.when(whole, F.col("block")).alias("block"))
+    length = F.aggregate("parts", F.lit(0).cast("long"), lambda total, x: total + F.length(x["block"]))
+    whole = F.when(counted & (length == F.col("total_length")), F.col("parts.block"))
+    kept = ("record_id", *fields)
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = [parts and b"".join(parts) for parts in (value.as_py() for value in batch.column("blocks"))]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(name) for name in kept), pa.array(blocks, pa.binary())], names=[*kept, "block"]
+            )
+
+    joined = segmented.select(*kept, whole.alias("blocks")).mapInArrow(
+        join, ", ".join(f"{name} string" for name in kept) + ", block binary"
     )
+    return records.where(~part).select(*kept, "block").unionByName(joined)
 
 
 def payloads(records: DataFrame) -> DataFrame:

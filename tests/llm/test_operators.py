@@ -124,12 +124,40 @@ def test_shards_keep_copies_together(docs):
 
 
 def test_best_fit_fills_the_tightest_shard():
-    assert sharding.best_fit_decreasing([6, 5, 4, 3, 2], 10) == ([0, 1, 0, 1, 1], 2)
+    assert sharding.best_fit_decreasing([(6, 1), (5, 1), (4, 1), (3, 1), (2, 1)], 10) == (
+        [(6, 0, 1), (5, 1, 1), (4, 0, 1), (3, 1, 1), (2, 1, 1)], 2)
+    loads, counts = Counter(), Counter(i * i % 97 + 1 for i in range(500))
+    placed = Counter()
+    for size, shard, groups in sharding.balanced_shards(sorted(counts.items(), reverse=True), 8):
+        loads[shard] += size * groups
+        placed[size] += groups
+    assert max(loads.values()) - min(loads.values()) <= 60 and len(loads) == 8 and placed == counts
+
+
+def test_counted_sizes_are_packed_like_single_groups():
+    random = np.random.default_rng(3)
+    for capacity in (40, 57, 100):
+        sizes = sorted(random.integers(1, 40, 300).tolist(), reverse=True)
+        free, expected = [], Counter()
+        for size in sizes:
+            tightest = min((room, shard) for shard, room in enumerate([*free, capacity]) if room >= size and (
+                shard < len(free) or not any(r >= size for r in free)))[1]
+            free[tightest:tightest + 1] = [(free[tightest] if tightest < len(free) else capacity) - size]
+            expected[size, tightest] += 1
+        placed, shards = sharding.best_fit_decreasing(sorted(Counter(sizes).items(), reverse=True), capacity)
+        assert shards == len(free) and sum((Counter({(s, b): n}) for s, b, n in placed), Counter()) == expected
+
+
+def test_shards_are_even_for_many_small_texts(spark):
+    rows = [(i, "x" * (i % 50) + str(i // 3)) for i in range(3000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sharding.assign_shards(table, 7).collect()
     loads = Counter()
-    sizes = sorted((i * i % 97 + 1 for i in range(500)), reverse=True)
-    for size, shard in zip(sizes, sharding.balanced_shards(sizes, 8)):
-        loads[shard] += size
-    assert max(loads.values()) - min(loads.values()) <= 60 and len(loads) == 8
+    for r in found:
+        assert r["size"] == len(rows[r["doc_id"]][1]) + 1
+        assert r["text_crc32"] == zlib.crc32(rows[r["doc_id"]][1].encode())
+        loads[r["shard"]] += r["size"]
+    assert len(found) == 3000 and len(loads) == 7 and max(loads.values()) - min(loads.values()) <= 60
 
 
 def test_mixing_meets_targets_and_repeats_evenly(docs):
