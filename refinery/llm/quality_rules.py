@@ -6,14 +6,13 @@ classes and of the language's most common words, each against the shares over
 all texts of that language, by Jensen-Shannon distance. Broken markup, shouted
 text, tables and word lists lie far from running prose in both; a text with a
 few long numbers, or a short one that happens to lack common words, only in
-one, and is kept. Where a language has no list of common words, or is missing,
-the character classes decide alone. Texts below a minimum length are not
-compared at all.
+one, and is kept. The common words are counted over all texts, so any language
+has them. Texts below a minimum length are not compared at all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refinery.llm.storage import stored
@@ -29,17 +28,14 @@ MAX_CLASS_DISTANCE = 0.16
 MAX_WORD_DISTANCE = 0.17
 MEDIAN_ACCURACY = 2000
 COMMON_PER_LANGUAGE = 10
+# Below this share of all words, a list of common words tells nothing: its texts are no single language.
+LEAST_COMMON_SHARE = 0.05
 
 # Characters outside each class; what no class holds counts as other characters.
 CHARACTER_CLASSES = (r"\P{Ll}+", r"\P{Lu}+", r"\P{N}+", NOT_SPACE, r"[^.,;:'\"!?()-]+")
 
-# The most common words of each language.
-COMMON_WORDS = {
-    "de": ("der", "die", "und", "in", "den", "von", "zu", "das", "mit", "ist"),
-    "en": ("the", "of", "and", "to", "in", "a", "is", "that", "for", "it"),
-    "es": ("de", "la", "que", "el", "en", "y", "los", "se", "del", "las"),
-    "fr": ("de", "la", "le", "et", "les", "des", "en", "un", "du", "une"),
-}
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+MEASURES = (*COUNTS, "class_distance", "word_distance", "base_failed", "kept")
 
 
 def character_counts(text: Column) -> Column:
@@ -47,34 +43,44 @@ def character_counts(text: Column) -> Column:
     return F.array(*(F.length(F.regexp_replace(text, outside, "")) for outside in CHARACTER_CLASSES))
 
 
-def common_words(lang: Column) -> Column:
-    """The common words of a row's language; none for other languages."""
-    table = F.create_map(*(F.lit(x) if isinstance(x, str) else F.array(*map(F.lit, x))
-                           for pair in COMMON_WORDS.items() for x in pair))
-    return F.coalesce(F.try_element_at(table, F.coalesce(lang, F.lit(""))), F.array().cast("array<string>"))
+def common_words(texts: DataFrame) -> DataFrame:
+    """The most common ``words`` of each ``language``: those that most of its texts hold, ties by the word itself.
 
+    Counting texts instead of occurrences keeps out what a few broken texts repeat.
+    """
+    held = texts.select("language", F.explode(F.array_distinct(F.split("text", SPACE))).alias("word")).where("word <> ''")
+    place = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "word"))
+    # Spark keeps only the first places of each partition before it brings a language's words together.
+    first = held.groupBy("language", "word").count().withColumn("place", place).where(F.col("place") <= COMMON_PER_LANGUAGE)
+    return first.groupBy("language").agg(F.sort_array(F.collect_list("word")).alias("common"))
+
+
+def place_bits(words: Column) -> Column:
+    """Bits that hold any place in ``words``."""
+    return F.length(F.bin(F.size(words)))
 
-def common_word_counts(words: Column, lang: Column) -> Column:
-    """How often each common word of the language occurs."""
-    return F.transform(common_words(lang), lambda w: F.size(words) - F.size(F.array_remove(words, w)))
 
+def word_windows(words: Column, bits: Column) -> Column:
+    """Every window of three words as one number, sorted: its hash, and in the last ``bits`` its place.
 
-def word_windows(words: Column) -> Column:
-    """The hash and place of every window of three words, in order of hash."""
+    Spark sorts plain numbers many times faster than pairs. The place takes 10
+    bits from the hash in a text of 1,000 words and 20 in one of a million.
+    """
     last = F.greatest(F.size(words) - 3, F.lit(0))
+    window = lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
     return F.sort_array(F.transform(
         F.sequence(F.lit(0), last),
-        lambda i: F.struct(
-            F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("place")
-        ),
+        lambda i: F.call_function("shiftleft", window(i), bits).bitwiseOR(i.cast("long")),
     ))
 
 
-def repeated_words(windows: Column) -> Column:
+def repeated_words(windows: Column, bits: Column) -> Column:
     """Words that lie in a window which the text holds more than once, from the sorted ``windows``."""
-    same = lambda i, j: F.coalesce(F.get(windows, i)["hash"] == F.get(windows, j)["hash"], F.lit(False))
-    repeated = F.filter(F.sequence(F.lit(0), F.size(windows) - 1), lambda i: same(i, i - 1) | same(i, i + 1))
-    places = F.sort_array(F.transform(repeated, lambda i: F.get(windows, i)["place"]))
+    hashed = lambda window: F.call_function("shiftright", window, bits)
+    same = lambda window, i: F.coalesce(hashed(window) == hashed(F.get(windows, i)), F.lit(False))
+    repeated = F.filter(windows, lambda window, i: same(window, i - 1) | same(window, i + 1))
+    size = F.call_function("shiftleft", F.lit(1).cast("long"), bits)
+    places = F.sort_array(F.transform(repeated, lambda window: window.bitwiseAND(size - 1).cast("int")))
     start = F.struct(F.lit(0).alias("words"), F.lit(-3).alias("last"))
     return F.aggregate(places, start, lambda a, place: F.struct(
         (a["words"] + F.least(F.lit(3), place - a["last"])).alias("words"), place.alias("last")
@@ -98,81 +104,86 @@ def distance(shares_a: Column, shares_b: Column) -> Column:
     return F.sqrt(F.greatest(total(terms) / 2, F.lit(0.0)))
 
 
-def with_histograms(docs: DataFrame) -> DataFrame:
-    """Adds each text's ``_words``, and its histograms ``_classes`` and ``_common`` as shares."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+def measured(texts: DataFrame, common: DataFrame) -> DataFrame:
+    """``texts`` with the base rules' counts instead of the text, and its histograms ``classes`` and ``words`` as shares."""
     # Each step is a column of its own, so that later steps read its value instead of computing it again.
-    return (
-        docs.withColumn("_words", F.array_remove(F.split(text, SPACE), ""))
-        .withColumns({"_classes": character_counts(text), "_length": F.length(text),
-                      "_common": common_word_counts(F.col("_words"), F.col("lang"))})
-        .withColumns({"_spaces": F.get("_classes", F.lit(CHARACTER_CLASSES.index(NOT_SPACE))),
-                      "_classes": shares(F.col("_classes"), F.col("_length")),
-                      "_common": shares(F.col("_common"), F.size("_words"))})
+    listed = F.coalesce("common", F.array().cast("array<string>"))
+    rows = (
+        texts.join(common, "language", "left")
+        .withColumn("_words", F.array_remove(F.split("text", SPACE), ""))
+        .withColumn("_bits", place_bits(F.col("_words")))
+        .withColumns({
+            "_classes": character_counts(F.col("text")), "_length": F.length("text"),
+            "_common": F.transform(listed, lambda word: F.size("_words") - F.size(F.array_remove("_words", word))),
+            "_windows": word_windows(F.col("_words"), F.col("_bits")),
+            "_lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(NOT_SPACE)),
+        })
+    )
+    spaces = F.get("_classes", F.lit(CHARACTER_CLASSES.index(NOT_SPACE)))
+    return rows.select(
+        "doc", "language",
+        F.size("_words").cast("long").alias("n_words"),
+        (F.col("_length") - spaces).cast("long").alias("word_chars"),
+        F.length(F.regexp_replace("text", SYMBOLS, "")).cast("long").alias("n_symbols"),
+        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
+        repeated_words(F.col("_windows"), F.col("_bits")).cast("long").alias("n_repeat_words"),
+        shares(F.col("_classes"), F.col("_length")).alias("classes"),
+        shares(F.col("_common"), F.size("_words")).alias("words"),
     )
 
 
-def language_references(docs: DataFrame) -> DataFrame:
+def usual_histograms(rows: DataFrame) -> DataFrame:
     """The usual histograms of each language: the median share of every bin over all its texts with words.
 
     Medians keep their value when a minority of the texts is broken.
     """
-    rows = with_histograms(docs.select("text", "lang").where(F.col("text").cast("string").rlike(NOT_SPACE)))
     median = lambda name, size: F.array_compact(F.array(
         *(F.percentile_approx(F.get(name, F.lit(i)), 0.5, MEDIAN_ACCURACY) for i in range(size))
     ))
-    usual = rows.groupBy(F.coalesce("lang", F.lit("")).alias("_language")).agg(
-        median("_classes", len(CHARACTER_CLASSES) + 1).alias("_usual_classes"),
-        median("_common", COMMON_PER_LANGUAGE + 1).alias("_usual_common"),
+    usual = rows.where("n_words > 0").groupBy("language").agg(
+        median("classes", len(CHARACTER_CLASSES) + 1).alias("usual_classes"),
+        median("words", COMMON_PER_LANGUAGE + 1).alias("usual_words"),
     )
     # The medians of a histogram's bins need not add up to one.
     scaled = lambda name: F.transform(name, lambda share: share / total(F.col(name)))
-    return usual.withColumns({name: scaled(name) for name in ("_usual_classes", "_usual_common")})
-
-
-def with_measures(docs: DataFrame) -> DataFrame:
-    """Adds the base rules' counts and the distances from the text's language to the columns of ``docs``."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    # Stored, its measured size decides whether Spark broadcasts it; it has one row per language.
-    references = stored(language_references(docs), "language_references")
-    rows = with_histograms(docs).withColumn("_windows", word_windows(F.col("_words")))
-    rows = rows.join(references, F.coalesce("lang", F.lit("")) == F.col("_language"), "left")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NOT_SPACE))
-    return rows.withColumn("_lines", lines).withColumns({
-        "n_words": F.size("_words").cast("long"),
-        "word_chars": (F.col("_length") - F.col("_spaces")).cast("long"),
-        "n_symbols": F.length(F.regexp_replace(text, SYMBOLS, "")).cast("long"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_repeat_words": repeated_words(F.col("_windows")).cast("long"),
-        "class_distance": distance(F.col("_classes"), F.col("_usual_classes")),
-        "word_distance": F.when(F.col("lang").isin(*COMMON_WORDS), distance(F.col("_common"), F.col("_usual_common"))),
-        # Spark pushes no filter below a column like this one, where it would compute the measures again.
-        "_row": F.monotonically_increasing_id(),
-    }).drop("_words", "_classes", "_common", "_windows", "_language", "_usual_classes", "_usual_common", "_lines",
-           "_length", "_spaces")
-
-
-def judged(docs: DataFrame) -> DataFrame:
-    """Adds the measures, ``base_failed`` and ``kept`` to the columns of ``docs``, replacing columns of these names.
-
-    A missing text counts as empty and fails the minimum length. Texts without
-    a language are compared with each other. Their ``word_distance`` is
-    missing, as it is for languages without a list of common words, and
-    ``class_distance`` decides alone. Repeated rows get equal verdicts, and an
-    empty table gives no rows. ``docs`` is read twice: once for what is usual
-    in each language, once for the verdicts.
+    return usual.withColumns({name: scaled(name) for name in ("usual_classes", "usual_words")})
+
+
+def judged(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of ``docs`` (all by default) with the measures, ``base_failed`` and ``kept``.
+
+    Columns of ``docs`` that are named like these are replaced. A missing text
+    counts as empty and fails the minimum length. Texts without a language are
+    compared with each other by character classes alone, as are those whose
+    language has hardly any common words; ``word_distance`` is then missing. Repeated rows get equal verdicts, and an empty
+    table gives no rows. A text is handled whole, in the memory of one task.
+    ``docs`` is read twice: once for the common words, once for the measures.
     """
+    kept = [name for name in columns or docs.columns if name not in MEASURES]
+    texts = docs.select(
+        F.struct(*kept).alias("doc"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+        F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("language"),
+    )
+    # Stored, their measured size decides whether Spark broadcasts them; both have one row per language.
+    common = stored(common_words(texts), "common_words")
+    rows = stored(measured(texts, common), "text_measures")
+    usual = stored(usual_histograms(rows), "language_references")
     short = F.col("n_words") < MIN_WORDS
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     far_words = F.coalesce(F.col("word_distance") > MAX_WORD_DISTANCE, F.lit(True))
     unlike = (F.col("class_distance") > MAX_CLASS_DISTANCE) & far_words
-    verdict = ~F.col("base_failed") & ~F.coalesce(unlike, F.lit(False)) & (F.col("_row") >= 0)
-    return with_measures(docs).withColumn("base_failed", short | repetitive).withColumn("kept", verdict).drop("_row")
+    common_share = 1 - F.element_at("usual_words", -1)
+    return rows.join(usual, "language", "left").select(
+        "doc.*", *COUNTS,
+        distance(F.col("classes"), F.col("usual_classes")).alias("class_distance"),
+        F.when((F.col("language") != "") & (common_share >= LEAST_COMMON_SHARE),
+               distance(F.col("words"), F.col("usual_words"))).alias("word_distance"),
+        (short | repetitive).alias("base_failed"),
+    ).withColumn("kept", ~F.col("base_failed") & ~F.coalesce(unlike, F.lit(False)))
 
 
 def judge_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents with the base rules' counts and whether they are kept."""
-    return judged(read_table(spark, base_dir, "documents").select("doc_id", "text", "lang")).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-        "class_distance", "word_distance",
+    return judged(read_table(spark, base_dir, "documents"), "doc_id").select(
+        "doc_id", *COUNTS, "base_failed", "kept", "class_distance", "word_distance"
     )
