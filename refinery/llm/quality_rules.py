@@ -144,8 +144,8 @@ def usual_histograms(rows: DataFrame) -> DataFrame:
         median("classes", len(CHARACTER_CLASSES) + 1).alias("usual_classes"),
         median("words", COMMON_PER_LANGUAGE + 1).alias("usual_words"),
     )
-    # The medians of a histogram's bins need not add up to one.
-    scaled = lambda name: F.transform(name, lambda share: share / total(F.col(name)))
+    # The medians of a histogram's bins need not add up to one; where all are zero, nothing is usual.
+    scaled = lambda name: F.transform(name, lambda share: F.try_divide(share, total(F.col(name))))
     return usual.withColumns({name: scaled(name) for name in ("usual_classes", "usual_words")})
 
 
