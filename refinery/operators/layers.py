@@ -58,6 +58,12 @@ def gold_counts(silver: DataFrame, keys=("state", "brewery_type")) -> DataFrame:
     return silver.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
 
 
+def add_counts(gold: DataFrame, more: DataFrame) -> DataFrame:
+    """Two gold tables of different listings as one."""
+    both = gold.unionByName(more)
+    return both.groupBy("state", "brewery_type").agg(F.sum("count").cast("long").alias("count"))
+
+
 def silver_from_landing(landing: DataFrame) -> DataFrame:
     return normalize_silver(bronze_rows(landing))
 

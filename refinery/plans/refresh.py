@@ -19,7 +19,7 @@ from refinery.operators import history, layers
 from refinery.plans.sql import LAYERS_CTE, LISTING_SELECT
 from refinery.schema import GOLD_SCHEMA, LANDING_SCHEMA, LISTING_COLUMNS, LISTING_SCHEMA
 from refinery.session import new_work_dir
-from refinery.sources import files, snapshots
+from refinery.sources import buckets, files, snapshots
 
 
 @dataclass(frozen=True)
@@ -306,48 +306,32 @@ _CURRENT_STORED = T.StructType(
 )
 
 
-def merge_into_current(spark: SparkSession, table_root: str, updates: DataFrame) -> str:
-    """Upsert landed rows into the stored current-listing table; returns the published version path.
+def merge_into_current(spark: SparkSession, table_root: str, updates: DataFrame, version: int | None = None) -> None:
+    """Upsert landed rows into the stored current-listing table, rewriting only the buckets of their ids.
 
-    Versions are written side by side (``v=<n>``) and the newest complete one
-    is the table, so readers never see a partial merge.
+    The result is published as ``version``, by default the next one; writing a
+    version again merges into the same base.
     """
-    version = snapshots.latest_version(spark, table_root) or 0
-    current = None
-    if version:
-        current = spark.read.schema(_CURRENT_STORED).parquet(snapshots.version_path(table_root, version))
-    merged = history.merge_current(current, updates)
-    target = snapshots.version_path(table_root, version + 1)
-    files.write_parquet(merged, target)
-    return target
+    if version is None:
+        version = (snapshots.latest_version(spark, table_root) or 0) + 1
+    buckets.merge_rows(spark, table_root, version, updates, "id", history.merge_current, _CURRENT_STORED)
+
+
+def read_current(spark: SparkSession, table_root: str) -> DataFrame:
+    """The stored current-listing table, empty before its first merge."""
+    return buckets.read_merged(spark, table_root, _CURRENT_STORED).select(*history.CURRENT_COLUMNS)
 
 
 def listing_current_version(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge all landed rows into a stored current-listing table and return it."""
     root = new_work_dir(spark, "current_listing") + "/current"
-    target = merge_into_current(spark, root, tables.landing_table(spark, base_dir))
-    return spark.read.schema(_CURRENT_STORED).parquet(target).select(*history.CURRENT_COLUMNS)
+    merge_into_current(spark, root, tables.landing_table(spark, base_dir))
+    return read_current(spark, root)
 
 
 # --- incremental refresh ---------------------------------------------------
 
 
-def rows_not_in(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows of ``new`` (distinct listing rows) that ``stored`` does not hold, compared null-safe on all columns.
-
-    The stored table is first filtered to the rows that also occur in
-    ``new`` with a semi-join whose build side is ``new``: adaptive execution
-    broadcasts it when its measured size is small, so the stored table is
-    scanned without being shuffled; a large ``new`` falls back to a
-    sort-merge join. The final anti-join then runs between two small sides.
-    """
-    stored = stored.select(*LISTING_COLUMNS)
-    renamed = new.select([F.col(c).alias(f"_n_{c}") for c in LISTING_COLUMNS])
-    matched = stored.join(renamed, [stored[c].eqNullSafe(renamed[f"_n_{c}"]) for c in LISTING_COLUMNS], "left_semi")
-    matched = matched.select([F.col(c).alias(f"_m_{c}") for c in LISTING_COLUMNS])
-    return new.join(matched, [new[c].eqNullSafe(matched[f"_m_{c}"]) for c in LISTING_COLUMNS], "left_anti")
-
-
 GROUP_COLUMN = "_group"
 
 
@@ -390,23 +374,9 @@ def rewrite_touched_partitions(
     )
 
 
-def _bronze_groups(spark: SparkSession, paths: LayerPaths) -> list[str]:
-    fs, root = snapshots.filesystem(spark, paths.bronze)
-    if not fs.exists(root):
-        return []
-    return sorted(
-        st.getPath().getName()[len("group="):]
-        for st in fs.listStatus(root)
-        if st.isDirectory() and st.getPath().getName().startswith("group=")
-    )
-
-
-def read_incremental_bronze(spark: SparkSession, paths: LayerPaths, exclude: str | None = None) -> DataFrame | None:
-    """Bronze of an incremental refresh: the rows every group added (optionally leaving one group out)."""
-    groups = [g for g in _bronze_groups(spark, paths) if g != exclude]
-    if not groups:
-        return None
-    return spark.read.schema(LISTING_SCHEMA).parquet(*[f"{paths.bronze}/group={g}" for g in groups])
+def read_incremental_bronze(spark: SparkSession, paths: LayerPaths) -> DataFrame:
+    """Bronze of an incremental refresh: the rows that every group added."""
+    return buckets.read_rows(spark, paths.bronze, LISTING_SCHEMA)
 
 
 RUN_LOG = "run_id long, group int"
@@ -435,8 +405,9 @@ def refresh_increment(
 ) -> list[int]:
     """Process the next group of unprocessed runs (at most ``max_runs``, lowest run ids first).
 
-    The group's new distinct listing rows (see ``rows_not_in``) become its own
-    bronze folder, the silver partitions of the states they touch are
+    The group's new distinct listing rows become its own version of bronze, which
+    is kept in buckets by row hash: only those that the group's rows fall into
+    are read. The silver partitions of the states they touch are
     rewritten, and gold version ``k`` is published as version ``k - 1`` plus
     the new counts, ``k`` being the group's number. The group's run ids are
     stored before its first write and recorded as processed last. A group that
@@ -449,21 +420,12 @@ def refresh_increment(
         return []
     tag = f"{number:09d}"
     rows = layers.bronze_rows(landing.where(_one_of("run_id", group)))
-    stored = read_incremental_bronze(spark, paths, exclude=tag)
-    if stored is not None:
-        rows = rows_not_in(rows, stored)
-    files.write_parquet(rows, f"{paths.bronze}/group={tag}")
-    new_rows = spark.read.schema(LISTING_SCHEMA).parquet(f"{paths.bronze}/group={tag}")
-    new_silver = layers.normalize_silver(new_rows)
+    new_silver = layers.normalize_silver(buckets.add_new_rows(spark, paths.bronze, number, rows))
     rewrite_touched_partitions(spark, paths, new_silver, tag, f"{paths.root}/_staging/{tag}/silver")
     gold = layers.gold_counts(new_silver)
     if number > 1:
         previous = spark.read.schema(GOLD_SCHEMA).parquet(snapshots.version_path(paths.gold, number - 1))
-        gold = (
-            previous.unionByName(gold)
-            .groupBy("state", "brewery_type")
-            .agg(F.sum("count").cast("long").alias("count"))
-        )
+        gold = layers.add_counts(previous, gold)
     files.write_parquet(gold, snapshots.version_path(paths.gold, number))
     finished = spark.createDataFrame([(run, number) for run in group], RUN_LOG)
     finished.coalesce(1).write.mode("append").parquet(f"{paths.root}/processed_runs")

@@ -5,11 +5,15 @@ reads it with a file stream whose checkpoint records the files consumed, so a
 restart resumes after the last committed micro-batch and no file is processed
 twice. Outputs are published so that readers never see a half-written batch:
 
-* bronze and quarantine use Spark's file sink, whose commit log lists only
-  the files of committed batches;
-* gold, run accounting and the current-listing table are written by
-  ``foreachBatch`` as versioned folders keyed by the batch id, so a replayed
-  batch overwrites its own version instead of adding a second one.
+* quarantine uses Spark's file sink, whose commit log lists only the files of
+  committed batches;
+* everything else is written by ``foreachBatch`` as versioned folders keyed by
+  the batch id, so a replayed batch overwrites its own version instead of
+  adding a second one.
+
+No job keeps streaming state. Whether a row is new is looked up in the rows
+stored by earlier batches, of which a batch reads only the buckets that its own
+rows fall into, so memory does not grow with the history.
 
 None of the results depends on how landed files are grouped into
 micro-batches.
@@ -17,6 +21,7 @@ micro-batches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +29,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from refinery.operators import history, layers
-from refinery.schema import COORDINATE_COLUMNS, GOLD_SCHEMA, LANDING_SCHEMA, LISTING_COLUMNS, LISTING_SCHEMA
-from refinery.sources import files, snapshots
+from refinery.operators import layers
+from refinery.plans.refresh import merge_into_current, read_current
+from refinery.schema import GOLD_SCHEMA, LANDING_SCHEMA, LISTING_COLUMNS, LISTING_SCHEMA
+from refinery.sources import buckets, files, snapshots
 
 
 @dataclass(frozen=True)
@@ -76,17 +82,14 @@ def landed_stream(
     return reader.load(source)
 
 
-def _canonical_listing(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Listing columns with -0.0 folded into 0.0, so streaming de-duplication compares like ``distinct``."""
-    return df.select(
-        *keep,
-        *[(F.col(c) + F.lit(0.0)).alias(c) if c in COORDINATE_COLUMNS else F.col(c) for c in LISTING_COLUMNS],
-    )
+def _start(stream: DataFrame, batch_step: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(batch_step).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def _new_bronze_rows(stream: DataFrame) -> DataFrame:
-    """Listing rows with an id not seen in any earlier batch (state kept in the checkpoint)."""
-    return _canonical_listing(stream.where(F.col("id").isNotNull())).dropDuplicates()
+def _add_to_bronze(spark: SparkSession, batch: DataFrame, paths: StreamPaths, batch_id: int) -> DataFrame:
+    """The batch's listing rows that bronze did not hold before, from bronze."""
+    return buckets.add_new_rows(spark, paths.bronze, batch_id, layers.bronze_rows(batch))
 
 
 def start_bronze(
@@ -104,19 +107,18 @@ def start_bronze(
         .options(**files.CSV_OPTIONS)
         .option("checkpointLocation", paths.checkpoint("quarantine"))
     )
-    bronze = (
-        _new_bronze_rows(stream)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", paths.checkpoint("bronze"))
-    )
     if available_now:
-        quarantine, bronze = quarantine.trigger(availableNow=True), bronze.trigger(availableNow=True)
-    return [quarantine.start(paths.quarantine), bronze.start(paths.bronze)]
+        quarantine = quarantine.trigger(availableNow=True)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        _add_to_bronze(spark, batch, paths, batch_id)
+
+    return [quarantine.start(paths.quarantine), _start(stream, add, paths.checkpoint("bronze"), available_now)]
 
 
 def read_bronze(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The published bronze: every row of every committed batch."""
-    return spark.read.schema(LISTING_SCHEMA).parquet(paths.bronze)
+    return buckets.read_rows(spark, paths.bronze, LISTING_SCHEMA)
 
 
 def read_quarantine(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -134,21 +136,27 @@ def start_gold(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Gold counts maintained by a stateful aggregation over de-duplicated bronze rows.
+    """Gold counts kept current from the rows that each batch adds to bronze.
 
-    The aggregation state holds one count per (state, type); each batch
-    publishes the complete gold table as a new version.
+    The job keeps bronze as well, under the checkpoint of ``start_bronze``'s
+    bronze query, and takes its place. A batch publishes the gold table before
+    it plus its own counts; where that table does not cover all of bronze, as
+    after a time without this job, gold is counted anew.
     """
+
+    def refine(batch: DataFrame, batch_id: int) -> None:
+        added = _add_to_bronze(spark, batch, paths, batch_id)
+        before = snapshots.latest_version(spark, paths.gold, below=batch_id)
+        if before != snapshots.latest_version(spark, paths.bronze, below=batch_id):
+            added, before = read_bronze(spark, paths), None
+        counts = layers.gold_counts(layers.normalize_silver(added))
+        if before is not None:
+            stored = spark.read.schema(GOLD_SCHEMA).parquet(snapshots.version_path(paths.gold, before))
+            counts = layers.add_counts(stored, counts)
+        _publish(counts, paths.gold, batch_id)
+
     stream = landed_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    counts = layers.gold_counts(layers.normalize_silver(_new_bronze_rows(stream)))
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, batch_id: _publish(df, paths.gold, batch_id))
-        .option("checkpointLocation", paths.checkpoint("gold"))
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _start(stream, refine, paths.checkpoint("bronze"), available_now)
 
 
 def read_gold(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -194,32 +202,28 @@ def start_reconciliation(
     paths: StreamPaths,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Row accounting per landing run, exact however the runs split over micro-batches.
 
-    One stream writes each batch's per-run row counts; a second keeps the
-    distinct valid rows of every run in its state and writes how many new
-    ones each batch brought. Both write versions keyed by batch id, and the
-    published table sums the versions per run.
+    Each batch writes its row counts per run and how many distinct valid rows
+    of the run it was the first to bring. The rows of every run are stored in
+    buckets by run, so a batch reads those of its own runs. The published
+    table sums the batches per run.
     """
+
+    def account(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.where(F.col("id").isNotNull()).select("run_id", *LISTING_COLUMNS).distinct()
+        new = buckets.add_new_rows(spark, f"{paths.reconciliation}/rows", batch_id, rows, key=["run_id"])
+        counts = _row_counts(batch).unionByName(_distinct_counts(new))
+        _publish(counts, f"{paths.reconciliation}/counts", batch_id)
+
     stream = landed_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    counts = stream.writeStream.foreachBatch(
-        lambda df, batch_id: _publish(_row_counts(df), f"{paths.reconciliation}/counts", batch_id)
-    ).option("checkpointLocation", paths.checkpoint("run_counts"))
-    new_rows = _canonical_listing(stream.where(F.col("id").isNotNull()), keep=("run_id",)).dropDuplicates()
-    distinct = new_rows.writeStream.foreachBatch(
-        lambda df, batch_id: _publish(_distinct_counts(df), f"{paths.reconciliation}/distinct", batch_id)
-    ).option("checkpointLocation", paths.checkpoint("run_distinct"))
-    if available_now:
-        counts, distinct = counts.trigger(availableNow=True), distinct.trigger(availableNow=True)
-    return [counts.start(), distinct.start()]
+    return _start(stream, account, paths.checkpoint("run_counts"), available_now)
 
 
 def read_reconciliation(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    parts = []
-    for kind in ("counts", "distinct"):
-        root = f"{paths.reconciliation}/{kind}"
-        parts += [snapshots.version_path(root, v) for v in snapshots.published_versions(spark, root)]
+    root = f"{paths.reconciliation}/counts"
+    parts = [snapshots.version_path(root, v) for v in snapshots.published_versions(spark, root)]
     if not parts:
         return spark.createDataFrame([], RECONCILIATION_SCHEMA)
     sums = spark.read.schema(_PARTIAL_SCHEMA).parquet(*parts).groupBy("run_id").agg(
@@ -228,18 +232,6 @@ def read_reconciliation(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return sums.withColumn("repeated_rows", F.col("valid_rows") - F.col("distinct_valid_rows"))
 
 
-CURRENT_SCHEMA = T.StructType(
-    [f for f in LANDING_SCHEMA.fields if f.name in (*LISTING_COLUMNS, "updated_at", "landed_at")]
-    + [T.StructField("run_id", T.LongType())]
-)
-
-
-def _merge_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int) -> None:
-    previous = snapshots.latest(spark, root, below=batch_id)
-    current = spark.read.schema(CURRENT_SCHEMA).parquet(previous) if previous else None
-    _publish(history.merge_current(current, batch), root, batch_id)
-
-
 def start_current_listing(
     spark: SparkSession,
     source: str,
@@ -248,21 +240,16 @@ def start_current_listing(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Current-listing table upserted by id with every batch; a replayed batch merges into the same base."""
-    writer = (
-        landed_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-        .writeStream.foreachBatch(lambda df, batch_id: _merge_batch(spark, df, paths.current, batch_id))
-        .option("checkpointLocation", paths.checkpoint("current_listing"))
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_into_current(spark, paths.current, batch, batch_id)
+
+    stream = landed_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    return _start(stream, merge, paths.checkpoint("current_listing"), available_now)
 
 
 def read_current_listing(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    latest = snapshots.latest(spark, paths.current)
-    if latest is None:
-        return spark.createDataFrame([], CURRENT_SCHEMA).select(*history.CURRENT_COLUMNS)
-    return spark.read.schema(CURRENT_SCHEMA).parquet(latest).select(*history.CURRENT_COLUMNS)
+    return read_current(spark, paths.current)
 
 
 def await_all(queries: list[StreamingQuery] | StreamingQuery) -> None:
