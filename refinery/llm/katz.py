@@ -1,16 +1,18 @@
-"""Scoring texts with a Katz backoff bigram model that is trained on the same table.
-
-P(word | context) is the Good-Turing discounted share of the pair among the
-context's pairs, and for a pair never seen the context's backoff weight times
-P(word). Backoff weights make each context's probabilities sum to one exactly,
-over the known words and one class for all unknown ones.
-
-Texts are dealt into chunks of some million tokens. A chunk asks for the
-counts of its distinct words and pairs only, once each, however often they
-occur: the keys are shuffled in buckets by hash, counted over all chunks, and
-the totals written to a table partitioned by chunk, where each chunk finds
-the answers to its own keys in their order. A frequent pair therefore costs a
-bucket one key per chunk.
+"""Scoring texts with a Katz backoff n-gram model that is trained on the same table.
+
+P(word | context) is the Good-Turing discounted share of the n-gram among those
+of its context. For an n-gram never seen it is the context's backoff weight
+times P(word | context without its first word), and so on down to single words.
+Backoff weights make each context's probabilities sum to one exactly, over the
+known words and one class for all unknown ones.
+
+Texts are dealt into chunks of some million tokens. A chunk asks for the counts
+of its distinct n-grams only, once each, however often they occur: the keys are
+shuffled in buckets by hash, counted over all chunks, and the totals written to
+a table partitioned by chunk, where each chunk finds the answers to its own keys
+in their order. A frequent n-gram therefore costs a bucket one key per chunk.
+Contexts that lie in one chunk alone get their backoff weights there; only those
+that several chunks share are summed over the cluster.
 """
 
 from __future__ import annotations
@@ -35,13 +37,15 @@ from refinery.tables import read_table
 
 CHUNK_TOKENS = 2_000_000
 BUCKET_TOKENS = 4_000_000
+# Words in the longest n-grams.
+ORDER = 3
 # Counts above this are taken as they are.
 MOST_DISCOUNTED = 5
 TEXT_END = b"\n"
 
 CHUNKS = ("chunk long, doc_ids array<long>, held_out array<boolean>, sizes array<int>, words array<long>, tokens binary")
-KEYS = "bucket int, chunk long, pairs boolean, keys binary, counts binary"
-TOTALS = "chunk long, bucket int, pairs boolean, totals binary, first binary"
+KEYS = "bucket int, chunk long, length int, keys binary, counts binary"
+TOTALS = "chunk long, bucket int, length int, totals binary, first binary, only binary"
 PARTS = ("row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
          "context long, times long, mass double, lower double")
 
@@ -87,34 +91,44 @@ def tokenized(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(build, CHUNKS)
 
 
+class Grams:
+    """The distinct n-grams of one length in a chunk.
+
+    ``at`` gives the n-gram that ends at each token, or -1 where the text is too short for one. ``context`` and
+    ``lower`` give, for each n-gram, the shorter one without its last and without its first word.
+    """
+
+    def __init__(self, keys: np.ndarray, at: np.ndarray, context: np.ndarray | None = None, lower: np.ndarray | None = None):
+        self.keys, self.at, self.context, self.lower = keys, at, context, lower
+
+    def longer(self, whole: np.ndarray) -> Grams:
+        """The n-grams of one more word, at the tokens where ``whole`` says that there is one."""
+        pairs, places = np.unique(np.roll(self.at, 1)[whole].astype(np.int64) << 32 | self.at[whole], return_inverse=True)
+        at = np.full(len(self.at), -1, dtype=np.int32)
+        at[whole] = places
+        context, lower = pairs >> 32, pairs & 0xFFFFFFFF
+        mixed = self.keys[context] * np.uint64(0x9E3779B97F4A7C15) ^ self.keys[lower]
+        mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+        return Grams(mixed ^ mixed >> np.uint64(32), at, context, lower)
+
+
 class Chunk:
-    """One chunk's tokens with their contexts, and its distinct words and pairs in a fixed order."""
+    """One chunk's texts and their n-grams of each length up to ``order``, in a fixed order."""
 
-    def __init__(self, row: dict):
-        self.words = np.asarray(row["words"], dtype=np.int64)
-        self.tokens = np.frombuffer(row["tokens"], dtype=np.int32)
+    def __init__(self, row: dict, order: int):
+        tokens = np.frombuffer(row["tokens"], dtype=np.int32)
         self.sizes = np.asarray(row["sizes"], dtype=np.int64)
         self.owners = np.repeat(np.arange(len(self.sizes)), self.sizes)
         self.trained = ~np.asarray(row["held_out"], dtype=bool)[self.owners]
+        place = np.arange(len(tokens)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+        self.grams = [Grams(np.asarray(row["words"], dtype=np.int64).view(np.uint64), tokens)]
         # Every text ends in the end token, which is also the context of the next one's first word.
-        end = self.tokens[-1]
-        contexts = np.concatenate([[end], self.tokens[:-1]]).astype(np.int64)
-        self.pairs, self.pair_of = np.unique(contexts << 32 | self.tokens, return_inverse=True)
-        self.contexts, self.followers = self.pairs >> 32, self.pairs & 0xFFFFFFFF
-
-    def keys(self, pairs: bool) -> np.ndarray:
-        """64-bit keys of the distinct words, or of the distinct pairs."""
-        words = self.words.view(np.uint64)
-        if not pairs:
-            return words
-        mixed = words[self.contexts] * np.uint64(0x9E3779B97F4A7C15) ^ words[self.followers]
-        mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-        return mixed ^ mixed >> np.uint64(32)
+        for length in range(2, order + 1):
+            self.grams.append(self.grams[-1].longer(place >= length - 2))
 
-    def counts(self, pairs: bool) -> np.ndarray:
-        """How often training texts of the chunk hold each word or pair."""
-        places, size = (self.pair_of, len(self.pairs)) if pairs else (self.tokens, len(self.words))
-        return np.bincount(places[self.trained], minlength=size)
+    def counts(self, grams: Grams) -> np.ndarray:
+        """How often training texts of the chunk hold each n-gram."""
+        return np.bincount(grams.at[self.trained & (grams.at >= 0)], minlength=len(grams.keys))
 
 
 def by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -124,57 +138,68 @@ def by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return order, np.searchsorted(homes[order], np.arange(buckets + 1, dtype=np.uint64))
 
 
-def chunk_keys(chunks: DataFrame, buckets: int) -> DataFrame:
-    """Each chunk's distinct words and pairs with their counts, one row per bucket.
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as the gaps between them, byte by byte in columns, whose highest are mostly zero."""
+    gaps = np.diff(keys, prepend=np.uint64(0))
+    return zlib.compress(np.ascontiguousarray(gaps.view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
+
+
+def unpack_keys(packed: bytes) -> np.ndarray:
+    columns = np.frombuffer(zlib.decompress(packed), dtype=np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(columns.T).reshape(-1).view(np.uint64), dtype=np.uint64)
+
+
+def chunk_keys(chunks: DataFrame, buckets: int, order: int) -> DataFrame:
+    """Each chunk's distinct n-grams with their counts, one row per bucket and length.
 
-    Word keys keep all 64 bits. Of a pair's key the bucket fixes some bits, and six bytes tell the pairs in it apart.
+    Words keep all 64 bits of their keys. Of a longer n-gram's key the bucket
+    fixes some bits, and the upper 48 tell those in it apart.
     """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            chunk = Chunk(row)
-            for pairs in (False, True):
-                keys, counts = chunk.keys(pairs), chunk.counts(pairs).astype(np.uint32)
-                order, starts = by_bucket(keys, buckets)
-                packed = np.ascontiguousarray(keys[order]).view(np.uint8).reshape(-1, 8)[:, 2 if pairs else 0:]
-                rows = [{"bucket": b, "chunk": row["chunk"], "pairs": pairs, "keys": packed[s:e].tobytes(),
-                         "counts": zlib.compress(counts[order[s:e]].tobytes(), 1)}
+            chunk = Chunk(row, order)
+            for length, grams in enumerate(chunk.grams, 1):
+                counts = chunk.counts(grams).astype(np.uint32)
+                places, starts = by_bucket(grams.keys, buckets)
+                keys = grams.keys[places] >> np.uint64(0 if length == 1 else 16)
+                rows = [{"bucket": b, "chunk": row["chunk"], "length": length, "keys": pack_keys(keys[s:e]),
+                         "counts": zlib.compress(counts[places[s:e]].tobytes(), 1)}
                         for b, (s, e) in enumerate(zip(starts[:-1], starts[1:])) if e > s]
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    schema = pa.schema([("bucket", pa.int32()), ("chunk", pa.int64()), ("pairs", pa.bool_()), ("keys", pa.binary()),
+    schema = pa.schema([("bucket", pa.int32()), ("chunk", pa.int64()), ("length", pa.int32()), ("keys", pa.binary()),
                         ("counts", pa.binary())])
     return chunks.mapInArrow(emit, KEYS)
 
 
 def count_bucket(rows: pa.Table) -> pa.Table:
-    """Adds up one bucket's counts and answers each chunk, marking the chunk that a key belongs to first.
+    """Adds up one bucket's counts and answers each chunk.
 
-    A last row without a chunk tells how many keys have each small count, how many are known, and their sum.
+    Marks the chunk that a key belongs to first, and keys that no other chunk
+    has. A last row without a chunk tells how many keys have each small count,
+    how many are known, and their sum.
     """
-    pairs = rows.column("pairs")[0].as_py()
-    width = 6 if pairs else 8
-    keys = []
-    for part in rows.column("keys").to_pylist():
-        wide = np.zeros((len(part) // width, 8), dtype=np.uint8)
-        wide[:, :width] = np.frombuffer(part, dtype=np.uint8).reshape(-1, width)
-        keys.append(wide.reshape(-1).view(np.uint64))
+    keys = [unpack_keys(part) for part in rows.column("keys").to_pylist()]
     counts = np.concatenate([np.frombuffer(zlib.decompress(x), dtype=np.uint32) for x in rows.column("counts").to_pylist()])
     edges = np.cumsum([0] + [len(part) for part in keys])
-    _, first, places = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    _, first, places, holders = np.unique(np.concatenate(keys), return_index=True, return_inverse=True, return_counts=True)
     totals = np.bincount(places, counts).astype(np.int64)
     owned = np.zeros(len(places), dtype=np.uint8)
     owned[first] = 1
-    answers = totals[places]
+    answers, only = totals[places], holders[places] == 1
     small = np.bincount(totals[totals <= MOST_DISCOUNTED + 1], minlength=MOST_DISCOUNTED + 2)
     summary = np.concatenate([small, [(totals > 0).sum(), totals.sum()]]).astype(np.int64)
     spans = list(zip(edges[:-1], edges[1:]))
+    same = lambda name, kind: pa.array([rows.column(name)[0].as_py()] * (len(spans) + 1), kind)
+    bits = lambda flags: pa.array([*(np.packbits(flags[s:e]).tobytes() for s, e in spans), None], pa.binary())
     return pa.table({
         "chunk": pa.array([*rows.column("chunk").to_pylist(), -1], pa.int64()),
-        "bucket": pa.array([rows.column("bucket")[0].as_py()] * (len(spans) + 1), pa.int32()),
-        "pairs": pa.array([pairs] * (len(spans) + 1)),
+        "bucket": same("bucket", pa.int32()),
+        "length": same("length", pa.int32()),
         "totals": pa.array([*(zlib.compress(answers[s:e].tobytes(), 1) for s, e in spans), summary.tobytes()], pa.binary()),
-        "first": pa.array([*(np.packbits(owned[s:e]).tobytes() for s, e in spans), None], pa.binary()),
+        "first": bits(owned),
+        "only": bits(only),
     })
 
 
@@ -193,58 +218,76 @@ def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[1.0], np.where(usable, factors, (r - 0.5) / r), [1.0]])
 
 
-def score_chunks(chunks: DataFrame, folder: str, buckets: int, words: np.ndarray, pairs: np.ndarray) -> DataFrame:
-    """Scores each chunk's texts as far as it can alone.
+def score_chunks(chunks: DataFrame, folder: str, buckets: int, summaries: np.ndarray) -> DataFrame:
+    """Scores each chunk's texts as far as it can alone, given the summary of each length of n-gram.
 
-    Gives rows of three kinds: texts with what doesn't need backoff weights;
-    the contexts that a text backs off from; and, for the weights, parts of the
-    probability that each context gives to pairs seen and to their words alone.
+    Gives rows of three kinds: texts with what doesn't need other chunks'
+    backoff weights; the shared contexts that a text backs off from; and, for
+    their weights, parts of the probability that each context gives to the
+    n-grams seen and to the same words without the context's first word.
     """
-    known_words, tokens = int(words[-2]), int(words[-1])
-    word_factor, pair_factor = discounts(words), discounts(pairs)
+    known_words, tokens = int(summaries[0][-2]), int(summaries[0][-1])
+    factors = [discounts(summary) for summary in summaries]
     small = np.arange(MOST_DISCOUNTED + 2)
-    kept = tokens - ((1 - word_factor) * small * words[:MOST_DISCOUNTED + 2]).sum()
+    kept = tokens - ((1 - factors[0]) * small * summaries[0][:MOST_DISCOUNTED + 2]).sum()
     unknown = 1 - kept / (tokens + 1)
 
-    def answers(system: fs.FileSystem, path: str, chunk: Chunk) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Totals of the chunk's words and pairs, and whether it is the first to hold them."""
+    def answers(system: fs.FileSystem, path: str, chunk: Chunk) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length: totals of the chunk's n-grams, whether it is the first to hold them, and the only one."""
         found = pq.read_table(path, filesystem=system, partitioning=None).sort_by("bucket").to_pylist()
-        for kind in (False, True):
-            order, _ = by_bucket(chunk.keys(kind), buckets)
-            rows = [row for row in found if row["pairs"] == kind]
+        for length, grams in enumerate(chunk.grams, 1):
+            order, _ = by_bucket(grams.keys, buckets)
+            rows = [row for row in found if row["length"] == length]
+            # There are no rows where all texts are too short for such n-grams.
             totals = [np.frombuffer(zlib.decompress(row["totals"]), dtype=np.int64) for row in rows]
-            first = [np.unpackbits(np.frombuffer(row["first"], np.uint8), count=len(t)) for row, t in zip(rows, totals)]
-            result = np.empty(len(order), dtype=np.int64), np.empty(len(order), dtype=bool)
-            result[0][order], result[1][order] = np.concatenate(totals), np.concatenate(first)
+            result = np.empty(len(order), np.int64), np.empty(len(order), bool), np.empty(len(order), bool)
+            result[0][order] = np.concatenate([np.empty(0, np.int64), *totals])
+            for flags, name in zip(result[1:], ("first", "only")):
+                parts = [np.unpackbits(np.frombuffer(row[name], np.uint8), count=len(t)) for row, t in zip(rows, totals)]
+                flags[order] = np.concatenate([np.empty(0, np.uint8), *parts])
             yield result
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = file_system(folder)
         for row in (row for batch in batches for row in batch.to_pylist()):
-            chunk = Chunk(row)
-            (word_count, _), (pair_count, first) = answers(system, f"{root}/chunk={row['chunk']}", chunk)
-            discounted = word_factor[np.minimum(word_count, MOST_DISCOUNTED + 1)] * word_count / (tokens + 1)
-            alone = np.where(word_count > 0, discounted, unknown)
-            together = (pair_factor[np.minimum(pair_count, MOST_DISCOUNTED + 1)] * pair_count
-                        / (word_count[chunk.contexts] + 1))
-            seen = pair_count > 0
-            logs = np.log10(np.where(seen, together, alone[chunk.followers]))
-            docs, sizes = chunk.owners, len(chunk.sizes)
-            per_text = lambda values: np.bincount(docs, values, sizes)
-            base = np.log10((word_count + 1) / (tokens + known_words + 1))
-            rows = np.arange(sizes) + (row["chunk"] << 24)
-            yield batch_of(row=rows, doc_id=row["doc_ids"], held_out=row["held_out"], n_tokens=chunk.sizes,
-                           n_known=per_text(word_count[chunk.tokens] > 0).astype(np.int64),
-                           base_score=per_text(base[chunk.tokens]), score=per_text(logs[chunk.pair_of]))
-            backed = ~seen[chunk.pair_of]
-            left, times = np.unique(docs[backed].astype(np.int64) << 32 | chunk.contexts[chunk.pair_of[backed]],
-                                    return_counts=True)
-            yield batch_of(row=rows[left >> 32], context=chunk.words[left & 0xFFFFFFFF], times=times)
-            mine = seen & first
-            mass = np.bincount(chunk.contexts[mine], together[mine], len(chunk.words))
-            lower = np.bincount(chunk.contexts[mine], alone[chunk.followers[mine]], len(chunk.words))
-            held = np.flatnonzero(mass)
-            yield batch_of(context=chunk.words[held], mass=mass[held], lower=lower[held])
+            chunk = Chunk(row, len(summaries))
+            found = answers(system, f"{root}/chunk={row['chunk']}", chunk)
+            texts, first_row = len(chunk.sizes), row["chunk"] << 24
+            per_text = lambda values: np.bincount(chunk.owners, values, texts)
+            words, (count, _, only) = chunk.grams[0], next(found)
+            base = np.log10((count + 1) / (tokens + known_words + 1))
+            known = count > 0
+            # Of each n-gram: its discounted share, and its logarithm with the backoff weights known here.
+            share = np.where(known, factors[0][np.minimum(count, MOST_DISCOUNTED + 1)] * count / (tokens + 1), unknown)
+            logs = np.log10(share)
+            scores, backed = logs[words.at], []
+            for factor, shorter, grams, (times, first, alone) in zip(factors[1:], chunk.grams, chunk.grams[1:], found):
+                keys = shorter.keys.view(np.int64)
+                seen, contexts = times > 0, len(count)
+                longer = factor[np.minimum(times, MOST_DISCOUNTED + 1)] * times / (count[grams.context] + 1)
+                mine = seen & first
+                mass = np.bincount(grams.context[mine], longer[mine], contexts)
+                lower = np.bincount(grams.context[mine], share[grams.lower[mine]], contexts)
+                weight = np.where(only, np.log10((1 - mass) / (1 - lower)), 0.0)
+                logs = np.where(seen, np.log10(np.where(seen, longer, 1.0)), weight[grams.context] + logs[grams.lower])
+                here = grams.at >= 0
+                scores[here] = logs[grams.at[here]]
+                # A longer n-gram that was seen ends the search before it gets to this context.
+                unseen = here.copy()
+                unseen[here] = ~seen[grams.at[here]]
+                backed = [(names, places & (unseen | ~here), below) for names, places, below in backed]
+                asks = unseen.copy()
+                asks[unseen] = (~only & (count > 0))[grams.context[grams.at[unseen]]]
+                backed.append((keys, asks, grams))
+                shared = np.flatnonzero((mass > 0) & ~only)
+                yield batch_of(context=keys[shared], mass=mass[shared], lower=lower[shared])
+                count, only, share = times, alone, longer
+            yield batch_of(row=np.arange(texts) + first_row, doc_id=row["doc_ids"], held_out=row["held_out"],
+                           n_tokens=chunk.sizes, n_known=per_text(known[words.at]).astype(np.int64),
+                           base_score=per_text(base[words.at]), score=per_text(scores))
+            for keys, asks, grams in backed:
+                left, times = np.unique(chunk.owners[asks] << 32 | grams.context[grams.at[asks]], return_counts=True)
+                yield batch_of(row=(left >> 32) + first_row, context=keys[left & 0xFFFFFFFF], times=times)
 
     kinds = {"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}
     fields = {name: kinds[kind] for name, kind in (column.split() for column in PARTS.split(", "))}
@@ -257,9 +300,10 @@ def score_chunks(chunks: DataFrame, folder: str, buckets: int, words: np.ndarray
     return chunks.mapInArrow(score, PARTS)
 
 
-def text_scores(docs: DataFrame) -> DataFrame:
+def text_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """Each text's log10 probability under a model of the training texts, and under single words with one added.
 
+    ``order`` is the number of words in the longest n-grams, at least one.
     Texts whose id's CRC-32 leaves 2 when divided by 7 are held out from
     training. Words are separated by ASCII white space, A-Z count as a-z, and
     every text ends in an end token, so a missing or empty one has one token.
@@ -273,28 +317,29 @@ def text_scores(docs: DataFrame) -> DataFrame:
                                                      "train_tokens long, base_score double, score double")
     buckets = int(size // BUCKET_TOKENS) + 4
     folder = new_work_dir(docs.sparkSession, "model_counts")
-    counted = chunk_keys(chunks, buckets).groupBy("bucket", "pairs").applyInArrow(count_bucket, TOTALS)
+    counted = chunk_keys(chunks, buckets, order).groupBy("bucket", "length").applyInArrow(count_bucket, TOTALS)
     counted.repartition("chunk").write.partitionBy("chunk").parquet(folder)
-    summaries = docs.sparkSession.read.parquet(folder).where("chunk = -1").select("pairs", "totals").collect()
-    words, pairs = (np.sum([np.frombuffer(s["totals"], np.int64) for s in summaries if s["pairs"] == kind], axis=0)
-                    for kind in (False, True))
-    parts = stored(score_chunks(chunks, folder, buckets, words, pairs), "model_parts")
+    found = docs.sparkSession.read.parquet(folder).where("chunk = -1").select("length", "totals").collect()
+    summaries = np.zeros((order, MOST_DISCOUNTED + 4), dtype=np.int64)
+    for part in found:
+        summaries[part["length"] - 1] += np.frombuffer(part["totals"], np.int64)
+    parts = stored(score_chunks(chunks, folder, buckets, summaries), "model_parts")
     weights = (
         parts.where("mass is not null").groupBy("context").agg(F.sum("mass").alias("mass"), F.sum("lower").alias("lower"))
         .select("context", F.log10((1 - F.col("mass")) / (1 - F.col("lower"))).alias("weight"))
     )
-    # A context without pairs in training has weight one, whose logarithm adds nothing.
+    # A context without n-grams in training has weight one, whose logarithm adds nothing.
     backoff = (
         parts.where("times is not null").select("row", "context", "times").join(weights, "context")
         .groupBy("row").agg(F.sum(F.col("times") * F.col("weight")).alias("backoff"))
     )
     texts = parts.where("n_tokens is not null").drop("context", "times", "mass", "lower")
     return texts.join(backoff, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(int(words[-1])).cast("long").alias("train_tokens"),
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(int(summaries[0][-1])).cast("long").alias("train_tokens"),
         "base_score", (F.col("score") + F.coalesce("backoff", F.lit(0.0))).alias("score"),
     )
 
 
 def score_texts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents scored by a bigram model of six sevenths of them."""
+    """All documents scored by a trigram model of six sevenths of them."""
     return text_scores(read_table(spark, base_dir, "documents"))
