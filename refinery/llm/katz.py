@@ -35,10 +35,12 @@ from refinery.llm.storage import file_system, stored
 from refinery.session import new_work_dir
 from refinery.tables import read_table
 
-CHUNK_TOKENS = 2_000_000
+CHUNK_TOKENS = 1_000_000
 BUCKET_TOKENS = 4_000_000
 # Words in the longest n-grams.
 ORDER = 3
+# Keys of longer n-grams have so many bits more than the number of tokens: one in 2**22 shares its key with another.
+SPARE_BITS = 22
 # Counts above this are taken as they are.
 MOST_DISCOUNTED = 5
 TEXT_END = b"\n"
@@ -50,6 +52,16 @@ PARTS = ("row long, doc_id long, held_out boolean, n_tokens long, n_known long,
          "context long, times long, mass double, lower double")
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Numbers compressed byte by byte in columns, since most are small."""
+    return zlib.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+
+
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    columns = np.frombuffer(zlib.decompress(packed), dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(columns.T).reshape(-1).view(kind)
+
+
 def tokenized(docs: DataFrame) -> DataFrame:
     """Chunks of texts: their ids and sizes, the chunk's distinct words as hashes, and each token as a place there."""
 
@@ -63,7 +75,7 @@ def tokenized(docs: DataFrame) -> DataFrame:
         def chunk() -> pa.RecordBatch:
             words = np.array([xxhash.xxh64_intdigest(word) for word in places], dtype=np.uint64).view(np.int64)
             row = {"chunk": part << 20 | number, "doc_ids": ids, "held_out": held, "sizes": sizes, "words": words,
-                   "tokens": np.concatenate(tokens).tobytes()}
+                   "tokens": pack(np.concatenate(tokens))}
             return pa.RecordBatch.from_arrays([pa.array([value], type=kind) for value, kind in zip(row.values(), kinds)],
                                               names=list(row))
 
@@ -101,70 +113,80 @@ class Grams:
     def __init__(self, keys: np.ndarray, at: np.ndarray, context: np.ndarray | None = None, lower: np.ndarray | None = None):
         self.keys, self.at, self.context, self.lower = keys, at, context, lower
 
+    def held_by(self, tokens: np.ndarray) -> np.ndarray:
+        """How often each n-gram ends at one of the tokens marked."""
+        return np.bincount(self.at[tokens & (self.at >= 0)], minlength=len(self.keys))
+
     def longer(self, whole: np.ndarray) -> Grams:
         """The n-grams of one more word, at the tokens where ``whole`` says that there is one."""
         pairs, places = np.unique(np.roll(self.at, 1)[whole].astype(np.int64) << 32 | self.at[whole], return_inverse=True)
         at = np.full(len(self.at), -1, dtype=np.int32)
         at[whole] = places
-        context, lower = pairs >> 32, pairs & 0xFFFFFFFF
+        context, lower = (pairs >> 32).astype(np.int32), (pairs & 0xFFFFFFFF).astype(np.int32)
         mixed = self.keys[context] * np.uint64(0x9E3779B97F4A7C15) ^ self.keys[lower]
         mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
         return Grams(mixed ^ mixed >> np.uint64(32), at, context, lower)
 
 
 class Chunk:
-    """One chunk's texts and their n-grams of each length up to ``order``, in a fixed order."""
+    """One chunk's texts, and their n-grams in a fixed order."""
 
-    def __init__(self, row: dict, order: int):
-        tokens = np.frombuffer(row["tokens"], dtype=np.int32)
+    def __init__(self, row: dict):
+        self.tokens = unpack(row["tokens"], np.int32)
+        self.words = np.asarray(row["words"], dtype=np.int64).view(np.uint64)
         self.sizes = np.asarray(row["sizes"], dtype=np.int64)
-        self.owners = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.owners = np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
         self.trained = ~np.asarray(row["held_out"], dtype=bool)[self.owners]
-        place = np.arange(len(tokens)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
-        self.grams = [Grams(np.asarray(row["words"], dtype=np.int64).view(np.uint64), tokens)]
+
+    def grams(self, order: int) -> Iterator[Grams]:
+        """The n-grams of each length up to ``order``, one length at a time to save memory."""
+        found = Grams(self.words, self.tokens)
+        yield found
+        place = np.arange(len(self.tokens)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+        place = np.minimum(place, order).astype(np.int32)
         # Every text ends in the end token, which is also the context of the next one's first word.
         for length in range(2, order + 1):
-            self.grams.append(self.grams[-1].longer(place >= length - 2))
-
-    def counts(self, grams: Grams) -> np.ndarray:
-        """How often training texts of the chunk hold each n-gram."""
-        return np.bincount(grams.at[self.trained & (grams.at >= 0)], minlength=len(grams.keys))
+            found = found.longer(place >= length - 2)
+            yield found
 
 
 def by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that puts keys into buckets, sorted, and where each bucket starts."""
-    homes = keys % np.uint64(buckets)
-    order = np.lexsort((keys, homes))
-    return order, np.searchsorted(homes[order], np.arange(buckets + 1, dtype=np.uint64))
+    """The order that sorts keys, and where each bucket, an equal range of all keys, starts in it."""
+    order = np.argsort(keys)
+    edges = np.array([(b << 64) // buckets for b in range(1, buckets)], dtype=np.uint64)
+    return order, np.concatenate([[0], np.searchsorted(keys[order], edges), [len(keys)]])
 
 
 def pack_keys(keys: np.ndarray) -> bytes:
-    """Sorted keys as the gaps between them, byte by byte in columns, whose highest are mostly zero."""
-    gaps = np.diff(keys, prepend=np.uint64(0))
-    return zlib.compress(np.ascontiguousarray(gaps.view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
+    """Sorted keys as the gaps between them, byte by byte in columns. Only the upper ones can be compressed."""
+    columns = np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T
+    return zlib.compress(columns[4:].tobytes(), 1) + columns[:4].tobytes()
 
 
 def unpack_keys(packed: bytes) -> np.ndarray:
-    columns = np.frombuffer(zlib.decompress(packed), dtype=np.uint8).reshape(8, -1)
+    upper = zlib.decompressobj()
+    columns = upper.decompress(packed)
+    columns = np.frombuffer(upper.unused_data + columns, dtype=np.uint8).reshape(8, -1)
     return np.cumsum(np.ascontiguousarray(columns.T).reshape(-1).view(np.uint64), dtype=np.uint64)
 
 
-def chunk_keys(chunks: DataFrame, buckets: int, order: int) -> DataFrame:
-    """Each chunk's distinct n-grams with their counts, one row per bucket and length.
+def chunk_keys(chunks: DataFrame, buckets: int, order: int, bits: int = 64) -> DataFrame:
+    """Each chunk's distinct n-grams, one row per bucket and length.
 
-    Words keep all 64 bits of their keys. Of a longer n-gram's key the bucket
-    fixes some bits, and the upper 48 tell those in it apart.
+    Words keep whole keys, longer n-grams their upper ``bits``. Twice the
+    number of times that training texts hold an n-gram comes along, plus one
+    if other texts hold it too.
     """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            chunk = Chunk(row, order)
-            for length, grams in enumerate(chunk.grams, 1):
-                counts = chunk.counts(grams).astype(np.uint32)
+            chunk = Chunk(row)
+            for length, grams in enumerate(chunk.grams(order), 1):
+                counts = (2 * grams.held_by(chunk.trained) + (grams.held_by(~chunk.trained) > 0)).astype(np.uint32)
                 places, starts = by_bucket(grams.keys, buckets)
-                keys = grams.keys[places] >> np.uint64(0 if length == 1 else 16)
+                keys = grams.keys[places] >> np.uint64(0 if length == 1 else 64 - bits)
                 rows = [{"bucket": b, "chunk": row["chunk"], "length": length, "keys": pack_keys(keys[s:e]),
-                         "counts": zlib.compress(counts[places[s:e]].tobytes(), 1)}
+                         "counts": pack(counts[places[s:e]])}
                         for b, (s, e) in enumerate(zip(starts[:-1], starts[1:])) if e > s]
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
@@ -176,18 +198,20 @@ def chunk_keys(chunks: DataFrame, buckets: int, order: int) -> DataFrame:
 def count_bucket(rows: pa.Table) -> pa.Table:
     """Adds up one bucket's counts and answers each chunk.
 
-    Marks the chunk that a key belongs to first, and keys that no other chunk
-    has. A last row without a chunk tells how many keys have each small count,
+    Marks the chunk that a key belongs to first, and keys whose backoff weight
+    no other chunk can ask for: those that it alone has, and those that only
+    training texts hold, in which every n-gram is known. A last row without a chunk tells how many keys have each small count,
     how many are known, and their sum.
     """
     keys = [unpack_keys(part) for part in rows.column("keys").to_pylist()]
-    counts = np.concatenate([np.frombuffer(zlib.decompress(x), dtype=np.uint32) for x in rows.column("counts").to_pylist()])
+    counts = np.concatenate([unpack(x, np.uint32) for x in rows.column("counts").to_pylist()])
     edges = np.cumsum([0] + [len(part) for part in keys])
     _, first, places, holders = np.unique(np.concatenate(keys), return_index=True, return_inverse=True, return_counts=True)
-    totals = np.bincount(places, counts).astype(np.int64)
+    totals = np.bincount(places, counts >> 1).astype(np.int64)
+    asked = np.bincount(places, counts & 1) > 0
     owned = np.zeros(len(places), dtype=np.uint8)
     owned[first] = 1
-    answers, only = totals[places], holders[places] == 1
+    answers, only = totals[places], ((holders == 1) | ~asked)[places]
     small = np.bincount(totals[totals <= MOST_DISCOUNTED + 1], minlength=MOST_DISCOUNTED + 2)
     summary = np.concatenate([small, [(totals > 0).sum(), totals.sum()]]).astype(np.int64)
     spans = list(zip(edges[:-1], edges[1:]))
@@ -197,7 +221,7 @@ def count_bucket(rows: pa.Table) -> pa.Table:
         "chunk": pa.array([*rows.column("chunk").to_pylist(), -1], pa.int64()),
         "bucket": same("bucket", pa.int32()),
         "length": same("length", pa.int32()),
-        "totals": pa.array([*(zlib.compress(answers[s:e].tobytes(), 1) for s, e in spans), summary.tobytes()], pa.binary()),
+        "totals": pa.array([*(pack(answers[s:e]) for s, e in spans), summary.tobytes()], pa.binary()),
         "first": bits(owned),
         "only": bits(only),
     })
@@ -232,36 +256,36 @@ def score_chunks(chunks: DataFrame, folder: str, buckets: int, summaries: np.nda
     kept = tokens - ((1 - factors[0]) * small * summaries[0][:MOST_DISCOUNTED + 2]).sum()
     unknown = 1 - kept / (tokens + 1)
 
-    def answers(system: fs.FileSystem, path: str, chunk: Chunk) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each length: totals of the chunk's n-grams, whether it is the first to hold them, and the only one."""
+    def answered(system: fs.FileSystem, path: str, chunk: Chunk) -> Iterator[tuple[Grams, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length: the chunk's n-grams, their totals, and whether it is the first to hold them and the only one."""
         found = pq.read_table(path, filesystem=system, partitioning=None).sort_by("bucket").to_pylist()
-        for length, grams in enumerate(chunk.grams, 1):
+        for length, grams in enumerate(chunk.grams(len(summaries)), 1):
             order, _ = by_bucket(grams.keys, buckets)
             rows = [row for row in found if row["length"] == length]
             # There are no rows where all texts are too short for such n-grams.
-            totals = [np.frombuffer(zlib.decompress(row["totals"]), dtype=np.int64) for row in rows]
+            totals = [unpack(row["totals"], np.int64) for row in rows]
             result = np.empty(len(order), np.int64), np.empty(len(order), bool), np.empty(len(order), bool)
             result[0][order] = np.concatenate([np.empty(0, np.int64), *totals])
             for flags, name in zip(result[1:], ("first", "only")):
                 parts = [np.unpackbits(np.frombuffer(row[name], np.uint8), count=len(t)) for row, t in zip(rows, totals)]
                 flags[order] = np.concatenate([np.empty(0, np.uint8), *parts])
-            yield result
+            yield grams, *result
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = file_system(folder)
         for row in (row for batch in batches for row in batch.to_pylist()):
-            chunk = Chunk(row, len(summaries))
-            found = answers(system, f"{root}/chunk={row['chunk']}", chunk)
+            chunk = Chunk(row)
+            found = answered(system, f"{root}/chunk={row['chunk']}", chunk)
             texts, first_row = len(chunk.sizes), row["chunk"] << 24
             per_text = lambda values: np.bincount(chunk.owners, values, texts)
-            words, (count, _, only) = chunk.grams[0], next(found)
+            shorter, count, _, only = next(found)
             base = np.log10((count + 1) / (tokens + known_words + 1))
-            known = count > 0
+            known, base = (count > 0)[chunk.tokens], base[chunk.tokens]
             # Of each n-gram: its discounted share, and its logarithm with the backoff weights known here.
-            share = np.where(known, factors[0][np.minimum(count, MOST_DISCOUNTED + 1)] * count / (tokens + 1), unknown)
+            share = np.where(count > 0, factors[0][np.minimum(count, MOST_DISCOUNTED + 1)] * count / (tokens + 1), unknown)
             logs = np.log10(share)
-            scores, backed = logs[words.at], []
-            for factor, shorter, grams, (times, first, alone) in zip(factors[1:], chunk.grams, chunk.grams[1:], found):
+            scores, backed = logs[chunk.tokens], []
+            for factor, (grams, times, first, alone) in zip(factors[1:], found):
                 keys = shorter.keys.view(np.int64)
                 seen, contexts = times > 0, len(count)
                 longer = factor[np.minimum(times, MOST_DISCOUNTED + 1)] * times / (count[grams.context] + 1)
@@ -272,21 +296,24 @@ def score_chunks(chunks: DataFrame, folder: str, buckets: int, summaries: np.nda
                 logs = np.where(seen, np.log10(np.where(seen, longer, 1.0)), weight[grams.context] + logs[grams.lower])
                 here = grams.at >= 0
                 scores[here] = logs[grams.at[here]]
-                # A longer n-gram that was seen ends the search before it gets to this context.
-                unseen = here.copy()
-                unseen[here] = ~seen[grams.at[here]]
-                backed = [(names, places & (unseen | ~here), below) for names, places, below in backed]
-                asks = unseen.copy()
-                asks[unseen] = (~only & (count > 0))[grams.context[grams.at[unseen]]]
-                backed.append((keys, asks, grams))
+                # The context that each token backs off from, if others may have a part in its weight.
+                context = np.full(len(here), -1, dtype=np.int32)
+                context[here] = np.where(seen | only[grams.context] | (count == 0)[grams.context], -1, grams.context)[grams.at[here]]
+                # A longer n-gram that was seen ends the search before it gets to shorter contexts.
+                ended = here.copy()
+                ended[here] = seen[grams.at[here]]
+                for _, earlier in backed:
+                    earlier[ended] = -1
+                backed.append((keys, context))
                 shared = np.flatnonzero((mass > 0) & ~only)
                 yield batch_of(context=keys[shared], mass=mass[shared], lower=lower[shared])
-                count, only, share = times, alone, longer
+                shorter, count, only, share = grams, times, alone, longer
             yield batch_of(row=np.arange(texts) + first_row, doc_id=row["doc_ids"], held_out=row["held_out"],
-                           n_tokens=chunk.sizes, n_known=per_text(known[words.at]).astype(np.int64),
-                           base_score=per_text(base[words.at]), score=per_text(scores))
-            for keys, asks, grams in backed:
-                left, times = np.unique(chunk.owners[asks] << 32 | grams.context[grams.at[asks]], return_counts=True)
+                           n_tokens=chunk.sizes, n_known=per_text(known).astype(np.int64),
+                           base_score=per_text(base), score=per_text(scores))
+            for keys, context in backed:
+                asks = context >= 0
+                left, times = np.unique(chunk.owners[asks].astype(np.int64) << 32 | context[asks], return_counts=True)
                 yield batch_of(row=(left >> 32) + first_row, context=keys[left & 0xFFFFFFFF], times=times)
 
     kinds = {"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}
@@ -311,13 +338,14 @@ def text_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
     they occur, and an empty table gives no rows.
     """
     chunks = stored(tokenized(docs), "model_chunks")
-    size = chunks.agg(F.sum(F.octet_length("tokens") / 4)).first()[0]
+    size = chunks.agg(F.sum(F.expr("aggregate(sizes, 0L, (sum, size) -> sum + size)"))).first()[0]
     if not size:
         return docs.sparkSession.createDataFrame([], "doc_id long, held_out boolean, n_tokens long, n_known long, "
                                                      "train_tokens long, base_score double, score double")
     buckets = int(size // BUCKET_TOKENS) + 4
     folder = new_work_dir(docs.sparkSession, "model_counts")
-    counted = chunk_keys(chunks, buckets, order).groupBy("bucket", "length").applyInArrow(count_bucket, TOTALS)
+    bits = min(64, int(size).bit_length() + SPARE_BITS)
+    counted = chunk_keys(chunks, buckets, order, bits).groupBy("bucket", "length").applyInArrow(count_bucket, TOTALS)
     counted.repartition("chunk").write.partitionBy("chunk").parquet(folder)
     found = docs.sparkSession.read.parquet(folder).where("chunk = -1").select("length", "totals").collect()
     summaries = np.zeros((order, MOST_DISCOUNTED + 4), dtype=np.int64)
