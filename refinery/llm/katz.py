@@ -47,7 +47,7 @@ TEXT_END = b"\n"
 
 CHUNKS = ("chunk long, doc_ids array<long>, held_out array<boolean>, sizes array<int>, words array<long>, tokens binary")
 KEYS = "bucket int, chunk long, length int, keys binary, counts binary"
-TOTALS = "chunk long, bucket int, length int, totals binary, first binary, only binary"
+TOTALS = "chunk long, bucket int, length int, totals binary"
 PARTS = ("row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
          "context long, times long, mass double, lower double")
 
@@ -198,32 +198,30 @@ def chunk_keys(chunks: DataFrame, buckets: int, order: int, bits: int = 64) -> D
 def count_bucket(rows: pa.Table) -> pa.Table:
     """Adds up one bucket's counts and answers each chunk.
 
-    Marks the chunk that a key belongs to first, and keys whose backoff weight
-    no other chunk can ask for: those that it alone has, and those that only
-    training texts hold, in which every n-gram is known. A last row without a chunk tells how many keys have each small count,
-    how many are known, and their sum.
+    An answer is four times the total. Its two lowest bits mark the chunk that a
+    key belongs to first, and keys whose backoff weight no other chunk can ask
+    for: those that it alone has, and those that only training texts hold, in
+    which every n-gram is known. A last row without a chunk tells how many keys
+    have each small count, how many are known, and their sum.
     """
     keys = [unpack_keys(part) for part in rows.column("keys").to_pylist()]
-    counts = np.concatenate([unpack(x, np.uint32) for x in rows.column("counts").to_pylist()])
     edges = np.cumsum([0] + [len(part) for part in keys])
-    _, first, places, holders = np.unique(np.concatenate(keys), return_index=True, return_inverse=True, return_counts=True)
+    keys = np.concatenate(keys)
+    counts = np.concatenate([unpack(x, np.uint32) for x in rows.column("counts").to_pylist()])
+    _, first, places, holders = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
     totals = np.bincount(places, counts >> 1).astype(np.int64)
     asked = np.bincount(places, counts & 1) > 0
-    owned = np.zeros(len(places), dtype=np.uint8)
-    owned[first] = 1
-    answers, only = totals[places], ((holders == 1) | ~asked)[places]
+    answers = (totals << 2 | ((holders == 1) | ~asked))[places]
+    answers[first] |= 2
     small = np.bincount(totals[totals <= MOST_DISCOUNTED + 1], minlength=MOST_DISCOUNTED + 2)
     summary = np.concatenate([small, [(totals > 0).sum(), totals.sum()]]).astype(np.int64)
     spans = list(zip(edges[:-1], edges[1:]))
     same = lambda name, kind: pa.array([rows.column(name)[0].as_py()] * (len(spans) + 1), kind)
-    bits = lambda flags: pa.array([*(np.packbits(flags[s:e]).tobytes() for s, e in spans), None], pa.binary())
     return pa.table({
         "chunk": pa.array([*rows.column("chunk").to_pylist(), -1], pa.int64()),
         "bucket": same("bucket", pa.int32()),
         "length": same("length", pa.int32()),
         "totals": pa.array([*(pack(answers[s:e]) for s, e in spans), summary.tobytes()], pa.binary()),
-        "first": bits(owned),
-        "only": bits(only),
     })
 
 
@@ -261,15 +259,11 @@ def score_chunks(chunks: DataFrame, folder: str, buckets: int, summaries: np.nda
         found = pq.read_table(path, filesystem=system, partitioning=None).sort_by("bucket").to_pylist()
         for length, grams in enumerate(chunk.grams(len(summaries)), 1):
             order, _ = by_bucket(grams.keys, buckets)
-            rows = [row for row in found if row["length"] == length]
             # There are no rows where all texts are too short for such n-grams.
-            totals = [unpack(row["totals"], np.int64) for row in rows]
-            result = np.empty(len(order), np.int64), np.empty(len(order), bool), np.empty(len(order), bool)
-            result[0][order] = np.concatenate([np.empty(0, np.int64), *totals])
-            for flags, name in zip(result[1:], ("first", "only")):
-                parts = [np.unpackbits(np.frombuffer(row[name], np.uint8), count=len(t)) for row, t in zip(rows, totals)]
-                flags[order] = np.concatenate([np.empty(0, np.uint8), *parts])
-            yield grams, *result
+            parts = [unpack(row["totals"], np.int64) for row in found if row["length"] == length]
+            answers = np.empty(len(order), dtype=np.int64)
+            answers[order] = np.concatenate([np.empty(0, np.int64), *parts])
+            yield grams, answers >> 2, answers & 2 > 0, answers & 1 > 0
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = file_system(folder)
