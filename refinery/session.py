@@ -16,7 +16,7 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     # A JSON object that repeats a key keeps the last value.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Streaming de-duplication keeps one key per bronze row; RocksDB keeps that state on local disk.
+    # Streams of a caller that do keep state hold it on local disk, not in memory.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
