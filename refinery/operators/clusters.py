@@ -1,18 +1,16 @@
-"""Connected components of listings that share a contact key, by iterative min-label propagation.
+"""Connected components of listings that share a contact key, by contraction.
 
 The graph is bipartite: listing ids on one side, contact keys (normalised
-phone numbers and website hosts) on the other. Each round every key takes
-the smallest label of its ids and every id the smallest label of its keys,
-both as grouped aggregates; a round that changes no label ends the loop.
-After each round every id also takes its label's own label (pointer
-jumping), which shortens long chains geometrically. The label table is
+phone numbers and website hosts) on the other. Each round every key picks one
+of its ids, the first in an order drawn by hash, and every id joins the group
+of an id that one of its keys picked. Only groups that some id still links go
+on to the next round, as a smaller graph of the same kind, so all rounds
+together move little more than the first. The remaining links are
 checkpointed every round to keep the plan short.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,26 +35,30 @@ def contact_keys(listings: DataFrame, min_phone_digits: int = 7) -> DataFrame:
 
 def connected_components(pairs: DataFrame) -> tuple[DataFrame, int]:
     """``(id, label)`` where label is the smallest id connected to ``id`` through shared keys,
-    and the number of rounds it took."""
-    spark = pairs.sparkSession
-    ensure_checkpoint_dir(spark)
-    pairs = pairs.checkpoint()
-    labels = pairs.groupBy("id").agg(F.min("id").alias("label")).checkpoint()
-    for rounds in count(1):
-        key_labels = pairs.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label"))
-        propagated = pairs.join(key_labels, "key").groupBy("id").agg(F.min("key_label").alias("label"))
-        of_label = propagated.select(F.col("id").alias("label"), F.col("label").alias("_jump"))
-        updated = (
-            propagated.join(of_label, "label", "left")
-            .select("id", F.least("label", F.coalesce("_jump", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")
+    and the number of rounds it took. Ids that share no key with another id are left out."""
+    ensure_checkpoint_dir(pairs.sparkSession)
+    links, joined = pairs.checkpoint(), []
+    while not links.isEmpty():
+        drawn = F.struct(F.xxhash64("id", F.lit(len(joined))), "id")
+        picks = (
+            links.groupBy("key").agg(F.min(drawn)["id"].alias("pick"), F.max(drawn)["id"].alias("_last"))
+            .where(F.col("pick") != F.col("_last")).select("key", "pick")
         )
-        labels = updated
-        if changed.isEmpty():
-            return labels, rounds
+        picked = links.join(picks, "key").select("id", "pick").checkpoint()
+        groups = picked.groupBy("id").agg(F.min("pick").alias("group"), F.max("pick").alias("_other")).checkpoint()
+        joined.append(groups.select("id", "group"))
+        # An id whose keys picked several ids links their groups: each of them to the first.
+        split = groups.where(F.col("group") != F.col("_other")).select("id", "group")
+        edges = picked.join(split, "id").where(F.col("pick") != F.col("group")).select("group", "pick").distinct()
+        links = edges.select(F.explode(F.array("group", "pick")).alias("id"), F.col("pick").alias("key")).distinct().checkpoint()
+    if not joined:
+        return links.select("id", F.col("id").alias("label")), 0
+    found = joined[-1]
+    for groups in reversed(joined[:-1]):
+        later = found.select(F.col("id").alias("group"), F.col("group").alias("_later"))
+        found = groups.join(later, "group", "left").select("id", F.coalesce("_later", "group").alias("group"))
+    labels = found.groupBy("group").agg(F.min("id").alias("label"))
+    return found.join(labels, "group").select("id", "label").checkpoint(), len(joined)
 
 
 def duplicate_clusters(listings: DataFrame) -> DataFrame:

@@ -85,3 +85,11 @@ def test_identity_groups_report_their_signals(spark):
     ]
     got = {r["id"]: (r["group_id"], r["group_size"], list(r["signals"])) for r in clusters.identity_groups(frame(spark, rows)).collect()}
     assert got == {"a": ("a", 3, ["name", "phone"]), "b": ("a", 3, ["name", "phone"]), "c": ("a", 3, ["name", "phone"])}
+
+
+def test_ids_that_share_no_key_leave_the_graph(spark):
+    pairs = [("a", "k1"), ("b", "k1"), ("b", "k2"), ("c", "k2"), ("d", "k3"), ("e", "k4"), ("e", "k5")]
+    labels, _ = clusters.connected_components(spark.createDataFrame(pairs, "id string, key string"))
+    assert sorted(map(tuple, labels.collect())) == [("a", "a"), ("b", "a"), ("c", "a")]
+    labels, rounds = clusters.connected_components(spark.createDataFrame([], "id string, key string"))
+    assert (labels.collect(), rounds) == ([], 0)
