@@ -36,7 +36,7 @@ from refinery.session import new_work_dir
 from refinery.tables import read_table
 
 CHUNK_TOKENS = 1_000_000
-BUCKET_TOKENS = 4_000_000
+BUCKET_TOKENS = 2_000_000
 # Words in the longest n-grams.
 ORDER = 3
 # Keys of longer n-grams have so many bits more than the number of tokens: one in 2**22 shares its key with another.
@@ -54,7 +54,7 @@ PARTS = ("row long, doc_id long, held_out boolean, n_tokens long, n_known long,
 
 def pack(numbers: np.ndarray) -> bytes:
     """Numbers compressed byte by byte in columns, since most are small."""
-    return zlib.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+    return zlib.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 6)
 
 
 def unpack(packed: bytes, kind: type) -> np.ndarray:
@@ -158,9 +158,9 @@ def by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pack_keys(keys: np.ndarray) -> bytes:
-    """Sorted keys as the gaps between them, byte by byte in columns. Only the upper ones can be compressed."""
+    """Sorted keys as the gaps between them, byte by byte in columns. The lowest ones can't be compressed."""
     columns = np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T
-    return zlib.compress(columns[4:].tobytes(), 1) + columns[:4].tobytes()
+    return zlib.compress(columns[3:].tobytes(), 1) + columns[:3].tobytes()
 
 
 def unpack_keys(packed: bytes) -> np.ndarray:
@@ -195,6 +195,21 @@ def chunk_keys(chunks: DataFrame, buckets: int, order: int, bits: int = 64) -> D
     return chunks.mapInArrow(emit, KEYS)
 
 
+def equal_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the distinct keys in rising order: where each comes first, the place of every key among them, and their counts.
+
+    Places take 32 bits, half of what NumPy's own ``unique`` needs.
+    """
+    order = np.argsort(keys, kind="stable").astype(np.int32)
+    ordered = keys[order]
+    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(keys)]).astype(np.int32)
+    del ordered
+    holders = np.diff(np.append(starts, np.int32(len(keys))))
+    places = np.empty(len(keys), dtype=np.int32)
+    places[order] = np.repeat(np.arange(len(starts), dtype=np.int32), holders)
+    return order[starts], places, holders
+
+
 def count_bucket(rows: pa.Table) -> pa.Table:
     """Adds up one bucket's counts and answers each chunk.
 
@@ -208,7 +223,7 @@ def count_bucket(rows: pa.Table) -> pa.Table:
     edges = np.cumsum([0] + [len(part) for part in keys])
     keys = np.concatenate(keys)
     counts = np.concatenate([unpack(x, np.uint32) for x in rows.column("counts").to_pylist()])
-    _, first, places, holders = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+    first, places, holders = equal_keys(keys)
     totals = np.bincount(places, counts >> 1).astype(np.int64)
     asked = np.bincount(places, counts & 1) > 0
     answers = (totals << 2 | ((holders == 1) | ~asked))[places]

@@ -2,10 +2,12 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from refinery.llm import katz
@@ -62,3 +64,19 @@ def test_scores_equal_a_plain_model(spark, order):
 def test_empty_texts_alone(spark):
     table = spark.createDataFrame([(i, "") for i in range(9)], "doc_id long, text string")
     assert all(math.isfinite(r["score"]) for r in katz.text_scores(table).collect())
+
+
+def test_a_full_bucket_of_keys_is_counted_in_little_memory():
+    chunks, rows = 40, []
+    size = katz.BUCKET_TOKENS // chunks
+    for chunk in range(chunks):
+        keys = (np.arange(size, dtype=np.uint64) * np.uint64(3) + np.uint64(chunk)) << np.uint64(20)
+        counts = np.full(size, 2, dtype=np.uint32)
+        rows.append({"bucket": 0, "chunk": chunk, "length": 2, "keys": katz.pack_keys(keys), "counts": katz.pack(counts)})
+    table = pa.Table.from_pylist(rows)
+    tracemalloc.start()
+    counted = katz.count_bucket(table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.frombuffer(counted["totals"][chunks].as_py(), np.int64)[-1] == size * chunks
+    assert peak < 160 << 20
