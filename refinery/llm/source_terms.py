@@ -24,7 +24,7 @@ MIN_DOCUMENTS = 10
 TOP_TERMS = 10
 # Shares are counted in billionths.
 SHARE_DIGITS = 9
-SORTED_BYTES = 1 << 24
+SORTED_BYTES = 1 << 23
 # About so many term counts are compared in one task, in blocks of so many cells.
 COUNTS_PER_TASK, BLOCK_CELLS = 500_000, 1 << 20
 
@@ -42,10 +42,10 @@ def sorted_pointers(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -
     are still equal by their next eight characters.
     """
     window = np.ndarray(len(data) - 7, dtype=">u8", buffer=data, strides=(1,))
-    order = np.arange(len(starts))
+    order = np.arange(len(starts), dtype=starts.dtype)
     differs = np.zeros(len(starts), dtype=bool)
     differs[:1] = True
-    open_places, depth = np.arange(len(starts)), 0
+    open_places, depth = order.copy(), 0
     while len(open_places):
         terms = order[open_places]
         left = np.minimum(lengths[terms] - depth, 8)
@@ -53,13 +53,15 @@ def sorted_pointers(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -
         key = np.zeros(len(terms), dtype=np.uint64)
         unused = ((8 - left[alive]) * 8).astype(np.uint64)
         key[alive] = window[starts[terms[alive]] + depth].astype(np.uint64) >> unused << unused
-        part = np.cumsum(differs[open_places])
+        del left, alive, unused
+        part = np.cumsum(differs[open_places], dtype=starts.dtype)
         by = np.lexsort((key, part)) if depth else np.argsort(key, kind="stable")
         order[open_places], key = terms[by], key[by]
         differs[open_places[1:]] |= (key[1:] != key[:-1]) & (part[1:] == part[:-1])
         depth += 8
         # A slice stays open while it has several terms, one of them with characters left.
-        part = np.cumsum(differs[open_places]) - 1
+        del terms, key, by
+        part = np.cumsum(differs[open_places], dtype=starts.dtype) - 1
         longer = np.bincount(part, lengths[order[open_places]] > depth)
         open_places = open_places[((longer > 0) & (np.bincount(part) > 1))[part]]
     return order, differs
@@ -73,8 +75,10 @@ def counted_terms(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, pa.A
     raw = np.frombuffer(joined.buffers()[2], dtype=np.uint8)[offsets[0]:offsets[-1]]
     data = np.concatenate([TERM_BYTES[raw], np.zeros(8, dtype=np.uint8)])
     inside = np.concatenate([[False], data > 0])
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    # Places take 32 bits wherever they fit, which halves the memory of a task.
+    edges = np.flatnonzero(inside[1:] != inside[:-1]).astype(np.int32 if len(data) < 1 << 31 else np.int64)
+    starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
+    del inside, edges
     order, differs = sorted_pointers(data, starts, lengths)
     document = (np.searchsorted(offsets - offsets[0], starts, side="right") - 1)[order]
     group = groups[document]
@@ -85,7 +89,7 @@ def counted_terms(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, pa.A
     occurrences = np.diff(np.append(first, len(order)))
     documents = np.add.reduceat(fresh(document).astype(np.int64), first)
     sizes = lengths[order[first]]
-    ends = np.cumsum(sizes)
+    ends = np.cumsum(sizes, dtype=np.int64)
     letters = data[np.repeat(starts[order[first]] - ends + sizes, sizes) + np.arange(ends[-1])]
     bounds = np.concatenate([[0], ends]).astype(np.int32)
     terms = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(letters)])

@@ -2,9 +2,11 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from refinery.llm import source_terms
 
@@ -51,3 +53,14 @@ def test_shares_don_t_overflow():
     counts = np.array([0, 7, 10**15])
     total = int(counts.sum())
     assert source_terms.shares(counts, total, 3).tolist() == [1 + 10**9 * (n + 2) // (total + 6) for n in counts.tolist()]
+
+
+def test_a_full_slice_of_texts_is_counted_in_little_memory():
+    text = b" ".join(b"%c%c%c%c" % (97 + i % 26, 97 + i // 26 % 26, 97 + i // 676 % 26, 97 + i % 7) for i in range(2000))
+    texts = pa.array([text] * (source_terms.SORTED_BYTES // len(text)), pa.binary())
+    tracemalloc.start()
+    _, _, occurrences, _ = source_terms.counted_terms(texts, np.zeros(len(texts), dtype=np.int64))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert occurrences.sum() == 2000 * len(texts)
+    assert peak < 160 << 20
