@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from refinery.functions.columns import empty_to_null, latitude_out_of_range, longitude_out_of_range
 from refinery.operators.clusters import connected_components, contact_keys
+from refinery.session import new_work_dir
+from refinery.sources.files import write_parquet
 
 MERGED_TEXTS = ("name", "brewery_type", "city", "state", "postal_code", "country", "phone", "website_url")
 DIRECTORY_COLUMNS = (
@@ -27,24 +29,39 @@ def _latest(value: Column, *parts: Column) -> Column:
     return F.max(F.when(value.isNotNull(), F.struct("updated_at", "landed_at", *parts)))
 
 
+def listing_states(landing: DataFrame) -> DataFrame:
+    """Each state in which a listing with an id has landed, once, with its latest landing time.
+
+    Listings often land again unchanged. With strings only among the keys,
+    Spark aggregates by hash and doesn't sort the landed rows.
+    """
+    states = landing.where(F.col("id") != "").groupBy("id", "updated_at", *MERGED_TEXTS, "longitude", "latitude")
+    return states.agg(F.max("landed_at").alias("landed_at"))
+
+
 def brewery_directory(landing: DataFrame) -> DataFrame:
     """One record per brewery: ids linked by phone or website host, each column with its latest usable value.
 
     Latest goes by source update time (unknown is oldest), then landing time,
     then value, so neither row order nor repeated rows matter. Coordinates
-    come as a pair from one row. Rows without an id take no part. Rows are
-    merged per id first and per brewery then, both in map-side aggregates, so
-    a brewery with many landed rows is never gathered.
+    come as a pair from one row. Rows without an id take no part. Repeated
+    states of a listing collapse in a map-side aggregate before texts are
+    cleaned. The distinct states are stored, then merged per id, and the ids
+    per brewery.
     """
-    rows = landing.where(F.col("id") != "")
+    path = new_work_dir(landing.sparkSession, "listing_states")
+    write_parquet(listing_states(landing), path)
+    rows = landing.sparkSession.read.parquet(path)
     # A link table holds only ids with a phone or host; the others are breweries of their own.
     labels, _ = connected_components(contact_keys(rows))
-    texts = {name: clean_text(name) for name in MERGED_TEXTS}
     located = ~(longitude_out_of_range() | latitude_out_of_range()) & F.col("longitude").isNotNull()
     place = F.when(located & F.col("latitude").isNotNull(), F.struct("longitude", "latitude"))
-    per_id = rows.groupBy("id").agg(
-        *[_latest(text, text.alias("value")).alias(name) for name, text in texts.items()],
-        _latest(place, F.col("longitude"), F.col("latitude")).alias("_place"),
+    texts = [clean_text(name).alias(name) for name in MERGED_TEXTS]
+    cleaned = rows.select("id", "updated_at", "landed_at", *texts, place.alias("_place"))
+    # The latest string can only be found by sorting, which small shuffled partitions do in memory.
+    per_id = cleaned.repartition("id").groupBy("id").agg(
+        *[_latest(F.col(name), F.col(name).alias("value")).alias(name) for name in MERGED_TEXTS],
+        _latest(F.col("_place"), F.col("_place.longitude"), F.col("_place.latitude")).alias("_place"),
     )
     merged = (
         per_id.join(labels, "id", "left")

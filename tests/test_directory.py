@@ -56,6 +56,19 @@ def test_directory_matches_a_plain_merge(spark, odd):
     assert set(map(tuple, brewery_directory(shuffled).collect())) == expected
 
 
+def test_landed_rows_are_not_sorted_before_they_are_shuffled(spark):
+    texts = [f"'{name}' AS {name}" for name in MERGED_TEXTS if name not in ("name", "phone", "website_url")]
+    landing = spark.range(40).selectExpr(
+        "concat('b', id % 4) AS id", "concat(' name ', id div 20) AS name", *texts, "1.5D AS longitude", "2.5D AS latitude",
+        "CAST(NULL AS STRING) AS phone", "concat('https://b', id % 2, '.example') AS website_url",
+        "TIMESTAMP_NTZ '2025-01-01' AS updated_at", "TIMESTAMP_NTZ '2025-01-02' + make_dt_interval(id) AS landed_at",
+    )
+    merged = brewery_directory(landing)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan.split("Exchange hashpartitioning(id#")[-1]
+    assert sorted((r["brewery_id"], r["ids"], r["name"]) for r in merged.collect()) == [("b0", 2, "NAME 1"), ("b1", 2, "NAME 1")]
+
+
 def test_census_counts_every_brewery_and_listing_once(spark, odd):
     rows = listings.brewery_census(spark, odd).collect()
     breweries = listings.brewery_directory(spark, odd)
