@@ -12,7 +12,9 @@ shuffled in buckets by hash, counted over all chunks, and the totals written to
 a table partitioned by chunk, where each chunk finds the answers to its own keys
 in their order. A frequent n-gram therefore costs a bucket one key per chunk.
 Contexts that lie in one chunk alone get their backoff weights there; only those
-that several chunks share are summed over the cluster.
+that several chunks share are summed over the cluster. They travel in buckets too,
+once per chunk, together with the texts that back off from them. Each of these
+shuffles is freed before the next one starts.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import xxhash
 from pyarrow import fs
@@ -31,7 +34,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm.storage import file_system, stored
+from refinery.llm.storage import file_system, freed_shuffles, stored
 from refinery.session import new_work_dir
 from refinery.tables import read_table
 
@@ -48,8 +51,11 @@ TEXT_END = b"\n"
 CHUNKS = ("chunk long, doc_ids array<long>, held_out array<boolean>, sizes array<int>, words array<long>, tokens binary")
 KEYS = "bucket int, chunk long, length int, keys binary, counts binary"
 TOTALS = "chunk long, bucket int, length int, totals binary"
-PARTS = ("row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
-         "context long, times long, mass double, lower double")
+SCORES = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+PARTS = (f"{SCORES}, bucket int, "
+         "contexts binary, mass binary, lower binary, askers binary, texts binary, times binary")
+FIELDS = [column.split()[0] for column in SCORES.split(", ")]
+SHARED = ("bucket", "contexts", "mass", "lower", "askers", "texts", "times")
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -62,6 +68,15 @@ def unpack(packed: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(columns.T).reshape(-1).view(kind)
 
 
+def pack_values(values: np.ndarray) -> bytes:
+    """Fractions compressed as they are, since the same ones come again and again."""
+    return zlib.compress(values.tobytes(), 6)
+
+
+def unpack_values(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), dtype=np.float64)
+
+
 def tokenized(docs: DataFrame) -> DataFrame:
     """Chunks of texts: their ids and sizes, the chunk's distinct words as hashes, and each token as a place there."""
 
@@ -255,14 +270,68 @@ def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[1.0], np.where(usable, factors, (r - 0.5) / r), [1.0]])
 
 
+def pack_contexts(owners: np.ndarray, keys: np.ndarray, context: np.ndarray, mass: np.ndarray, lower: np.ndarray,
+                  buckets: int) -> list[dict]:
+    """A chunk's contexts that have a mass or are backed off from, one row per bucket.
+
+    ``context`` gives the one that each token backs off from, or -1, and
+    ``owners`` the token's text. Contexts are in the order of their keys, and
+    the texts that ask for them in the order of contexts.
+    """
+    asks = context >= 0
+    used = mass > 0
+    used[context[asks]] = True
+    used = np.flatnonzero(used)
+    order, starts = by_bucket(keys[used], buckets)
+    used = used[order]
+    place = np.empty(len(keys), dtype=np.int64)
+    place[used] = np.arange(len(used))
+    pairs, times = np.unique(place[context[asks]] << 32 | owners[asks], return_counts=True)
+    asked, texts = pairs >> 32, (pairs & 0xFFFFFFFF).astype(np.int32)
+    askers, first = np.bincount(asked, minlength=len(used)).astype(np.int32), np.searchsorted(asked, starts)
+    return [{"bucket": b, "contexts": pack_keys(keys[used[s:e]]), "mass": pack_values(mass[used[s:e]]),
+             "lower": pack_values(lower[used[s:e]]), "askers": pack(askers[s:e]), "texts": pack(texts[i:j]),
+             "times": pack(times[i:j].astype(np.int32))}
+            for b, (s, e, i, j) in enumerate(zip(starts[:-1], starts[1:], first[:-1], first[1:])) if e > s]
+
+
+def back_off(rows: pa.Table) -> pa.Table:
+    """One bucket's texts as they are, and what the weights of its contexts add to the score of each text."""
+    packed = rows.column("contexts").is_valid()
+    texts, rows = rows.filter(pc.invert(packed)).select(FIELDS), rows.filter(packed)
+    if not rows.num_rows:
+        return texts
+    keys = [unpack_keys(part) for part in rows.column("contexts").to_pylist()]
+    edges = np.cumsum([0] + [len(part) for part in keys])
+    _, places, _ = equal_keys(np.concatenate(keys))
+    mass, lower = (np.bincount(places, np.concatenate([unpack_values(part) for part in rows.column(name).to_pylist()]))
+                   for name in ("mass", "lower"))
+    # A context without n-grams in training has weight one, whose logarithm adds nothing.
+    weights = np.log10((1 - mass) / (1 - lower))[places]
+    found, sums = [], []
+    # Askers are unpacked one chunk at a time, since many texts may ask for a frequent context.
+    for at, (start, end) in enumerate(zip(edges[:-1], edges[1:])):
+        first_row, askers, owners, times = (rows.column(name)[at].as_py() for name in ("row", "askers", "texts", "times"))
+        owners, asked = np.unique(unpack(owners, np.int32), return_inverse=True)
+        found.append(owners.astype(np.int64) + first_row)
+        sums.append(np.bincount(asked, np.repeat(weights[start:end], unpack(askers, np.int32)) * unpack(times, np.int32)))
+    added = {"row": np.concatenate(found), "score": np.concatenate(sums)}
+    blank = pa.nulls(len(added["row"]))
+    return pa.concat_tables([texts, pa.table([pa.array(added[f.name], f.type) if f.name in added else blank.cast(f.type)
+                                              for f in texts.schema], schema=texts.schema)])
+
+
 def score_chunks(chunks: DataFrame, folder: str, buckets: int, summaries: np.ndarray) -> DataFrame:
     """Scores each chunk's texts as far as it can alone, given the summary of each length of n-gram.
 
-    Gives rows of three kinds: texts with what doesn't need other chunks'
-    backoff weights; the shared contexts that a text backs off from; and, for
-    their weights, parts of the probability that each context gives to the
-    n-grams seen and to the same words without the context's first word.
+    Gives rows of two kinds: texts, dealt over the buckets, with what doesn't
+    need other chunks' backoff weights; and the contexts shared with other chunks, packed by bucket. Of
+    each context these tell, for its weight, parts of the probability that it
+    gives to the n-grams seen and to the same words without the context's first
+    word, and which texts back off from it how often.
     """
+    # Of all n-grams, few are contexts that texts back off from.
+    shared_buckets = buckets // 4 + 4
     known_words, tokens = int(summaries[0][-2]), int(summaries[0][-1])
     factors = [discounts(summary) for summary in summaries]
     small = np.arange(MOST_DISCOUNTED + 2)
@@ -295,7 +364,7 @@ def score_chunks(chunks: DataFrame, folder: str, buckets: int, summaries: np.nda
             logs = np.log10(share)
             scores, backed = logs[chunk.tokens], []
             for factor, (grams, times, first, alone) in zip(factors[1:], found):
-                keys = shorter.keys.view(np.int64)
+                keys = shorter.keys
                 seen, contexts = times > 0, len(count)
                 longer = factor[np.minimum(times, MOST_DISCOUNTED + 1)] * times / (count[grams.context] + 1)
                 mine = seen & first
@@ -311,21 +380,18 @@ def score_chunks(chunks: DataFrame, folder: str, buckets: int, summaries: np.nda
                 # A longer n-gram that was seen ends the search before it gets to shorter contexts.
                 ended = here.copy()
                 ended[here] = seen[grams.at[here]]
-                for _, earlier in backed:
+                for _, earlier, *_ in backed:
                     earlier[ended] = -1
-                backed.append((keys, context))
-                shared = np.flatnonzero((mass > 0) & ~only)
-                yield batch_of(context=keys[shared], mass=mass[shared], lower=lower[shared])
+                backed.append((keys, context, np.where(only, 0.0, mass), np.where(only, 0.0, lower)))
                 shorter, count, only, share = grams, times, alone, longer
             yield batch_of(row=np.arange(texts) + first_row, doc_id=row["doc_ids"], held_out=row["held_out"],
                            n_tokens=chunk.sizes, n_known=per_text(known).astype(np.int64),
-                           base_score=per_text(base), score=per_text(scores))
-            for keys, context in backed:
-                asks = context >= 0
-                left, times = np.unique(chunk.owners[asks].astype(np.int64) << 32 | context[asks], return_counts=True)
-                yield batch_of(row=(left >> 32) + first_row, context=keys[left & 0xFFFFFFFF], times=times)
+                           base_score=per_text(base), score=per_text(scores), bucket=np.arange(texts) % shared_buckets)
+            for shared in backed:
+                rows = pack_contexts(chunk.owners, *shared, shared_buckets)
+                yield batch_of(row=[first_row] * len(rows), **{name: [row[name] for row in rows] for name in SHARED})
 
-    kinds = {"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}
+    kinds = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(), "binary": pa.binary()}
     fields = {name: kinds[kind] for name, kind in (column.split() for column in PARTS.split(", "))}
 
     def batch_of(**columns) -> pa.RecordBatch:
@@ -355,26 +421,19 @@ def text_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
     folder = new_work_dir(docs.sparkSession, "model_counts")
     bits = min(64, int(size).bit_length() + SPARE_BITS)
     counted = chunk_keys(chunks, buckets, order, bits).groupBy("bucket", "length").applyInArrow(count_bucket, TOTALS)
-    counted.repartition("chunk").write.partitionBy("chunk").parquet(folder)
+    with freed_shuffles(docs.sparkSession):
+        counted.repartition("chunk").write.partitionBy("chunk").parquet(folder)
     found = docs.sparkSession.read.parquet(folder).where("chunk = -1").select("length", "totals").collect()
     summaries = np.zeros((order, MOST_DISCOUNTED + 4), dtype=np.int64)
     for part in found:
         summaries[part["length"] - 1] += np.frombuffer(part["totals"], np.int64)
-    parts = stored(score_chunks(chunks, folder, buckets, summaries), "model_parts")
-    weights = (
-        parts.where("mass is not null").groupBy("context").agg(F.sum("mass").alias("mass"), F.sum("lower").alias("lower"))
-        .select("context", F.log10((1 - F.col("mass")) / (1 - F.col("lower"))).alias("weight"))
-    )
-    # A context without n-grams in training has weight one, whose logarithm adds nothing.
-    backoff = (
-        parts.where("times is not null").select("row", "context", "times").join(weights, "context")
-        .groupBy("row").agg(F.sum(F.col("times") * F.col("weight")).alias("backoff"))
-    )
-    texts = parts.where("n_tokens is not null").drop("context", "times", "mass", "lower")
-    return texts.join(backoff, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(int(summaries[0][-1])).cast("long").alias("train_tokens"),
-        "base_score", (F.col("score") + F.coalesce("backoff", F.lit(0.0))).alias("score"),
-    )
+    parts = score_chunks(chunks, folder, buckets, summaries).groupBy("bucket").applyInArrow(back_off, SCORES)
+    # Each text has one row with all its columns, the others only add to its score.
+    texts = parts.groupBy("row").agg(*[F.max(name).alias(name) for name in FIELDS[1:-1]], F.sum("score").alias("score"))
+    with freed_shuffles(docs.sparkSession):
+        texts = stored(texts, "model_scores")
+    train_tokens = F.lit(int(summaries[0][-1])).cast("long").alias("train_tokens")
+    return texts.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def score_texts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import tracemalloc
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -80,3 +81,25 @@ def test_a_full_bucket_of_keys_is_counted_in_little_memory():
     tracemalloc.stop()
     assert np.frombuffer(counted["totals"][chunks].as_py(), np.int64)[-1] == size * chunks
     assert peak < 160 << 20
+
+
+def test_shuffled_counts_are_freed_before_texts_are_scored(spark, monkeypatch):
+    draw, score, left = random.Random(7), katz.score_chunks, []
+    texts = [(i, " ".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=600))) for i in range(90)]
+    blocks = Path(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()[0])
+    shuffled = lambda: set(blocks.rglob("shuffle_*.data"))
+    before = shuffled()
+    monkeypatch.setattr(katz, "score_chunks", lambda *given: left.extend(file.stat().st_size for file in shuffled() - before) or score(*given))
+    katz.text_scores(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    # Only the sum of the texts' sizes may still be there.
+    assert sum(left) < 10_000
+
+
+def test_a_context_shared_by_chunks_is_packed_once_for_all_its_texts():
+    # 40 texts back off from each of 500 contexts.
+    keys = np.arange(500, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    owners, context = np.repeat(np.arange(40, dtype=np.int32), 500), np.tile(np.arange(500, dtype=np.int32), 40)
+    rows = katz.pack_contexts(owners, keys, context, np.full(500, 0.5), np.full(500, 0.25), 4)
+    assert [row["bucket"] for row in rows] == [0, 1, 2, 3]
+    assert sum(len(katz.unpack_keys(row["contexts"])) for row in rows) == 500
+    assert sum(len(value) for row in rows for value in row.values() if isinstance(value, bytes)) < 2 * len(context)
