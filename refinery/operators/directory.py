@@ -39,7 +39,7 @@ def listing_states(landing: DataFrame) -> DataFrame:
     return states.agg(F.max("landed_at").alias("landed_at"))
 
 
-def brewery_directory(landing: DataFrame) -> DataFrame:
+def brewery_directory(landing: DataFrame, columns: tuple[str, ...] = DIRECTORY_COLUMNS) -> DataFrame:
     """One record per brewery: ids linked by phone or website host, each column with its latest usable value.
 
     Latest goes by source update time (unknown is oldest), then landing time,
@@ -47,8 +47,14 @@ def brewery_directory(landing: DataFrame) -> DataFrame:
     come as a pair from one row. Rows without an id take no part. Repeated
     states of a listing collapse in a map-side aggregate before texts are
     cleaned. The distinct states are stored, then merged per id, and the ids
-    per brewery.
+    per brewery. What neither ``columns`` nor the links between ids need is left
+    out before rows are shuffled.
     """
+    needed = {*columns, "phone", "website_url"}
+    if needed & {"longitude", "latitude"}:
+        needed |= {"longitude", "latitude"}
+    unused = [name for name in (*MERGED_TEXTS, "longitude", "latitude") if name not in needed]
+    landing = landing.withColumns({name: F.lit(None).cast(landing.schema[name].dataType) for name in unused})
     path = new_work_dir(landing.sparkSession, "listing_states")
     write_parquet(listing_states(landing), path)
     rows = landing.sparkSession.read.parquet(path)
@@ -72,7 +78,7 @@ def brewery_directory(landing: DataFrame) -> DataFrame:
             F.max("_place").alias("_place"),
         )
     )
-    return merged.select("*", "_place.longitude", "_place.latitude").select(*DIRECTORY_COLUMNS)
+    return merged.select("*", "_place.longitude", "_place.latitude").select(*columns)
 
 
 def brewery_census(directory: DataFrame, gold: DataFrame) -> DataFrame:

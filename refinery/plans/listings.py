@@ -256,7 +256,8 @@ def brewery_directory(spark: SparkSession, base_dir: str) -> DataFrame:
 def brewery_census(spark: SparkSession, base_dir: str) -> DataFrame:
     """Real breweries per state and type, beside the gold count of the same pair."""
     landing = tables.landing_table(spark, base_dir)
-    return directory.brewery_census(directory.brewery_directory(landing), layers.gold_from_landing(landing))
+    breweries = directory.brewery_directory(landing, ("state", "brewery_type"))
+    return directory.brewery_census(breweries, layers.gold_from_landing(landing))
 
 
 def state_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:

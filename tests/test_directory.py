@@ -5,6 +5,7 @@ from math import isnan
 
 from pyspark.sql import functions as F
 
+from refinery.operators import directory
 from refinery.operators.directory import DIRECTORY_COLUMNS, MERGED_TEXTS, brewery_directory
 from refinery.plans import listings
 from refinery.tables import landing_table
@@ -69,6 +70,18 @@ def test_landed_rows_are_not_sorted_before_they_are_shuffled(spark):
     assert sorted((r["brewery_id"], r["ids"], r["name"]) for r in merged.collect()) == [("b0", 2, "NAME 1"), ("b1", 2, "NAME 1")]
 
 
+def test_a_directory_of_some_columns_stores_only_what_they_need(spark, odd, monkeypatch):
+    landing, stored = landing_table(spark, odd), []
+    write = directory.write_parquet
+    monkeypatch.setattr(directory, "write_parquet", lambda rows, path: stored.append(rows) or write(rows, path))
+    for columns in [("state", "brewery_type"), ("brewery_id", "name", "latitude")]:
+        assert Counter(brewery_directory(landing, columns).collect()) == Counter(brewery_directory(landing).select(*columns).collect())
+    listings.brewery_census(spark, odd)
+    fewer, everything, census = stored[0], stored[1], stored[-1]
+    assert census.count() == fewer.count() < everything.count()
+    assert census.where("coalesce(name, city, postal_code, country) IS NOT NULL OR longitude IS NOT NULL").isEmpty()
+
+
 def test_census_counts_every_brewery_and_listing_once(spark, odd):
     rows = listings.brewery_census(spark, odd).collect()
     breweries = listings.brewery_directory(spark, odd)
