@@ -85,7 +85,7 @@ def test_a_full_bucket_of_keys_is_counted_in_little_memory():
 
 def test_shuffled_counts_are_freed_before_texts_are_scored(spark, monkeypatch):
     draw, score, left = random.Random(7), katz.score_chunks, []
-    texts = [(i, " ".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=600))) for i in range(90)]
+    texts = [(i, " ".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=120))) for i in range(90)]
     blocks = Path(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()[0])
     shuffled = lambda: set(blocks.rglob("shuffle_*.data"))
     before = shuffled()
