Vector search: queries are compared with a block in groups

Symptom: op5_vector_search took 1,638 CPU seconds per GB over 51,282 vectors, 1,171 of them in Python.
Evidence: Three quarters of a block's vectors were copied anew for each query to compute exact products. In the JVM, sorting compared whole vectors, equal vectors were shuffled twice, and all blocks met in one join task.
Fix: Estimates and exact products are matrix products for 64 queries at a time, with the same codes and bounds. Vectors are sorted by hash first and shuffled once to find equal ones, stored rows become blocks without a shuffle, and blocks are paired without a key.
Effect: at 0.6 GB of input CPU 282 -> 232 s, shuffle 0.19 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.10 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5678 -> 2231 s, shuffle 10.79 -> 10.99 GB, spill 7.78 -> 0.00 GB, read 0.91 -> 2.59 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 916 -> 302 MB; with hot keys, at 0.6 GB of input CPU 262 -> 209 s, shuffle 0.15 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.09 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -27,12 +27,11 @@ ROTATION_SEED = 20
 ERROR_DEVIATIONS = 3.0
 BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 1024
+# Queries of a block that are compared at once; their products with a block of vectors take 4 MB.
+GROUP_QUERIES = 64
 NEIGHBOURS = 20
 QUERY_STEP = 20
 
-# The signs that a byte of a code stands for.
-BYTE_SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 - 1
-
 BLOCKS = "dimensions int, ids array<array<long>>, vectors binary, codes binary, scales binary, centroid binary"
 QUERIES = "query_dimensions int, query_ids array<long>, query_vectors binary"
 
@@ -53,9 +52,9 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 
 def _dealt(rows: DataFrame, block: int) -> DataFrame:
-    """``rows`` in as few partitions as blocks of ``block`` rows need, however the input was partitioned."""
+    """``rows`` in no more partitions than blocks of ``block`` rows need, so that few blocks stay small."""
     rows = stored(rows, "vector_rows")
-    return rows.repartition(max(1, -(-rows.count() // block)))
+    return rows.coalesce(max(1, -(-rows.count() // block)))
 
 
 def encode_block(vectors: np.ndarray) -> dict[str, bytes]:
@@ -76,17 +75,22 @@ def index_blocks(vectors: DataFrame, ids_kept: int) -> DataFrame:
     Equal vectors are one entry with its ``ids_kept`` smallest ids: ties go to
     smaller ids, so no search for fewer neighbours can return another of them.
     """
-    order = Window.partitionBy("embedding").orderBy("vec_id")
+    # Sorted by their hashes first, vectors are only compared number by number where these are equal.
+    order = Window.partitionBy("_hash", "embedding").orderBy("vec_id")
+    all_kept = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Both windows use the same sorted rows; grouping by the vector would shuffle them again.
     entries = (
-        vectors.withColumn("_rank", F.row_number().over(order))
+        vectors.withColumn("_hash", F.xxhash64("embedding"))
+        .withColumn("_rank", F.row_number().over(order))
         .where(F.col("_rank") <= ids_kept)
-        .groupBy("embedding")
-        .agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
+        .withColumn("ids", F.collect_list("vec_id").over(all_kept))
+        .where(F.col("_rank") == 1)
+        .select("embedding", "ids")
     )
 
     def block(rows: list[tuple[list[int], np.ndarray]]) -> pa.RecordBatch:
         rows.sort(key=lambda entry: entry[0][0])
-        matrix = np.stack([vector for _, vector in rows])
+        matrix = np.stack([vector for _, vector in rows]) + np.float32(0)  # -0.0 becomes 0.0
         row = {"dimensions": matrix.shape[1], "ids": [ids for ids, _ in rows], "vectors": matrix.tobytes()}
         return pa.RecordBatch.from_pylist([row | encode_block(matrix)], schema=schema)
 
@@ -132,39 +136,45 @@ def search_block(queries: np.ndarray, vectors: np.ndarray, codes: bytes, scales:
     """For each query, the block's ``wanted`` best rows and their exact inner products.
 
     Rows are in ascending order of their smallest ids, which settles ties.
+    Estimates and exact products are computed for a group of queries at once,
+    as matrix products.
     """
     size, dimensions = vectors.shape
     lengths, fits = np.frombuffer(scales).reshape(2, size)
-    # One row per byte of the codes, so that a byte's values for all vectors lie together.
-    packed = np.ascontiguousarray(np.frombuffer(codes, dtype=np.uint8).reshape(size, -1).T)
-    turned = np.zeros((len(queries), len(packed) * 8))
-    turned[:, :dimensions] = queries @ rotation(dimensions).T / np.sqrt(dimensions)
-    # What each of a byte's 256 values adds to a query's estimate.
-    sums = (turned.reshape(len(queries), -1, 8) @ BYTE_SIGNS.T).astype(np.float32)
+    bits = np.unpackbits(np.frombuffer(codes, dtype=np.uint8).reshape(size, -1), axis=1, count=dimensions)
+    signs = bits.astype(np.float32) * 2 - 1
+    turn = rotation(dimensions).T / np.sqrt(dimensions)
     scale = (lengths / fits).astype(np.float32)
     spread = (lengths * np.sqrt(1 - fits**2) / fits * ERROR_DEVIATIONS / np.sqrt(max(1, dimensions - 1))).astype(np.float32)
-    for query, table, offset in zip(queries, sums, queries @ np.frombuffer(centroid)):
-        rows = np.arange(size)
-        if size > wanted:
-            estimate = table[0][packed[0]]
-            for values, column in zip(table[1:], packed[1:]):
-                estimate += values[column]
-            estimate *= scale
-            best = np.argpartition(estimate, size - wanted)[size - wanted:]
-            reached = (vectors[best] @ query).min() - offset
-            length = np.float32(np.linalg.norm(query))
-            # The last term covers the rounding of the estimates.
-            near = estimate + spread * length >= reached - 1e-5 * (length * lengths.max() + abs(offset))
-            near[best] = True
-            rows = np.flatnonzero(near)
-        if len(rows) > 2 * wanted:
-            products = vectors[rows] @ query
-            least = np.partition(products, len(rows) - wanted)[len(rows) - wanted]
-            rows = rows[products >= least - 1e-12 * abs(products).max()]
-        # Sums in a fixed order give equal vectors equal scores.
-        scores = (vectors[rows] * query).sum(axis=1)
-        order = np.argsort(-scores, kind="stable")[:wanted]
-        yield rows[order], scores[order]
+    others = max(0, size - wanted)
+    # How far an exact product may be off, for a query of length one.
+    rounding = 1e-12 * np.linalg.norm(vectors, axis=1).max()
+    for start in range(0, len(queries), GROUP_QUERIES):
+        group = queries[start:start + GROUP_QUERIES]
+        query_lengths = np.linalg.norm(group, axis=1)
+        offsets = group @ np.frombuffer(centroid)
+        estimates = (group @ turn).astype(np.float32) @ signs.T * scale
+        best = np.argpartition(estimates, others, axis=1)[:, others:]
+        reached = np.einsum("qvd,qd->qv", vectors[best], group).min(axis=1)
+        # The last term covers the rounding of the estimates.
+        limits = reached - offsets - 1e-5 * (query_lengths * lengths.max() + abs(offsets))
+        estimates += query_lengths.astype(np.float32)[:, None] * spread
+        near = estimates >= limits.astype(np.float32)[:, None]
+        np.put_along_axis(near, best, True, axis=1)
+        rows = np.flatnonzero(near.any(axis=0))
+        products = group @ vectors[rows].T
+        near = near[:, rows] & (products >= (reached - rounding * query_lengths)[:, None])
+        for query, slack, row_products, row_near in zip(group, rounding * query_lengths, products, near):
+            places = np.flatnonzero(row_near)
+            if len(places) > wanted:
+                found = row_products[places]
+                least = np.partition(found, len(found) - wanted)[len(found) - wanted]
+                places = places[found >= least - slack]
+            places = rows[places]
+            # Sums in a fixed order give equal vectors equal scores.
+            scores = (vectors[places] * query).sum(axis=1)
+            order = np.argsort(-scores, kind="stable")[:wanted]
+            yield places[order], scores[order]
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -181,7 +191,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS
     blocks = stored(index_blocks(usable(vectors), neighbours + 1), "vector_blocks")
     asked = stored(query_blocks(usable(queries)), "query_blocks")
     tasks = max(1, blocks.count() * asked.count())
-    pairs = blocks.crossJoin(asked).where(F.col("dimensions") == F.col("query_dimensions")).repartition(tasks)
+    # Nearly all blocks have the same dimensions: joined by that key, they would meet in one task.
+    same_size = F.col("dimensions") == F.col("query_dimensions")
+    pairs = blocks.hint("shuffle_replicate_nl").join(asked, same_size).repartition(tasks)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pair in (row for batch in batches for row in batch.to_pylist()):

@@ -208,6 +208,32 @@ def test_search_finds_the_nearest(spark):
         assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == query] == best
 
 
+def test_equal_vectors_are_one_entry_with_its_smallest_ids(spark):
+    rows = [(i, [0.0, 1.0] if i % 2 else [-0.0, 1.0]) for i in range(9)] + [(20, [1.0, 0.0]), (21, [1.0, 0.0, 2.0])]
+    blocks = vector_search.index_blocks(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), 3)
+    entries = {tuple(ids) for block in blocks.collect() for ids in block["ids"]}
+    assert entries == {(0, 1, 2), (20,), (21,)}
+    assert not any(np.signbit(np.frombuffer(block["vectors"], np.float32)).any() for block in blocks.collect())
+    # Blocks are built where the stored vectors lie.
+    assert "Exchange" not in blocks._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_block_search_compares_queries_in_groups():
+    random = np.random.default_rng(3)
+    vectors = random.standard_normal((500, 24)).astype(np.float32)
+    vectors[100:140] = vectors[7]
+    queries = random.standard_normal((vector_search.GROUP_QUERIES + 3, 24))
+    queries[0] = 0
+    parts = vector_search.encode_block(vectors).values()
+    for size in (5, 500, 600):
+        found = list(vector_search.search_block(queries, vectors.astype(float), *parts, size))
+        assert len(found) == len(queries)
+        for query, (rows, scores) in zip(queries, found):
+            exact = (vectors.astype(float) * query).sum(axis=1)
+            best = np.argsort(-exact, kind="stable")[:size]
+            assert rows.tolist() == best.tolist() and (scores == exact[best]).all()
+
+
 def test_mixed_excerpts_come_from_their_texts(spark):
     # Made-up texts, one of them long; the extra columns are named like the operator's own.
     texts = {1: " ".join(f"w{i}" for i in range(300_000)), 2: "only  a few\nwords ", 3: None}
