@@ -234,6 +234,28 @@ def test_a_block_search_compares_queries_in_groups():
             assert rows.tolist() == best.tolist() and (scores == exact[best]).all()
 
 
+def test_common_words_need_no_count_of_every_rare_word(spark, monkeypatch):
+    # Made-up texts: a large language with clear common words, one where many are held equally often, and a tiny one.
+    texts = [("large", " ".join(f"c{k}" for k in range(12) if k < 10 or i % 3 == 0) + f" r{i} s{i}") for i in range(3000)]
+    texts += [("even", " ".join(f"e{(i + k) % 400}" for k in range(40))) for i in range(2000)]
+    texts += [("tiny", "b a a"), ("tiny", "c"), ("empty", " "), ("", "x y")]
+    kept = {}
+
+    def stored(rows, job):
+        kept[job] = rows.collect()
+        return spark.createDataFrame(kept[job], rows.schema)
+
+    monkeypatch.setattr(quality_rules, "stored", stored)
+    found = {r["language"]: r["common"] for r in quality_rules.common_words(spark.createDataFrame(texts, "language string, text string")).collect()}
+    expected = {}
+    for language in {language for language, _ in texts}:
+        counts = Counter(word for other, text in texts if other == language for word in set(text.split()))
+        if counts:
+            expected[language] = sorted(sorted(counts, key=lambda word: (-counts[word], word))[:10])
+    assert found == expected
+    assert {r["language"] for r in kept["unsettled_languages"]} == {"even", "tiny", ""}
+
+
 def test_mixed_excerpts_come_from_their_texts(spark):
     # Made-up texts, one of them long; the extra columns are named like the operator's own.
     texts = {1: " ".join(f"w{i}" for i in range(300_000)), 2: "only  a few\nwords ", 3: None}
